@@ -1,0 +1,69 @@
+"""A result table kept as versions of Parquet folders with commit markers.
+
+Layout under the table's root::
+
+    v=000000000003/<attempt>/data/        the table as of version 3
+    v=000000000003/<attempt>/<part>/      other parts written with it
+    _commits/000000000003-<attempt>       empty marker: version 3 is complete
+
+A version is written under a fresh attempt folder and becomes visible only
+when its marker is created, after all its parts are written. The marker is
+a single file creation, so readers see all parts of a version or none, and
+a run that stops midway leaves only an attempt without a marker, which is
+never read. Nothing is overwritten or deleted; old versions stay until the
+owner removes them. One writer per table is assumed.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from lexiframe.sources import fs
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def versions(self) -> list[tuple[int, str]]:
+        out = []
+        for name in fs.list_names(self.spark, f"{self.root}/_commits"):
+            version, _, attempt = name.partition("-")
+            if version.isdigit() and attempt:
+                out.append((int(version), attempt))
+        return sorted(out)
+
+    def latest(self) -> tuple[int, str] | None:
+        commits = self.versions()
+        return commits[-1] if commits else None
+
+    def latest_version(self) -> int:
+        """Number of the newest complete version; 0 when there is none."""
+        latest = self.latest()
+        return latest[0] if latest else 0
+
+    def has_version(self, version: int) -> bool:
+        return any(v == version for v, _ in self.versions())
+
+    def folder(self, version: int, attempt: str) -> str:
+        return f"{self.root}/v={version:012d}/{attempt}"
+
+    def read(self, part: str = "data") -> DataFrame | None:
+        """The given part of the newest complete version, or None."""
+        latest = self.latest()
+        if latest is None:
+            return None
+        return self.spark.read.parquet(f"{self.folder(*latest)}/{part}")
+
+    def commit(self, version: int, parts: dict[str, DataFrame]) -> None:
+        """Write all ``parts`` as ``version``, then publish them with one marker."""
+        if version <= self.latest_version():
+            raise ValueError(f"version {version} is not newer than {self.latest_version()}")
+        attempt = uuid.uuid4().hex
+        folder = self.folder(version, attempt)
+        for name, df in parts.items():
+            df.write.parquet(f"{folder}/{name}")
+        fs.touch(self.spark, f"{self.root}/_commits/{version:012d}-{attempt}")
