@@ -43,25 +43,41 @@ def check_mode(mode: str) -> str:
 
 def blank_breaks(text: Column | str) -> Column:
     """Replace every ``,`` ``.`` and ``-`` by a space."""
-    return F.translate(_col(text), NORMALIZED_BREAKS, " " * len(NORMALIZED_BREAKS))
+    return F.regexp_replace(_col(text), "[,.\\-]", " ")
 
 
-def prepare_line(line: Column | str, mode: str) -> Column:
-    """The line as the given mode sees it before the id is read."""
-    line = _col(line)
-    return blank_breaks(line) if check_mode(mode) == NORMALIZED else line
+def _delimiters(mode: str) -> str:
+    """Characters that end the id in ``mode``: the breaks count as spaces when normalized."""
+    return TOKEN_DELIMITERS + (NORMALIZED_BREAKS if check_mode(mode) == NORMALIZED else "")
+
+
+def _class(chars: str) -> str:
+    return "[" + chars.replace("\t", "\\t").replace("\n", "\\n").replace("\r", "\\r").replace(
+        "\f", "\\f"
+    ).replace("-", "\\-") + "]"
+
+
+def id_head(line: Column | str, mode: str) -> Column:
+    """The first run of non-delimiter characters of a line, as ``mode`` reads it.
+
+    An anchored match that stops at the end of the id, so it is cheap even
+    on very long lines.
+    """
+    cls = _class(_delimiters(mode))
+    return F.regexp_extract(_col(line), f"^{cls}*([^{cls[1:-1]}]*)", 1)
 
 
-def head_and_text(prepared: Column) -> tuple[Column, Column]:
-    """Split a prepared line into its first token and the text after it.
+def text_after_head(line: Column | str, mode: str, blank: bool = True) -> Column:
+    """The line after its first run, minus the one delimiter that ends the run.
 
-    Leading delimiters are skipped; the text is everything after the first
-    token minus the single delimiter character that ends it.
+    In normalized mode with ``blank`` the breaks in the text are replaced
+    by spaces, as the mode's reading of the line has them; tokenizers that
+    already break at ``,.-`` can skip that copy with ``blank=False``.
     """
-    parts = F.split(F.ltrim(prepared, F.lit(TOKEN_DELIMITERS)), DELIMITER, 2)
-    head = F.get(parts, 0)
+    chars = _delimiters(mode)
+    parts = F.split(F.ltrim(_col(line), F.lit(chars)), _class(chars), 2)
     text = F.coalesce(F.get(parts, 1), F.lit(""))
-    return head, text
+    return blank_breaks(text) if blank and mode == NORMALIZED else text
 
 
 def parse_id(head: Column) -> Column:
@@ -79,15 +95,22 @@ def raw_tokens(text: Column | str) -> Column:
 
 
 def normalized_tokens(text: Column | str) -> Column:
-    """Array of lower-cased tokens that also break at ``,`` ``.`` and ``-``.
+    """Array of tokens that also break at ``,`` ``.`` and ``-``, not yet lower-cased.
+
+    Extracting runs of characters other than the delimiters and the breaks
+    gives the same tokens as blanking the breaks first, without copying
+    the text. Lower-case each token alone with :func:`lower_token`.
+    """
+    return F.regexp_extract_all(_col(text), F.lit(NORM_TOKEN), 0)
 
-    Each token is lower-cased by Spark's locale-free full Unicode mapping,
-    so a final capital sigma becomes ``ς``. The text is lower-cased after
-    the breaks are blanked and before it is split: a delimiter is never
-    case-ignorable, so the case context of each character stays inside its
-    token and the result equals lower-casing every token alone.
+
+def lower_token(word: Column | str) -> Column:
+    """Locale-free full Unicode lower-case mapping of one token.
+
+    Applied to each token alone, so the case context of a character never
+    reaches past its token: a capital sigma ending a token becomes ``ς``.
     """
-    return F.regexp_extract_all(F.lower(blank_breaks(text)), F.lit(RAW_TOKEN), 0)
+    return F.lower(_col(word))
 
 
 def count_raw_tokens(text: Column | str) -> Column:

@@ -22,11 +22,11 @@ def tokenize_normalized(docs: DataFrame, text_col: str = "text", id_col: str = "
     """``(doc_id, word)`` per lower-cased token that also breaks at ``,`` ``.`` ``-``.
 
     All other punctuation stays inside tokens (``dog's``, ``fast!``); there
-    is no stemming and no Unicode normalization.
+    is no stemming and no Unicode normalization. Each token is lower-cased
+    alone, after it is cut out.
     """
-    return docs.select(
-        F.col(id_col).alias("doc_id"), F.explode(tx.normalized_tokens(text_col)).alias("word")
-    )
+    tokens = docs.select(F.col(id_col).alias("doc_id"), F.explode(tx.normalized_tokens(text_col)).alias("word"))
+    return tokens.select("doc_id", tx.lower_token("word").alias("word"))
 
 
 def remove_stopwords(tokens: DataFrame, stopwords: DataFrame, word_col: str = "word") -> DataFrame:

@@ -45,12 +45,12 @@ def stop_entries(spark: SparkSession, base: str) -> DataFrame:
     return stopwords.read_stopwords(read_lines(spark, table_path(base, STOP_LIST), min_partitions=1))
 
 
-def _docs(spark: SparkSession, base: str, mode: str) -> DataFrame:
-    return documents.read_documents(plot_lines(spark, base), mode, on_malformed="drop")
+def _docs(spark: SparkSession, base: str, mode: str, blank_text: bool = True) -> DataFrame:
+    return documents.read_documents(plot_lines(spark, base), mode, on_malformed="drop", blank_text=blank_text)
 
 
 def _norm_tokens(spark: SparkSession, base: str) -> DataFrame:
-    return tokenize.tokenize_normalized(_docs(spark, base, tx.NORMALIZED))
+    return tokenize.tokenize_normalized(_docs(spark, base, tx.NORMALIZED, blank_text=False))
 
 
 def _titles(spark: SparkSession, base: str) -> DataFrame:
@@ -150,7 +150,7 @@ def document_frequency(spark: SparkSession, base: str) -> DataFrame:
 
 def tokens_per_document(spark: SparkSession, base: str) -> DataFrame:
     """Lines and normalized tokens per document id."""
-    return counting.tokens_per_document(_docs(spark, base, tx.NORMALIZED))
+    return counting.tokens_per_document(_docs(spark, base, tx.NORMALIZED, blank_text=False))
 
 
 def build_postings(spark: SparkSession, base: str) -> DataFrame:

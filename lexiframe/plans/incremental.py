@@ -29,12 +29,12 @@ TERM_KEYS, TERM_VALUE = ["word", "doc_id"], "tf"
 
 
 def _word_counts(lines: DataFrame) -> DataFrame:
-    docs = documents.read_documents(lines, tx.NORMALIZED, "drop")
+    docs = documents.read_documents(lines, tx.NORMALIZED, "drop", blank_text=False)
     return counting.count_by_word(tokenize.tokenize_normalized(docs))
 
 
 def _term_frequencies(lines: DataFrame) -> DataFrame:
-    docs = documents.read_documents(lines, tx.NORMALIZED, "drop")
+    docs = documents.read_documents(lines, tx.NORMALIZED, "drop", blank_text=False)
     return counting.term_frequency(tokenize.tokenize_normalized(docs)).select("word", "doc_id", "tf")
 
 

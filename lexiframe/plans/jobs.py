@@ -48,7 +48,7 @@ def _tokens(spark: SparkSession, plot_lines: str, quarantine: str | None, stop_l
     lines = read_lines(spark, plot_lines)
     inputs = [plot_lines] + ([stop_list] if stop_list else [])
     write_quarantine(spark, documents.malformed_document_lines(lines, (tx.NORMALIZED,)), quarantine, inputs)
-    tokens = tokenize.tokenize_normalized(documents.read_documents(lines, tx.NORMALIZED, "drop"))
+    tokens = tokenize.tokenize_normalized(documents.read_documents(lines, tx.NORMALIZED, "drop", blank_text=False))
     if stop_list:
         stop = stopwords.read_stopwords(read_lines(spark, stop_list, min_partitions=1))
         tokens = tokenize.remove_stopwords(tokens, stop)

@@ -17,15 +17,20 @@ def _where(df: DataFrame) -> Column:
     return F.lit("<unknown>")
 
 
-def parse_documents(lines: DataFrame, mode: str = tx.RAW, line_col: str = "line") -> DataFrame:
+def parse_documents(
+    lines: DataFrame, mode: str = tx.RAW, line_col: str = "line", blank_text: bool = True
+) -> DataFrame:
     """Every input row with ``doc_id`` (null when malformed) and ``text``.
 
     The input columns are kept, so callers can route bad rows by their
-    ``file_name`` and ``byte_offset``.
+    ``file_name`` and ``byte_offset``. The id is read with an anchored
+    match on the head of the line, so testing it costs little even when a
+    filter on it is evaluated apart from the text.
     """
-    prepared = tx.prepare_line(F.col(line_col), mode)
-    head, text = tx.head_and_text(prepared)
-    return lines.withColumn("doc_id", tx.parse_id(head)).withColumn("text", text)
+    line = F.col(line_col)
+    return lines.withColumn("doc_id", tx.parse_id(tx.id_head(line, mode))).withColumn(
+        "text", tx.text_after_head(line, mode, blank_text)
+    )
 
 
 def read_documents(
@@ -33,6 +38,7 @@ def read_documents(
     mode: str = tx.RAW,
     on_malformed: str = "fail",
     line_col: str = "line",
+    blank_text: bool = True,
 ) -> DataFrame:
     """Parse plot summary lines into ``doc_id bigint, text string``.
 
@@ -47,7 +53,7 @@ def read_documents(
     """
     if on_malformed not in ON_MALFORMED:
         raise ValueError(f"on_malformed must be one of {ON_MALFORMED}")
-    parsed = parse_documents(lines, mode, line_col)
+    parsed = parse_documents(lines, mode, line_col, blank_text)
     if on_malformed == "drop":
         return parsed.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
     doc_id = F.coalesce(
@@ -63,10 +69,7 @@ def malformed_document_lines(lines: DataFrame, modes: tuple[str, ...] = tx.MODES
     Columns ``file_name, byte_offset, line, mode``; a row stored twice is
     reported twice. Both modes are tested in one pass over the lines.
     """
-    checks = []
-    for mode in modes:
-        head, _ = tx.head_and_text(tx.prepare_line(F.col("line"), mode))
-        checks.append(F.when(tx.parse_id(head).isNull(), F.lit(mode)))
+    checks = [F.when(tx.parse_id(tx.id_head("line", mode)).isNull(), F.lit(mode)) for mode in modes]
     failed = F.filter(F.array(*checks), lambda m: m.isNotNull())
     return (
         lines.select("file_name", "byte_offset", "line", F.explode(failed).alias("mode"))

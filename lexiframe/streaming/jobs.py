@@ -80,7 +80,7 @@ def _start(
 
 
 def _normalized_tokens(batch: DataFrame) -> DataFrame:
-    return tokenize.tokenize_normalized(documents.read_documents(batch, tx.NORMALIZED, "drop"))
+    return tokenize.tokenize_normalized(documents.read_documents(batch, tx.NORMALIZED, "drop", blank_text=False))
 
 
 def _normalized_quarantine(batch: DataFrame) -> DataFrame:
