@@ -38,7 +38,7 @@ def read_tsv_fields(
     projected = lines.select(
         F.get(fields, key_index).alias("key"),
         F.get(fields, value_index).alias("value"),
-        F.size(fields).alias("_n"),
+        tx.field_count(F.col(line_col)).alias("_n"),
         *[c for c in ("file_name", "byte_offset") if c in lines.columns],
     )
     if on_malformed == "drop":
