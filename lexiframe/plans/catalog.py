@@ -264,3 +264,47 @@ def inverted_index_resume(spark: SparkSession, base: str) -> DataFrame:
     return ranking.sort_by_key(
         lines.select(F.get(parts, 0).alias("word"), F.get(parts, 1).alias("postings")), "word"
     )
+
+
+# Building blocks on the corpus ---------------------------------------------
+
+
+def count_tokens(spark: SparkSession, base: str) -> DataFrame:
+    """Raw token rows counted one by one: ``n_words`` through the token stream."""
+    return counting.count_tokens(tokenize.tokenize_raw(_docs(spark, base, tx.RAW)))
+
+
+def count_by_word(spark: SparkSession, base: str) -> DataFrame:
+    """Normalized word counts, unordered."""
+    return counting.count_by_word(_norm_tokens(spark, base))
+
+
+def sort_by_key(spark: SparkSession, base: str) -> DataFrame:
+    """The term-frequency table in total order by word, then numeric doc_id."""
+    return ranking.sort_by_key(counting.term_frequency(_norm_tokens(spark, base)), "word", "doc_id")
+
+
+def read_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Term frequencies saved as ``word TAB id TAB tf`` lines and read back typed."""
+    from lexiframe.plans import jobs
+
+    saved_dir = jobs.save_term_frequencies(spark, table_path(base, PLOT_LINES))
+    return saved.read_counts(spark, saved_dir, per_document=True)
+
+
+def tagged_union(spark: SparkSession, base: str) -> DataFrame:
+    """Titles (src 1) and actor names (src 2) as one bag of ``(key, value, src)``."""
+    return cg.tagged_union(_titles(spark, base), _actors(spark, base))
+
+
+def order_within_group(spark: SparkSession, base: str) -> DataFrame:
+    """Each key's values in join order, one row per value: ``(key, pos, src, value)``."""
+    grouped = cg.order_within_group(cg.tagged_union(_titles(spark, base), _actors(spark, base)))
+    return grouped.select("key", F.posexplode("values").alias("pos", "v")).select(
+        "key", F.col("pos").cast("long").alias("pos"), "v.src", "v.value"
+    )
+
+
+def concat_by_key(spark: SparkSession, base: str) -> DataFrame:
+    """Each key's titles then actor names joined by commas, unordered."""
+    return cg.concat_by_key(cg.tagged_union(_titles(spark, base), _actors(spark, base)))

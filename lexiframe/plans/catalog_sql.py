@@ -159,3 +159,12 @@ TITLE_WORD_FREQUENCY_SQL = (
     + "FROM titles)) SELECT word, count(*) AS n FROM title_tok GROUP BY word ORDER BY n DESC, word"
 )
 WRITE_RESULTS_SQL = _BASE + "SELECT word || chr(9) || CAST(n AS VARCHAR) AS line FROM freq"
+COUNT_TOKENS_SQL = _BASE + "SELECT count(*) AS n_words FROM raw"
+COUNT_BY_WORD_SQL = _BASE + "SELECT word, n FROM freq"
+SORT_BY_KEY_SQL = _BASE + "SELECT word, doc_id, tf FROM tfs ORDER BY word, doc_id"
+READ_COUNTS_SQL = _BASE + "SELECT word, doc_id, tf FROM tfs"
+TAGGED_UNION_SQL = _BASE + "SELECT key, value, src FROM tagged"
+ORDER_WITHIN_GROUP_SQL = (
+    _BASE + "SELECT key, row_number() OVER (PARTITION BY key ORDER BY src, value) - 1 AS pos, src, value FROM tagged"
+)
+CONCAT_BY_KEY_SQL = _BASE + "SELECT key, string_agg(value, ',' ORDER BY src, value) AS joined FROM tagged GROUP BY key"
