@@ -62,28 +62,33 @@ def order_within_group(tagged: DataFrame) -> DataFrame:
     )
 
 
-def cogroup(left: DataFrame, right: DataFrame) -> DataFrame:
+def cogroup(left: DataFrame, right: DataFrame, ordered: bool = False) -> DataFrame:
     """``(key, left, right)``: each side's values sorted by code point.
 
     Repeats and empty strings keep their slots; an absent side is an empty
-    array, never null.
+    array, never null. With ``ordered`` the rows come out in key order: the
+    value counts are range-partitioned by key before they are gathered, so
+    the same exchange serves the grouping and the order.
     """
     counted = _value_counts(tagged_union(left, right))
+    if ordered:
+        counted = counted.repartitionByRange(F.col("key"))
 
     def side(src: int):
         return F.sort_array(F.collect_list(F.when(F.col("src") == src, F.struct("value", "copies"))))
 
     grouped = counted.groupBy("key").agg(side(LEFT).alias("l"), side(RIGHT).alias("r"))
-    return grouped.select("key", _expand(F.col("l")).alias("left"), _expand(F.col("r")).alias("right"))
+    out = grouped.select("key", _expand(F.col("l")).alias("left"), _expand(F.col("r")).alias("right"))
+    return out.sortWithinPartitions("key") if ordered else out
 
 
-def cogroup_join(left: DataFrame, right: DataFrame, sep: str = ",") -> DataFrame:
+def cogroup_join(left: DataFrame, right: DataFrame, sep: str = ",", ordered: bool = False) -> DataFrame:
     """``(key, joined)``: left values, then right values, joined by ``sep``.
 
     Nothing is escaped, so a value holding ``sep`` cannot be split back;
-    :func:`cogroup` keeps the lossless arrays.
+    :func:`cogroup` keeps the lossless arrays. ``ordered`` as in :func:`cogroup`.
     """
-    return cogroup(left, right).select(
+    return cogroup(left, right, ordered).select(
         "key", F.array_join(F.concat("left", "right"), sep).alias("joined")
     )
 

@@ -27,9 +27,18 @@ def render_postings(postings: DataFrame) -> DataFrame:
     return postings.select("word", tx.postings_text("postings").alias("postings"))
 
 
-def inverted_index(tf: DataFrame) -> DataFrame:
-    """Rendered inverted index from a term-frequency table, unsorted."""
-    return render_postings(build_postings(tf))
+def inverted_index(tf: DataFrame, ordered: bool = False) -> DataFrame:
+    """Rendered inverted index from a term-frequency table.
+
+    With ``ordered`` the rows come out in word order. The term frequencies
+    are then range-partitioned by word before they are gathered, so one
+    exchange serves both the grouping and the total order, and each
+    partition is sorted locally; partitions in order give sorted output.
+    """
+    if not ordered:
+        return render_postings(build_postings(tf))
+    ranged = tf.repartitionByRange(F.col("word"))
+    return render_postings(build_postings(ranged)).sortWithinPartitions("word")
 
 
 def explode_postings(postings: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Approximate word statistics with bounded error.
 
-* Vocabulary size: HyperLogLog++ (``approx_count_distinct``), whose partial
+* Vocabulary size: a HyperLogLog sketch (``hll_sketch_agg``), whose partial
   sketches merge map-side, so the shuffle is one small sketch per task.
 * Word counts: a count-min sketch (Cormode and Muthukrishnan, 2005) built
   from built-in expressions. Each token adds 1 to one cell in each of
@@ -33,9 +33,18 @@ CANDIDATE_WIDTH = 2048
 CANDIDATE_DEPTH = 4
 
 
-def vocabulary_size(tokens: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated number of distinct words as ``n_distinct double``; 0 when empty."""
-    return tokens.agg(F.approx_count_distinct("word", rsd=rsd).cast("double").alias("n_distinct"))
+# HyperLogLog sketch size: 2^14 buckets, a relative standard error near 0.8%.
+HLL_LG_K = 14
+
+
+def vocabulary_size(tokens: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
+    """Estimated number of distinct words as ``n_distinct double``; 0 when empty.
+
+    A DataSketches HyperLogLog sketch per task, merged map-side; only one
+    sketch of ``2^lg_k`` buckets per task crosses the shuffle.
+    """
+    sketch = F.hll_sketch_agg("word", lg_k)
+    return tokens.agg(F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("double").alias("n_distinct"))
 
 
 def _cells(word: Column, width: int, depth: int) -> list[Column]:

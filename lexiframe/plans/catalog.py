@@ -33,12 +33,16 @@ def plot_lines(spark: SparkSession, base: str) -> DataFrame:
     return read_lines(spark, table_path(base, PLOT_LINES))
 
 
+# Splitting metadata lines at tabs is cheap per byte, so those tables are read
+# as they split; plot lines are spread first because tokenizing is not.
+
+
 def movie_lines(spark: SparkSession, base: str) -> DataFrame:
-    return read_lines(spark, table_path(base, MOVIE_LINES))
+    return read_lines(spark, table_path(base, MOVIE_LINES), min_partitions=1)
 
 
 def character_lines(spark: SparkSession, base: str) -> DataFrame:
-    return read_lines(spark, table_path(base, CHARACTER_LINES))
+    return read_lines(spark, table_path(base, CHARACTER_LINES), min_partitions=1)
 
 
 def stop_entries(spark: SparkSession, base: str) -> DataFrame:
@@ -161,13 +165,13 @@ def build_postings(spark: SparkSession, base: str) -> DataFrame:
 def inverted_index(spark: SparkSession, base: str) -> DataFrame:
     """Rendered inverted index, ordered by word."""
     tf = counting.term_frequency(_norm_tokens(spark, base))
-    return ranking.sort_by_key(postings.inverted_index(tf), "word")
+    return postings.inverted_index(tf, ordered=True)
 
 
 def inverted_index_no_stopwords(spark: SparkSession, base: str) -> DataFrame:
     """Rendered inverted index without stop entries, ordered by word."""
     kept = tokenize.remove_stopwords(_norm_tokens(spark, base), stop_entries(spark, base))
-    return ranking.sort_by_key(postings.inverted_index(counting.term_frequency(kept)), "word")
+    return postings.inverted_index(counting.term_frequency(kept), ordered=True)
 
 
 def title_word_frequency(spark: SparkSession, base: str) -> DataFrame:
@@ -223,7 +227,7 @@ def cogroup(spark: SparkSession, base: str) -> DataFrame:
 
 def cogroup_join(spark: SparkSession, base: str) -> DataFrame:
     """Titles then actor names per movie id on one comma-joined line, by key."""
-    return ranking.sort_by_key(cg.cogroup_join(_titles(spark, base), _actors(spark, base)), "key")
+    return cg.cogroup_join(_titles(spark, base), _actors(spark, base), ordered=True)
 
 
 def orphan_join_keys(spark: SparkSession, base: str) -> DataFrame:

@@ -3,15 +3,16 @@
 Each run reads the landed plot lines, keeps the rows of files (by
 ``file_name``) not yet merged, counts them, and adds the counts to the
 stored table: existing keys get their counts added, new keys are inserted.
-The new table, the grown list of merged files and the run's malformed lines
-are published together as one version of a :class:`VersionedTable`, so the
+The run's counts, its list of merged files and its malformed lines are
+published together as one version of a :class:`VersionedTable`, so the
 record of merged files changes atomically with the data. A run that stops
 before publishing leaves the previous version in force, and running again
 merges the same files once. A redelivered copy has another file name and is
 merged like any other file.
 
-Every run rewrites the stored table in full, one shuffle by key over the old
-table and the new counts.
+Most runs publish only their own counts, so a run costs as much as the new
+files; every few runs the table is compacted into one full version, so a
+reader adds up a bounded number of deltas.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from lexiframe.functions import text as tx
 from lexiframe.operators import counting, tokenize
 from lexiframe.sources import documents
-from lexiframe.sources.versioned import VersionedTable
+from lexiframe.sources.versioned import DELTA, FULL, VersionedTable
 
 WORD_KEYS, WORD_VALUE = ["word"], "n"
 TERM_KEYS, TERM_VALUE = ["word", "doc_id"], "tf"
@@ -38,46 +39,62 @@ def _term_frequencies(lines: DataFrame) -> DataFrame:
     return counting.term_frequency(tokenize.tokenize_normalized(docs)).select("word", "doc_id", "tf")
 
 
+# Every this many runs the merge writes the whole table (a compaction);
+# the runs between write only their own counts.
+COMPACT_EVERY = 8
+
+
+def fold_counts(keys: list[str], value: str):
+    """Fold for count tables: add ``value`` by ``keys``."""
+
+    def fold(df: DataFrame) -> DataFrame:
+        return counting.merge_counts(df, keys=keys, value=value)
+
+    return fold
+
+
 def merge_new_files(
-    spark: SparkSession, lines: DataFrame, table_root: str, per_document: bool
+    spark: SparkSession,
+    lines: DataFrame,
+    table_root: str,
+    per_document: bool,
+    compact_every: int = COMPACT_EVERY,
 ) -> int:
     """Merge the files of ``lines`` not merged yet into the table at ``table_root``.
 
     ``per_document`` picks the stored table: ``(word, doc_id, tf)`` when
-    true, ``(word, n)`` otherwise. Returns the version in force afterwards;
-    it is unchanged when no new file was found.
+    true, ``(word, n)`` otherwise. Most runs publish only their own counts
+    and list of files (a delta, as large as the new data); every
+    ``compact_every``-th run publishes the whole table. Returns the version
+    in force afterwards; it is unchanged when no new file was found.
     """
     table = VersionedTable(spark, table_root)
     keys, value = (TERM_KEYS, TERM_VALUE) if per_document else (WORD_KEYS, WORD_VALUE)
-    merged_files = table.read("files")
-    if merged_files is None:
-        new_lines = lines
-        files = lines.select("file_name").distinct()
-    else:
-        new_lines = lines.join(merged_files, "file_name", "left_anti")
-        files = merged_files.unionByName(new_lines.select("file_name").distinct())
+    fold = fold_counts(keys, value)
+    merged_files = table.read_parts("files")
+    new_lines = lines if merged_files is None else lines.join(merged_files, "file_name", "left_anti")
     if new_lines.select("file_name").limit(1).count() == 0:
         return table.latest_version()
+    new_files = new_lines.select("file_name").distinct()
     delta = _term_frequencies(new_lines) if per_document else _word_counts(new_lines)
-    current = table.read("data")
-    data = delta if current is None else counting.merge_counts(current, delta, keys=keys, value=value)
-    version = table.latest_version() + 1
-    table.commit(
-        version,
-        {
-            "data": data,
-            "files": files,
-            "quarantine": documents.malformed_document_lines(new_lines, (tx.NORMALIZED,)),
-        },
-    )
-    return version
+    number = table.latest_version() + 1
+    quarantine = documents.malformed_document_lines(new_lines, (tx.NORMALIZED,))
+    if number == 1 or table.deltas_since_full() + 1 >= compact_every:
+        current = table.snapshot(fold)
+        data = delta if current is None else fold(current.unionByName(delta))
+        files = new_files if merged_files is None else merged_files.unionByName(new_files)
+        table.commit(number, {"data": data, "files": files, "quarantine": quarantine}, FULL)
+    else:
+        table.commit(number, {"data": delta, "files": new_files, "quarantine": quarantine}, DELTA)
+    return number
 
 
 def stored_table(spark: SparkSession, table_root: str, per_document: bool) -> DataFrame:
     """The stored table as of its newest version; empty before the first merge."""
-    current = VersionedTable(spark, table_root).read("data")
+    keys, value = (TERM_KEYS, TERM_VALUE) if per_document else (WORD_KEYS, WORD_VALUE)
+    current = VersionedTable(spark, table_root).snapshot(fold_counts(keys, value))
     if current is not None:
-        return current
+        return current.select(*keys, value)
     schema = "word string, doc_id bigint, tf bigint" if per_document else "word string, n bigint"
     return spark.createDataFrame([], schema)
 
@@ -85,12 +102,7 @@ def stored_table(spark: SparkSession, table_root: str, per_document: bool) -> Da
 def quarantined_lines(spark: SparkSession, table_root: str) -> DataFrame:
     """Malformed lines set aside by all published runs."""
     table = VersionedTable(spark, table_root)
-    parts = []
-    for version, attempt in table.versions():
-        parts.append(spark.read.parquet(f"{table.folder(version, attempt)}/quarantine"))
-    if not parts:
+    bad = table.read_parts("quarantine", table.versions())
+    if bad is None:
         return spark.createDataFrame([], "file_name string, byte_offset bigint, line string, mode string")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(F.col("file_name"), "byte_offset", "line", "mode")
+    return bad.select(F.col("file_name"), "byte_offset", "line", "mode")

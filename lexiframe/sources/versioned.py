@@ -2,9 +2,15 @@
 
 Layout under the table's root::
 
-    v=000000000003/<attempt>/data/        the table as of version 3
-    v=000000000003/<attempt>/<part>/      other parts written with it
-    _commits/000000000003-<attempt>       empty marker: version 3 is complete
+    v=000000000003/<attempt>/data/            rows written by version 3
+    v=000000000003/<attempt>/<part>/          other parts written with it
+    _commits/000000000003-<attempt>-<kind>    empty marker: version 3 is complete
+
+A version is either ``full`` (its data is the whole table) or ``delta``
+(its data holds only changes that a merge function folds into the table).
+Writing a delta costs as much as the change, not the table; every few
+versions a full version compacts the table so that readers never fold more
+than a bounded number of deltas.
 
 A version is written under a fresh attempt folder and becomes visible only
 when its marker is created, after all its parts are written. The marker is
@@ -17,53 +23,86 @@ owner removes them. One writer per table is assumed.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lexiframe.sources import fs
 
+FULL, DELTA = "full", "delta"
+
+
+@dataclass(frozen=True)
+class Version:
+    number: int
+    attempt: str
+    kind: str
+
 
 class VersionedTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def versions(self) -> list[tuple[int, str]]:
+    def versions(self) -> list[Version]:
+        """Published versions, oldest first."""
         out = []
         for name in fs.list_names(self.spark, f"{self.root}/_commits"):
-            version, _, attempt = name.partition("-")
-            if version.isdigit() and attempt:
-                out.append((int(version), attempt))
-        return sorted(out)
-
-    def latest(self) -> tuple[int, str] | None:
-        commits = self.versions()
-        return commits[-1] if commits else None
+            number, _, rest = name.partition("-")
+            attempt, _, kind = rest.partition("-")
+            if number.isdigit() and attempt and kind in (FULL, DELTA):
+                out.append(Version(int(number), attempt, kind))
+        return sorted(out, key=lambda v: v.number)
 
     def latest_version(self) -> int:
-        """Number of the newest complete version; 0 when there is none."""
-        latest = self.latest()
-        return latest[0] if latest else 0
+        """Number of the newest published version; 0 when there is none."""
+        versions = self.versions()
+        return versions[-1].number if versions else 0
 
-    def has_version(self, version: int) -> bool:
-        return any(v == version for v, _ in self.versions())
+    def has_version(self, number: int) -> bool:
+        return any(v.number == number for v in self.versions())
 
-    def folder(self, version: int, attempt: str) -> str:
-        return f"{self.root}/v={version:012d}/{attempt}"
+    def folder(self, version: Version) -> str:
+        return f"{self.root}/v={version.number:012d}/{version.attempt}"
 
-    def read(self, part: str = "data") -> DataFrame | None:
-        """The given part of the newest complete version, or None."""
-        latest = self.latest()
-        if latest is None:
+    def live(self) -> list[Version]:
+        """The newest full version and the deltas published after it."""
+        versions = self.versions()
+        fulls = [i for i, v in enumerate(versions) if v.kind == FULL]
+        return versions[fulls[-1]:] if fulls else versions
+
+    def deltas_since_full(self) -> int:
+        return sum(1 for v in self.live() if v.kind == DELTA)
+
+    def read_parts(self, part: str, versions: list[Version] | None = None) -> DataFrame | None:
+        """Union of ``part`` over the given versions (default: the live ones)."""
+        frames = [self.spark.read.parquet(f"{self.folder(v)}/{part}") for v in (versions or self.live())]
+        if not frames:
             return None
-        return self.spark.read.parquet(f"{self.folder(*latest)}/{part}")
+        return reduce(lambda a, b: a.unionByName(b), frames)
 
-    def commit(self, version: int, parts: dict[str, DataFrame]) -> None:
-        """Write all ``parts`` as ``version``, then publish them with one marker."""
-        if version <= self.latest_version():
-            raise ValueError(f"version {version} is not newer than {self.latest_version()}")
+    def snapshot(self, fold: Callable[[DataFrame], DataFrame], part: str = "data") -> DataFrame | None:
+        """The current table: the newest full version with later deltas folded in.
+
+        ``fold`` combines rows of the same key (for counts, a sum by key);
+        it is applied only when there are deltas to fold.
+        """
+        live = self.live()
+        if not live:
+            return None
+        union = self.read_parts(part, live)
+        return union if len(live) == 1 and live[0].kind == FULL else fold(union)
+
+    def commit(self, number: int, parts: dict[str, DataFrame], kind: str = FULL) -> None:
+        """Write all ``parts`` as version ``number``, then publish them with one marker."""
+        if kind not in (FULL, DELTA):
+            raise ValueError(f"kind must be {FULL!r} or {DELTA!r}")
+        if number <= self.latest_version():
+            raise ValueError(f"version {number} is not newer than {self.latest_version()}")
         attempt = uuid.uuid4().hex
-        folder = self.folder(version, attempt)
+        version = Version(number, attempt, kind)
         for name, df in parts.items():
-            df.write.parquet(f"{folder}/{name}")
-        fs.touch(self.spark, f"{self.root}/_commits/{version:012d}-{attempt}")
+            df.write.parquet(f"{self.folder(version)}/{name}")
+        fs.touch(self.spark, f"{self.root}/_commits/{number:012d}-{attempt}-{kind}")

@@ -5,9 +5,10 @@ folder; the file source picks them up oldest first, ``max_files`` per
 micro-batch. Each micro-batch is handled by ``foreachBatch``:
 
 1. its counts (or cogroup lists) are computed from the batch alone,
-2. they are merged into the stored result, a :class:`VersionedTable`, and
-   published as version ``batch_id + 1`` together with the batch's
-   malformed lines.
+2. they are published as version ``batch_id + 1`` of the stored result, a
+   :class:`VersionedTable`, together with the batch's malformed lines: as
+   a delta that readers fold into the table, or, every ``compact_every``
+   batches, as the whole table with all deltas folded in.
 
 Exactly once: Spark's checkpoint replays an unfinished batch with the same
 id and the same files after a restart, and a batch whose version is already
@@ -28,7 +29,7 @@ from lexiframe.operators import cogroup as cg
 from lexiframe.operators import counting, tokenize
 from lexiframe.sources import documents, stopwords, tsv
 from lexiframe.sources.lines import LINES_SCHEMA, read_lines
-from lexiframe.sources.versioned import VersionedTable
+from lexiframe.sources.versioned import DELTA, FULL, VersionedTable
 
 
 def landed_stream(spark: SparkSession, landing_dir: str, max_files: int = 1) -> DataFrame:
@@ -40,24 +41,35 @@ def landed_stream(spark: SparkSession, landing_dir: str, max_files: int = 1) ->
     )
 
 
+# Every this many micro-batches the stored result is written whole (a
+# compaction); the batches between write only their own changes.
+COMPACT_EVERY = 8
+
+
 def _merger(
     table_root: str,
     delta: Callable[[DataFrame], DataFrame],
-    merge: Callable[[DataFrame, DataFrame], DataFrame],
+    fold: Callable[[DataFrame], DataFrame],
     quarantine: Callable[[DataFrame], DataFrame],
+    compact_every: int,
 ) -> Callable[[DataFrame, int], None]:
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         table = VersionedTable(spark, table_root)
-        version = batch_id + 1
-        if table.has_version(version):
+        number = batch_id + 1
+        if table.has_version(number):
             return
         batch.persist()
         try:
-            current = table.read("data")
             change = delta(batch)
-            data = change if current is None else merge(current, change)
-            table.commit(version, {"data": data, "quarantine": quarantine(batch)})
+            parts = {"quarantine": quarantine(batch)}
+            if table.latest_version() == 0 or table.deltas_since_full() + 1 >= compact_every:
+                current = table.snapshot(fold)
+                parts["data"] = change if current is None else fold(current.unionByName(change))
+                table.commit(number, parts, FULL)
+            else:
+                parts["data"] = change
+                table.commit(number, parts, DELTA)
         finally:
             batch.unpersist()
 
@@ -96,6 +108,7 @@ def start_word_frequency(
     max_files: int = 1,
     available_now: bool = True,
     processing_time: str | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Keep ``(word, n)`` current; with ``stop_list`` its entries are left out."""
     stop = None
@@ -108,10 +121,7 @@ def start_word_frequency(
             tokens = tokenize.remove_stopwords(tokens, stop)
         return counting.count_by_word(tokens)
 
-    def merge(current: DataFrame, change: DataFrame) -> DataFrame:
-        return counting.merge_counts(current, change, keys=["word"], value="n")
-
-    handler = _merger(table_root, delta, merge, _normalized_quarantine)
+    handler = _merger(table_root, delta, fold_word_counts, _normalized_quarantine, compact_every)
     return _start(landed_stream(spark, landing_dir, max_files), handler, checkpoint_dir, available_now, processing_time)
 
 
@@ -123,16 +133,14 @@ def start_term_frequency(
     max_files: int = 1,
     available_now: bool = True,
     processing_time: str | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Keep ``(word, doc_id, tf)`` current; lines of one id in any batch are one document."""
 
     def delta(batch: DataFrame) -> DataFrame:
         return counting.term_frequency(_normalized_tokens(batch)).select("word", "doc_id", "tf")
 
-    def merge(current: DataFrame, change: DataFrame) -> DataFrame:
-        return counting.merge_counts(current, change, keys=["word", "doc_id"], value="tf")
-
-    handler = _merger(table_root, delta, merge, _normalized_quarantine)
+    handler = _merger(table_root, delta, fold_term_frequencies, _normalized_quarantine, compact_every)
     return _start(landed_stream(spark, landing_dir, max_files), handler, checkpoint_dir, available_now, processing_time)
 
 
@@ -144,33 +152,38 @@ def start_total_word_count(
     max_files: int = 1,
     available_now: bool = True,
     processing_time: str | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Keep the raw token total current as a one-row ``(n_words)`` table."""
 
     def delta(batch: DataFrame) -> DataFrame:
         return counting.total_word_count(documents.read_documents(batch, tx.RAW, "drop"))
 
-    def merge(current: DataFrame, change: DataFrame) -> DataFrame:
-        return counting.merge_counts(current, change, keys=[], value="n_words")
-
     def quarantine(batch: DataFrame) -> DataFrame:
         return documents.malformed_document_lines(batch, (tx.RAW,))
 
-    handler = _merger(table_root, delta, merge, quarantine)
+    handler = _merger(table_root, delta, fold_total, quarantine, compact_every)
     return _start(landed_stream(spark, landing_dir, max_files), handler, checkpoint_dir, available_now, processing_time)
 
 
-def _merge_cogroups(current: DataFrame, change: DataFrame) -> DataFrame:
-    """Replace the row of every key in ``change`` by the union of both sides' values."""
-    c, n = current.alias("c"), change.alias("n")
-    empty = F.array().cast("array<string>")
+def fold_word_counts(df: DataFrame) -> DataFrame:
+    return counting.merge_counts(df, keys=["word"], value="n")
+
+
+def fold_term_frequencies(df: DataFrame) -> DataFrame:
+    return counting.merge_counts(df, keys=["word", "doc_id"], value="tf")
+
 
-    def side(name: str):
-        return F.sort_array(
-            F.concat(F.coalesce(F.col(f"c.{name}"), empty), F.coalesce(F.col(f"n.{name}"), empty))
-        ).alias(name)
+def fold_total(df: DataFrame) -> DataFrame:
+    return counting.merge_counts(df, keys=[], value="n_words")
 
-    return c.join(n, "key", "full").select("key", side("left"), side("right"))
+
+def fold_cogroups(df: DataFrame) -> DataFrame:
+    """Combine the title and actor lists of each key into one sorted row."""
+    return df.groupBy("key").agg(
+        F.sort_array(F.flatten(F.collect_list("left"))).alias("left"),
+        F.sort_array(F.flatten(F.collect_list("right"))).alias("right"),
+    )
 
 
 def start_cogroup_join(
@@ -182,6 +195,7 @@ def start_cogroup_join(
     max_files: int = 1,
     available_now: bool = True,
     processing_time: str | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Keep ``(key, left, right)`` title and actor lists current from two landings."""
     movies = landed_stream(spark, movie_landing, max_files).withColumn("source", F.lit("movie"))
@@ -198,25 +212,41 @@ def start_cogroup_join(
         character_rows = batch.where(F.col("source") == "character").drop("source")
         return tsv.malformed_tsv_lines(movie_rows, character_rows)
 
-    handler = _merger(table_root, delta, _merge_cogroups, quarantine)
+    handler = _merger(table_root, delta, fold_cogroups, quarantine, compact_every)
     return _start(both, handler, checkpoint_dir, available_now, processing_time)
 
 
-def stored_result(spark: SparkSession, table_root: str, schema: str) -> DataFrame:
-    """The stored result as of its newest version; empty before the first batch."""
-    current = VersionedTable(spark, table_root).read("data")
+def _snapshot(spark: SparkSession, table_root: str, fold, schema: str) -> DataFrame:
+    current = VersionedTable(spark, table_root).snapshot(fold)
     return current if current is not None else spark.createDataFrame([], schema)
 
 
+def current_word_counts(spark: SparkSession, table_root: str) -> DataFrame:
+    """Stored ``(word, n)``; empty before the first batch."""
+    return _snapshot(spark, table_root, fold_word_counts, "word string, n bigint").select("word", "n")
+
+
+def current_term_frequencies(spark: SparkSession, table_root: str) -> DataFrame:
+    """Stored ``(word, doc_id, tf)``; empty before the first batch."""
+    schema = "word string, doc_id bigint, tf bigint"
+    return _snapshot(spark, table_root, fold_term_frequencies, schema).select("word", "doc_id", "tf")
+
+
 def current_total(spark: SparkSession, table_root: str) -> DataFrame:
     """One row ``n_words``: the stored total, or 0 while nothing has arrived."""
-    current = VersionedTable(spark, table_root).read("data")
+    current = VersionedTable(spark, table_root).snapshot(fold_total)
     if current is None:
         return spark.range(1).select(F.lit(0).cast("long").alias("n_words"))
     return current.select(F.col("n_words").cast("long"))
 
 
+def current_cogroups(spark: SparkSession, table_root: str) -> DataFrame:
+    """Stored ``(key, left, right)`` lists; empty before the first batch."""
+    schema = "key string, left array<string>, right array<string>"
+    return _snapshot(spark, table_root, fold_cogroups, schema).select("key", "left", "right")
+
+
 def current_cogroup_join(spark: SparkSession, table_root: str) -> DataFrame:
     """``(key, joined)`` from the stored lists, ordered by key."""
-    lists = stored_result(spark, table_root, "key string, left array<string>, right array<string>")
+    lists = current_cogroups(spark, table_root)
     return lists.select("key", F.array_join(F.concat("left", "right"), ",").alias("joined")).orderBy("key")

@@ -70,6 +70,19 @@ def test_incremental_merges_each_file_once(spark, workdir):
     assert [(r["file_name"], r["byte_offset"], r["line"]) for r in bad] == [(names[0], 19, "bad head")]
 
 
+def test_deltas_and_compaction_give_the_same_table(spark, workdir):
+    landing, table = os.path.join(workdir, "landing"), os.path.join(workdir, "table")
+    for i, name in enumerate(FILES):
+        _land(spark, landing, name, i + 1)
+        incremental.merge_new_files(spark, read_lines(spark, landing), table, per_document=True, compact_every=2)
+        got = sorted(tuple(r) for r in incremental.stored_table(spark, table, True).collect())
+        docs = documents.read_documents(read_lines(spark, landing), tx.NORMALIZED, "drop")
+        want = sorted(tuple(r) for r in counting.term_frequency(tokenize.tokenize_normalized(docs)).collect())
+        assert got == want
+    kinds = [v.kind for v in VersionedTable(spark, table).versions()]
+    assert kinds == ["full", "delta", "full"]
+
+
 def test_incremental_run_stopped_before_publishing(spark, workdir, monkeypatch):
     landing, table = os.path.join(workdir, "landing"), os.path.join(workdir, "table")
     names = list(FILES)
@@ -97,14 +110,14 @@ def test_stream_restart_neither_loses_nor_repeats(spark, workdir):
     names = list(FILES)
     assert streams.current_total(spark, os.path.join(workdir, "total")).first()["n_words"] == 0
     _land(spark, landing, names[0], 1)
-    streams.start_term_frequency(spark, landing, table, checkpoint).awaitTermination()
+    streams.start_term_frequency(spark, landing, table, checkpoint, compact_every=2).awaitTermination()
     _land(spark, landing, names[1], 2)
     _land(spark, landing, names[2], 3)
-    streams.start_term_frequency(spark, landing, table, checkpoint).awaitTermination()
-    streams.start_term_frequency(spark, landing, table, checkpoint).awaitTermination()
-    got = streams.stored_result(spark, table, "word string, doc_id bigint, tf bigint")
+    streams.start_term_frequency(spark, landing, table, checkpoint, compact_every=2).awaitTermination()
+    streams.start_term_frequency(spark, landing, table, checkpoint, compact_every=2).awaitTermination()
+    got = streams.current_term_frequencies(spark, table)
     assert sorted(tuple(r) for r in got.select("word", "doc_id", "tf").collect()) == _expected_tf(spark)
-    assert VersionedTable(spark, table).latest_version() == 3
+    assert [v.kind for v in VersionedTable(spark, table).versions()] == ["full", "delta", "full"]
 
 
 def test_replayed_batch_is_skipped(spark, workdir):
