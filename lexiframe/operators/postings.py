@@ -28,17 +28,23 @@ def render_postings(postings: DataFrame) -> DataFrame:
 
 
 def inverted_index(tf: DataFrame, ordered: bool = False) -> DataFrame:
-    """Rendered inverted index from a term-frequency table.
-
-    With ``ordered`` the rows come out in word order. The term frequencies
-    are then range-partitioned by word before they are gathered, so one
-    exchange serves both the grouping and the total order, and each
-    partition is sorted locally; partitions in order give sorted output.
+    """Rendered inverted index ``(word, postings)`` from a term-frequency table.
+
+    Each ``id,tf`` pair is rendered on its own row before the gathering, so
+    the list is joined straight from a struct field without a per-element
+    function. With ``ordered`` the rows come out in word order: the pairs
+    are range-partitioned by word before they are gathered, so one exchange
+    serves both the grouping and the total order, and each partition is
+    sorted locally; partitions in order give sorted output.
     """
-    if not ordered:
-        return render_postings(build_postings(tf))
-    ranged = tf.repartitionByRange(F.col("word"))
-    return render_postings(build_postings(ranged)).sortWithinPartitions("word")
+    pairs = tf.select(
+        "word", "doc_id", F.concat_ws(",", F.col("doc_id").cast("string"), F.col("tf").cast("string")).alias("pair")
+    )
+    if ordered:
+        pairs = pairs.repartitionByRange(F.col("word"))
+    lists = pairs.groupBy("word").agg(F.sort_array(F.collect_list(F.struct("doc_id", "pair"))).alias("items"))
+    out = lists.select("word", F.array_join(F.col("items.pair"), " ").alias("postings"))
+    return out.sortWithinPartitions("word") if ordered else out
 
 
 def explode_postings(postings: DataFrame) -> DataFrame:
