@@ -10,7 +10,8 @@ Examples::
     python -m lexiframe resume-inverted-index SAVED_TERM_FREQUENCIES OUTPUT
     python -m lexiframe merge-new-files LANDING TABLE [--per-document]
 
-Inputs are Parquet datasets of landed lines. Outputs are text folders and
+Inputs are Parquet datasets of landed lines, or raw text files with ``--text``
+(before the job name). Outputs are text folders and
 are replaced; an output that equals or contains an input is refused.
 """
 
@@ -24,6 +25,7 @@ from pyspark.sql import SparkSession
 
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="python -m lexiframe")
+    p.add_argument("--text", action="store_true", help="inputs are raw text files, not Parquet line tables")
     sub = p.add_subparsers(dest="job", required=True)
     for name in ("word-frequency", "inverted-index"):
         s = sub.add_parser(name)
@@ -57,14 +59,15 @@ def main(argv: list[str] | None = None) -> int:
     from lexiframe.sources.lines import read_lines
 
     spark = SparkSession.builder.appName(f"lexiframe {args.job}").getOrCreate()
+    fmt = "text" if args.text else "parquet"
     if args.job == "word-frequency":
-        jobs.run_word_frequency(spark, args.plot_lines, args.output, args.stop_list, args.quarantine)
+        jobs.run_word_frequency(spark, args.plot_lines, args.output, args.stop_list, args.quarantine, fmt)
     elif args.job == "inverted-index":
-        jobs.run_inverted_index(spark, args.plot_lines, args.output, args.stop_list, args.quarantine)
+        jobs.run_inverted_index(spark, args.plot_lines, args.output, args.stop_list, args.quarantine, fmt)
     elif args.job == "total-word-count":
-        jobs.run_total_word_count(spark, args.plot_lines, args.output, args.quarantine)
+        jobs.run_total_word_count(spark, args.plot_lines, args.output, args.quarantine, fmt)
     elif args.job == "cogroup-join":
-        jobs.run_cogroup_join(spark, args.movie_lines, args.character_lines, args.output, args.quarantine)
+        jobs.run_cogroup_join(spark, args.movie_lines, args.character_lines, args.output, args.quarantine, fmt)
     elif args.job == "resume-word-frequency":
         jobs.resume_word_frequency(spark, args.saved, args.output)
     elif args.job == "resume-inverted-index":

@@ -2,7 +2,8 @@
 
 Every job
 
-* reads its line tables with the explicit landed-line schema,
+* reads its line tables with the explicit landed-line schema, from Parquet
+  line tables (``fmt='parquet'``) or raw text files (``fmt='text'``),
 * sets malformed lines aside, with file name and offset, in a quarantine
   location that must lie outside the inputs,
 * refuses an output location that is empty or equals or contains an input,
@@ -24,7 +25,7 @@ from lexiframe.operators import cogroup as cg
 from lexiframe.operators import counting, postings, ranking, tokenize
 from lexiframe.sources import counts as saved
 from lexiframe.sources import documents, fs, sinks, stopwords, tsv
-from lexiframe.sources.lines import read_lines
+from lexiframe.sources.lines import open_lines
 
 
 def _check_quarantine(spark: SparkSession, path: str, inputs: list[str]) -> None:
@@ -44,20 +45,24 @@ def write_quarantine(spark: SparkSession, bad: DataFrame, path: str | None, inpu
     bad.write.mode("overwrite").parquet(path)
 
 
-def _tokens(spark: SparkSession, plot_lines: str, quarantine: str | None, stop_list: str | None) -> DataFrame:
-    lines = read_lines(spark, plot_lines)
+def _tokens(
+    spark: SparkSession, plot_lines: str, quarantine: str | None, stop_list: str | None, fmt: str
+) -> DataFrame:
+    lines = open_lines(spark, plot_lines, fmt)
     inputs = [plot_lines] + ([stop_list] if stop_list else [])
     write_quarantine(spark, documents.malformed_document_lines(lines, (tx.NORMALIZED,)), quarantine, inputs)
     tokens = tokenize.tokenize_normalized(documents.read_documents(lines, tx.NORMALIZED, "drop", blank_text=False))
     if stop_list:
-        stop = stopwords.read_stopwords(read_lines(spark, stop_list, min_partitions=1))
+        stop = stopwords.read_stopwords(open_lines(spark, stop_list, fmt, min_partitions=1))
         tokens = tokenize.remove_stopwords(tokens, stop)
     return tokens
 
 
-def run_total_word_count(spark: SparkSession, plot_lines: str, output: str, quarantine: str | None = None) -> None:
+def run_total_word_count(
+    spark: SparkSession, plot_lines: str, output: str, quarantine: str | None = None, fmt: str = "parquet"
+) -> None:
     """Write the corpus's raw token total as one text line."""
-    lines = read_lines(spark, plot_lines)
+    lines = open_lines(spark, plot_lines, fmt)
     sinks.check_output_location(lines, output, [plot_lines])
     write_quarantine(spark, documents.malformed_document_lines(lines, (tx.RAW,)), quarantine, [plot_lines])
     total = counting.total_word_count(documents.read_documents(lines, tx.RAW, "drop"))
@@ -70,10 +75,11 @@ def save_word_counts(
     stop_list: str | None = None,
     quarantine: str | None = None,
     saved_dir: str | None = None,
+    fmt: str = "parquet",
 ) -> str:
     """First stage of the ranking: save ``word TAB n`` lines; return their folder."""
     saved_dir = saved_dir or fs.fresh_dir(spark, "word-counts")
-    saved.save_counts(counting.count_by_word(_tokens(spark, plot_lines, quarantine, stop_list)), saved_dir)
+    saved.save_counts(counting.count_by_word(_tokens(spark, plot_lines, quarantine, stop_list, fmt)), saved_dir)
     return saved_dir
 
 
@@ -93,11 +99,12 @@ def run_word_frequency(
     output: str,
     stop_list: str | None = None,
     quarantine: str | None = None,
+    fmt: str = "parquet",
 ) -> None:
     """Write ``word TAB n`` lines in rank order, optionally without stop words."""
     inputs = [plot_lines] + ([stop_list] if stop_list else [])
-    sinks.check_output_location(read_lines(spark, plot_lines, min_partitions=1), output, inputs)
-    saved_dir = save_word_counts(spark, plot_lines, stop_list, quarantine)
+    sinks.check_output_location(open_lines(spark, plot_lines, fmt, min_partitions=1), output, inputs)
+    saved_dir = save_word_counts(spark, plot_lines, stop_list, quarantine, fmt=fmt)
     resume_word_frequency(spark, saved_dir, output, remove_saved=True, inputs=inputs)
 
 
@@ -107,10 +114,11 @@ def save_term_frequencies(
     stop_list: str | None = None,
     quarantine: str | None = None,
     saved_dir: str | None = None,
+    fmt: str = "parquet",
 ) -> str:
     """First stage of the index: save ``word TAB id TAB tf`` lines; return their folder."""
     saved_dir = saved_dir or fs.fresh_dir(spark, "term-frequencies")
-    tf = counting.term_frequency(_tokens(spark, plot_lines, quarantine, stop_list))
+    tf = counting.term_frequency(_tokens(spark, plot_lines, quarantine, stop_list, fmt))
     saved.save_counts(tf.select("word", "doc_id", "tf"), saved_dir)
     return saved_dir
 
@@ -132,11 +140,12 @@ def run_inverted_index(
     output: str,
     stop_list: str | None = None,
     quarantine: str | None = None,
+    fmt: str = "parquet",
 ) -> None:
     """Write the inverted index as ``word TAB id,tf id,tf ...`` lines sorted by word."""
     inputs = [plot_lines] + ([stop_list] if stop_list else [])
-    sinks.check_output_location(read_lines(spark, plot_lines, min_partitions=1), output, inputs)
-    saved_dir = save_term_frequencies(spark, plot_lines, stop_list, quarantine)
+    sinks.check_output_location(open_lines(spark, plot_lines, fmt, min_partitions=1), output, inputs)
+    saved_dir = save_term_frequencies(spark, plot_lines, stop_list, quarantine, fmt=fmt)
     resume_inverted_index(spark, saved_dir, output, remove_saved=True, inputs=inputs)
 
 
@@ -146,10 +155,11 @@ def run_cogroup_join(
     character_lines: str,
     output: str,
     quarantine: str | None = None,
+    fmt: str = "parquet",
 ) -> None:
     """Write ``key TAB titles,actors`` lines sorted by key as text."""
-    movies = read_lines(spark, movie_lines)
-    characters = read_lines(spark, character_lines)
+    movies = open_lines(spark, movie_lines, fmt, min_partitions=1)
+    characters = open_lines(spark, character_lines, fmt, min_partitions=1)
     inputs = [movie_lines, character_lines]
     sinks.check_output_location(movies.unionByName(characters), output, inputs)
     write_quarantine(spark, tsv.malformed_tsv_lines(movies, characters), quarantine, inputs)

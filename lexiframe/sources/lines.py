@@ -38,3 +38,52 @@ def read_lines(spark: SparkSession, path: str, min_partitions: int | None = None
         df = df.repartition(want)
     return df
 
+
+
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read delimited text files into the landed-line schema.
+
+    Each file is read whole and split at LF; a CR before the LF is dropped
+    and a last empty piece after a final LF is not a line. ``byte_offset``
+    is the UTF-8 offset of the line in its file, ``loaded_at`` the file's
+    modification time. One file is handled by one task, as with any
+    unsplittable input, so the source suits landing folders of many
+    moderate files.
+    """
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    files = spark.read.format("binaryFile").load(path).select(
+        F.col("path").alias("file_name"), F.col("modificationTime").alias("loaded_at"), "content"
+    )
+    pieces = files.select(
+        "file_name",
+        "loaded_at",
+        F.posexplode(F.split(F.decode("content", "UTF-8"), "\n", -1)).alias("pos", "piece"),
+        F.size(F.split(F.decode("content", "UTF-8"), "\n", -1)).alias("n_pieces"),
+    )
+    sized = pieces.where(~((F.col("pos") == F.col("n_pieces") - 1) & (F.col("piece") == ""))).withColumn(
+        "n_bytes", F.octet_length("piece") + 1
+    )
+    before = Window.partitionBy("file_name").orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
+    return sized.select(
+        "file_name",
+        F.coalesce(F.sum("n_bytes").over(before), F.lit(0)).cast("long").alias("byte_offset"),
+        F.regexp_replace("piece", "\r$", "").alias("line"),
+        F.col("loaded_at").cast("timestamp").alias("loaded_at"),
+    )
+
+
+def open_lines(spark: SparkSession, path: str, fmt: str = "parquet", min_partitions: int | None = None) -> DataFrame:
+    """Landed lines from a Parquet line table (``fmt='parquet'``) or raw text files (``'text'``).
+
+    Text lines come out grouped by file; unless ``min_partitions`` is 1 they
+    are spread round-robin so that one large file is tokenized by many tasks.
+    """
+    if fmt == "parquet":
+        return read_lines(spark, path, min_partitions)
+    if fmt == "text":
+        lines = read_text_lines(spark, path)
+        want = min_partitions if min_partitions is not None else spark.sparkContext.defaultParallelism
+        return lines.repartition(want) if want > 1 else lines
+    raise ValueError("fmt must be 'parquet' or 'text'")

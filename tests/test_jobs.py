@@ -115,3 +115,25 @@ def test_resume_after_a_failed_final_stage(spark, tables, workdir):
     jobs.resume_word_frequency(spark, saved_dir, out, remove_saved=True)
     assert read_part_lines(out)[:2] == ["dog\t3", "the\t3"]
     assert not fs.exists(spark, saved_dir)
+
+
+def test_jobs_read_raw_text_files(spark, tables, workdir):
+    text_dir = os.path.join(workdir, "text")
+    os.makedirs(os.path.join(text_dir, "plots"))
+    os.makedirs(os.path.join(text_dir, "stop"))
+    with open(os.path.join(text_dir, "plots", "plot_summaries.txt"), "w", encoding="utf-8", newline="") as fh:
+        fh.write("\r\n".join(DOCUMENTS + ["abc broken head"]) + "\r\n")
+    with open(os.path.join(text_dir, "stop", "stop.txt"), "w", encoding="utf-8", newline="") as fh:
+        fh.write("\n".join(STOPWORDS) + "\n")
+    from_text, from_table = os.path.join(workdir, "wf_text"), os.path.join(workdir, "wf_table")
+    jobs.run_word_frequency(
+        spark, os.path.join(text_dir, "plots"), from_text, stop_list=os.path.join(text_dir, "stop"), fmt="text"
+    )
+    jobs.run_word_frequency(spark, tables["plot_lines"], from_table, stop_list=tables["stop_list"])
+    assert read_part_lines(from_text) == read_part_lines(from_table)
+    quarantine = os.path.join(workdir, "bad_text")
+    jobs.run_total_word_count(spark, os.path.join(text_dir, "plots"), os.path.join(workdir, "t"), quarantine, fmt="text")
+    assert read_part_lines(os.path.join(workdir, "t")) == ["17"]
+    bad = spark.read.parquet(quarantine).collect()
+    offset = sum(len(line.encode("utf-8")) + 2 for line in DOCUMENTS)
+    assert [(r["byte_offset"], r["line"]) for r in bad] == [(offset, "abc broken head")]
