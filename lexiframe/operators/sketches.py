@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexiframe.operators.counting import count_by_word
+from lexiframe.sources import fs
 
 # Count-min sketch shape for per-word estimates. A row overestimates a word
 # by more than 0.001 of the corpus with probability at most 1000/16384 (by
@@ -97,6 +98,7 @@ def approx_word_counts(tokens: DataFrame, width: int = ESTIMATE_WIDTH, depth: in
     vocabulary and the sketch are read from it and the tokens are produced
     once; the checkpoint also cuts the lineage back to the corpus.
     """
+    fs.scratch_root(tokens.sparkSession)
     no_word, no_cell = F.lit(None).cast("string"), F.lit(None).cast("long")
     items = F.array(
         F.struct(F.col("word").alias("word"), no_cell.alias("cell"), F.lit(1).alias("is_word")),
