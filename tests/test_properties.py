@@ -36,7 +36,7 @@ lines = st.builds(
     lambda lead, head, sep, body: lead + head + sep + "".join(body),
     st.sampled_from(["", " ", "  ", "\t"]),
     heads,
-    st.sampled_from(["\t", " ", "\t\t", ",", "", " "]),
+    st.sampled_from(["\t", " ", "\t\t", ",", "", "\u00a0"]),
     st.lists(text_chars, max_size=25),
 )
 
