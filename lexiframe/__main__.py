@@ -9,6 +9,10 @@ Examples::
     python -m lexiframe resume-word-frequency SAVED_COUNTS OUTPUT
     python -m lexiframe resume-inverted-index SAVED_TERM_FREQUENCIES OUTPUT
     python -m lexiframe merge-new-files LANDING TABLE [--per-document]
+    python -m lexiframe stream-word-frequency LANDING TABLE CHECKPOINT [--stop-list STOP] [--every 1 minute]
+    python -m lexiframe stream-term-frequency LANDING TABLE CHECKPOINT [--every ...]
+    python -m lexiframe stream-total-word-count LANDING TABLE CHECKPOINT [--every ...]
+    python -m lexiframe stream-cogroup-join MOVIE_LANDING CHARACTER_LANDING TABLE CHECKPOINT [--every ...]
 
 Inputs are Parquet datasets of landed lines, or raw text files with ``--text``
 (before the job name). Outputs are text folders and
@@ -46,6 +50,19 @@ def _parser() -> argparse.ArgumentParser:
         s = sub.add_parser(name)
         s.add_argument("saved")
         s.add_argument("output")
+    for name in ("stream-word-frequency", "stream-term-frequency", "stream-total-word-count", "stream-cogroup-join"):
+        s = sub.add_parser(name, help="without --every, process what has landed and stop")
+        if name == "stream-cogroup-join":
+            s.add_argument("movie_landing")
+            s.add_argument("character_landing")
+        else:
+            s.add_argument("landing")
+        s.add_argument("table")
+        s.add_argument("checkpoint")
+        s.add_argument("--every", help="trigger interval, e.g. '1 minute'; runs until stopped")
+        s.add_argument("--max-files", type=int, default=1)
+        if name == "stream-word-frequency":
+            s.add_argument("--stop-list")
     s = sub.add_parser("merge-new-files")
     s.add_argument("landing")
     s.add_argument("table")
@@ -72,6 +89,23 @@ def main(argv: list[str] | None = None) -> int:
         jobs.resume_word_frequency(spark, args.saved, args.output)
     elif args.job == "resume-inverted-index":
         jobs.resume_inverted_index(spark, args.saved, args.output)
+    elif args.job.startswith("stream-"):
+        from lexiframe.streaming import jobs as streams
+
+        timing = {"max_files": args.max_files, "available_now": not args.every, "processing_time": args.every}
+        if args.job == "stream-word-frequency":
+            query = streams.start_word_frequency(
+                spark, args.landing, args.table, args.checkpoint, stop_list=args.stop_list, **timing
+            )
+        elif args.job == "stream-term-frequency":
+            query = streams.start_term_frequency(spark, args.landing, args.table, args.checkpoint, **timing)
+        elif args.job == "stream-total-word-count":
+            query = streams.start_total_word_count(spark, args.landing, args.table, args.checkpoint, **timing)
+        else:
+            query = streams.start_cogroup_join(
+                spark, args.movie_landing, args.character_landing, args.table, args.checkpoint, **timing
+            )
+        query.awaitTermination()
     elif args.job == "merge-new-files":
         version = incremental.merge_new_files(spark, read_lines(spark, args.landing), args.table, args.per_document)
         print(version)

@@ -25,21 +25,29 @@ def save_counts(df: DataFrame, path: str) -> None:
     as_lines(df).write.mode("overwrite").text(path)
 
 
+def _number(text, what: str):
+    """``text`` as a long; a missing or unparsable number fails the read."""
+    return F.coalesce(
+        F.regexp_extract(text, "^[+-]?[0-9]+$", 0).try_cast("long"),
+        F.raise_error(F.concat(F.lit(f"saved {what} is not a number: "), F.col("value"))),
+    )
+
+
 def read_counts(spark: SparkSession, path: str, per_document: bool = False) -> DataFrame:
     """Read saved counts as ``(word, n)`` or, per document, ``(word, doc_id, tf)``.
 
     A line that does not split into the expected fields, or whose numbers do
-    not parse, fails the read.
+    not parse, fails the read whatever the session's ANSI setting.
     """
     lines = spark.read.schema(_TEXT).text(path)
     v = F.col("value")
     if per_document:
         return lines.select(
             F.regexp_extract(v, _TERM_FREQUENCY, 1).alias("word"),
-            F.regexp_extract(v, _TERM_FREQUENCY, 2).cast("long").alias("doc_id"),
-            F.regexp_extract(v, _TERM_FREQUENCY, 3).cast("long").alias("tf"),
+            _number(F.regexp_extract(v, _TERM_FREQUENCY, 2), "doc_id").alias("doc_id"),
+            _number(F.regexp_extract(v, _TERM_FREQUENCY, 3), "tf").alias("tf"),
         )
     return lines.select(
         F.regexp_extract(v, _WORD_COUNT, 1).alias("word"),
-        F.regexp_extract(v, _WORD_COUNT, 2).cast("long").alias("n"),
+        _number(F.regexp_extract(v, _WORD_COUNT, 2), "count").alias("n"),
     )

@@ -106,6 +106,13 @@ def test_saved_counts_round_trip(spark, workdir):
     assert sorted(tuple(r) for r in counts.read_counts(spark, path, per_document=True).collect()) == sorted(tf)
 
 
+def test_saved_counts_reject_bad_lines(spark, workdir):
+    path = os.path.join(workdir, "broken")
+    spark.createDataFrame([("no tab here",), ("w\tx",)], "value string").write.text(path)
+    with pytest.raises(Exception, match="not a number"):
+        counts.read_counts(spark, path).collect()
+
+
 def test_resume_after_a_failed_final_stage(spark, tables, workdir):
     saved_dir = jobs.save_word_counts(spark, tables["plot_lines"])
     with pytest.raises(ValueError):
