@@ -312,3 +312,13 @@ def order_within_group(spark: SparkSession, base: str) -> DataFrame:
 def concat_by_key(spark: SparkSession, base: str) -> DataFrame:
     """Each key's titles then actor names joined by commas, unordered."""
     return cg.concat_by_key(cg.tagged_union(_titles(spark, base), _actors(spark, base)))
+
+
+def read_tsv_fields(spark: SparkSession, base: str) -> DataFrame:
+    """The generic field reader on character lines: movie id (field 0) and character name (field 3)."""
+    return tsv.read_tsv_fields(character_lines(spark, base), 0, 3, on_malformed="drop")
+
+
+def rank_by_count(spark: SparkSession, base: str) -> DataFrame:
+    """The ranking operator over normalized word counts: count descending, then word."""
+    return ranking.rank_by_count(counting.count_by_word(_norm_tokens(spark, base)))

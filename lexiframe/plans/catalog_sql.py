@@ -168,3 +168,5 @@ ORDER_WITHIN_GROUP_SQL = (
     _BASE + "SELECT key, row_number() OVER (PARTITION BY key ORDER BY src, value) - 1 AS pos, src, value FROM tagged"
 )
 CONCAT_BY_KEY_SQL = _BASE + "SELECT key, string_agg(value, ',' ORDER BY src, value) AS joined FROM tagged GROUP BY key"
+READ_TSV_FIELDS_SQL = _BASE + "SELECT f[1] AS key, f[4] AS value FROM character_fields WHERE len(f) >= 4"
+RANK_BY_COUNT_SQL = _BASE + "SELECT word, n FROM freq ORDER BY n DESC, word"

@@ -7,7 +7,7 @@ import oracle
 from lexiframe.plans import catalog, catalog_sql
 
 NAMES = sorted(n[: -len("_SQL")].lower() for n in dir(catalog_sql) if n.endswith("_SQL"))
-ORDERED = {"word_frequency", "sort_by_key", "word_frequency_no_stopwords", "top_words", "inverted_index",
+ORDERED = {"word_frequency", "rank_by_count", "sort_by_key", "word_frequency_no_stopwords", "top_words", "inverted_index",
            "inverted_index_no_stopwords", "cogroup_join", "title_word_frequency"}
 
 
