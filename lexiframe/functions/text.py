@@ -25,7 +25,6 @@ TOKEN_DELIMITERS = " \t\n\r\f"
 # Characters that the normalized mode turns into spaces before anything else.
 NORMALIZED_BREAKS = ",.-"
 
-DELIMITER = "[ \\t\\n\\r\\f]"
 RAW_TOKEN = "[^ \\t\\n\\r\\f]+"
 NORM_TOKEN = "[^ \\t\\n\\r\\f,.\\-]+"
 ID_PATTERN = "^[+-]?[0-9]+$"
@@ -140,7 +139,3 @@ def postings_text(postings: Column | str) -> Column:
         F.transform(_col(postings), lambda p: F.concat_ws(",", p["doc_id"], p["tf"])), " "
     )
 
-
-def lower_case_mapping(word: Column | str) -> Column:
-    """Locale-free full lower-case mapping of a whole string."""
-    return F.lower(_col(word))

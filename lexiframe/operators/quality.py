@@ -52,7 +52,7 @@ def ineffective_stopwords(stopwords: DataFrame) -> DataFrame:
     reason = (
         F.when(w == "", F.lit("empty"))
         .when(has_delimiter, F.lit("delimiter"))
-        .when(tx.lower_case_mapping(w) != w, F.lit("not_lower_case"))
+        .when(tx.lower_token(w) != w, F.lit("not_lower_case"))
     )
     entries = stopwords.select(F.col(stopwords.columns[0]).alias("word")).distinct()
     return entries.select("word", reason.alias("reason")).where(F.col("reason").isNotNull())
