@@ -34,7 +34,7 @@ def read_lines(spark: SparkSession, path: str, min_partitions: int | None = None
     """
     df = spark.read.schema(LINES_SCHEMA).parquet(path)
     want = min_partitions if min_partitions is not None else spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
+    if want > 1 and df.rdd.getNumPartitions() < want:
         df = df.repartition(want)
     return df
 

@@ -221,3 +221,13 @@ def test_top_k_ties_settled_by_word(make_lines):
     docs = documents.read_documents(make_lines(["1\tb a c b a c d"]), tx.NORMALIZED, "drop")
     counts = counting.count_by_word(tokenize.tokenize_normalized(docs))
     assert rows(ranking.top_k(counts, 2)) == [("a", 2), ("b", 2)]
+
+
+def test_explode_postings_round_trip(docs_normalized):
+    tf = counting.term_frequency(tokenize.tokenize_normalized(docs_normalized))
+    back = postings.explode_postings(postings.build_postings(tf))
+    assert sorted((r["word"], r["doc_id"], r["tf"]) for r in back.collect()) == sorted(
+        (r["word"], r["doc_id"], r["tf"]) for r in tf.collect()
+    )
+    dog = [(r["pos"], r["doc_id"]) for r in back.where("word = 'dog'").orderBy("pos").collect()]
+    assert dog == [(0, 9), (1, 10)]

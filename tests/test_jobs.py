@@ -144,3 +144,14 @@ def test_jobs_read_raw_text_files(spark, tables, workdir):
     bad = spark.read.parquet(quarantine).collect()
     offset = sum(len(line.encode("utf-8")) + 2 for line in DOCUMENTS)
     assert [(r["byte_offset"], r["line"]) for r in bad] == [(offset, "abc broken head")]
+
+
+def test_command_line(spark, tables, workdir):
+    from lexiframe.__main__ import main
+
+    out = os.path.join(workdir, "cli_index")
+    assert main(["inverted-index", tables["plot_lines"], out, "--stop-list", tables["stop_list"]]) == 0
+    assert read_part_lines(out)[0] == "a\t9,1"
+    out = os.path.join(workdir, "cli_join")
+    assert main(["cogroup-join", tables["movie_lines"], tables["character_lines"], out]) == 0
+    assert read_part_lines(out)[0] == "007\tOrphan"
