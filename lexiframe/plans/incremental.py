@@ -80,8 +80,7 @@ def merge_new_files(
     number = table.latest_version() + 1
     quarantine = documents.malformed_document_lines(new_lines, (tx.NORMALIZED,))
     if number == 1 or table.deltas_since_full() + 1 >= compact_every:
-        current = table.snapshot(fold)
-        data = delta if current is None else fold(current.unionByName(delta))
+        data = table.compacted(delta, fold)
         files = new_files if merged_files is None else merged_files.unionByName(new_files)
         table.commit(number, {"data": data, "files": files, "quarantine": quarantine}, FULL)
     else:

@@ -95,6 +95,11 @@ class VersionedTable:
         union = self.read_parts(part, live)
         return union if len(live) == 1 and live[0].kind == FULL else fold(union)
 
+    def compacted(self, change: DataFrame, fold: Callable[[DataFrame], DataFrame], part: str = "data") -> DataFrame:
+        """The live rows and ``change`` folded in one aggregation: the next full version."""
+        live = self.read_parts(part)
+        return fold(change if live is None else live.unionByName(change))
+
     def commit(self, number: int, parts: dict[str, DataFrame], kind: str = FULL) -> None:
         """Write all ``parts`` as version ``number``, then publish them with one marker."""
         if kind not in (FULL, DELTA):

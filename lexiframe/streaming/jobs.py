@@ -64,8 +64,7 @@ def _merger(
             change = delta(batch)
             parts = {"quarantine": quarantine(batch)}
             if table.latest_version() == 0 or table.deltas_since_full() + 1 >= compact_every:
-                current = table.snapshot(fold)
-                parts["data"] = change if current is None else fold(current.unionByName(change))
+                parts["data"] = table.compacted(change, fold)
                 table.commit(number, parts, FULL)
             else:
                 parts["data"] = change
