@@ -128,8 +128,8 @@ def resume_inverted_index(
 ) -> None:
     """Second stage: gather saved term frequencies into ``word TAB postings`` lines."""
     tf = saved.read_counts(spark, saved_dir, per_document=True)
-    index = postings.inverted_index(tf)
-    sinks.write_results(index, output, order_by=["word"], inputs=[saved_dir, *inputs])
+    index = postings.inverted_index(tf, ordered=True)
+    sinks.write_results(index, output, inputs=[saved_dir, *inputs])
     if remove_saved:
         fs.delete(spark, saved_dir)
 
@@ -164,6 +164,6 @@ def run_cogroup_join(
     sinks.check_output_location(movies.unionByName(characters), output, inputs)
     write_quarantine(spark, tsv.malformed_tsv_lines(movies, characters), quarantine, inputs)
     joined = cg.cogroup_join(
-        tsv.read_movie_titles(movies, "drop"), tsv.read_character_actors(characters, "drop")
+        tsv.read_movie_titles(movies, "drop"), tsv.read_character_actors(characters, "drop"), ordered=True
     )
-    sinks.write_results(joined, output, order_by=["key"], inputs=inputs)
+    sinks.write_results(joined, output, inputs=inputs)

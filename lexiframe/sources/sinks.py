@@ -50,9 +50,12 @@ def write_results(
     """Write ``df`` as tab-separated text lines, replacing ``path``.
 
     With ``order_by`` the lines are totally ordered: part files read in name
-    order give the sorted sequence. ``single_file=True`` writes one file,
-    which puts the final sort in one task; without it the sort is a parallel
-    range-partitioned sort and several part files are written.
+    order give the sorted sequence. Without it the rows are written in their
+    partition order, so a DataFrame that is already range-partitioned and
+    sorted within partitions stays sorted across part files.
+    ``single_file=True`` writes one file, which puts the final sort in one
+    task; without it the sort is a parallel range-partitioned sort and
+    several part files are written.
     """
     check_output_location(df, path, inputs)
     order = list(order_by)

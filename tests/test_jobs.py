@@ -155,3 +155,23 @@ def test_command_line(spark, tables, workdir):
     out = os.path.join(workdir, "cli_join")
     assert main(["cogroup-join", tables["movie_lines"], tables["character_lines"], out]) == 0
     assert read_part_lines(out)[0] == "007\tOrphan"
+
+
+def test_ordered_outputs_span_part_files(spark, data_dir, workdir):
+    base = f"{data_dir}/sf0.01"
+    # Keep small partitions apart so each output spans several part files.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        index_out, join_out = os.path.join(workdir, "index"), os.path.join(workdir, "join")
+        jobs.run_inverted_index(spark, catalog.table_path(base, "plot_lines"), index_out)
+        jobs.run_cogroup_join(
+            spark, catalog.table_path(base, "movie_lines"), catalog.table_path(base, "character_lines"), join_out
+        )
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    for out in (index_out, join_out):
+        assert len(glob.glob(os.path.join(out, "part-*"))) > 1
+        keys = [line.split("\t", 1)[0].encode("utf-8") for line in read_part_lines(out)]
+        assert keys == sorted(keys) and len(keys) == len(set(keys))
+    expected = [f"{r['word']}\t{r['postings']}" for r in catalog.inverted_index(spark, base).collect()]
+    assert read_part_lines(index_out) == expected
