@@ -31,23 +31,29 @@ def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="python -m lexiframe")
     p.add_argument("--text", action="store_true", help="inputs are raw text files, not Parquet line tables")
     sub = p.add_subparsers(dest="job", required=True)
+    helps = {
+        "word-frequency": "word TAB n lines, most frequent first",
+        "inverted-index": "word TAB id,tf id,tf ... lines, by word",
+        "resume-word-frequency": "rank saved word TAB n counts",
+        "resume-inverted-index": "gather saved word TAB id TAB tf lines into the index",
+    }
     for name in ("word-frequency", "inverted-index"):
-        s = sub.add_parser(name)
+        s = sub.add_parser(name, help=helps[name])
         s.add_argument("plot_lines")
         s.add_argument("output")
         s.add_argument("--stop-list")
         s.add_argument("--quarantine")
-    s = sub.add_parser("total-word-count")
+    s = sub.add_parser("total-word-count", help="the raw token total as one line")
     s.add_argument("plot_lines")
     s.add_argument("output")
     s.add_argument("--quarantine")
-    s = sub.add_parser("cogroup-join")
+    s = sub.add_parser("cogroup-join", help="key TAB titles,actor names lines, by key")
     s.add_argument("movie_lines")
     s.add_argument("character_lines")
     s.add_argument("output")
     s.add_argument("--quarantine")
     for name in ("resume-word-frequency", "resume-inverted-index"):
-        s = sub.add_parser(name)
+        s = sub.add_parser(name, help=helps[name])
         s.add_argument("saved")
         s.add_argument("output")
     for name in ("stream-word-frequency", "stream-term-frequency", "stream-total-word-count", "stream-cogroup-join"):
@@ -63,7 +69,7 @@ def _parser() -> argparse.ArgumentParser:
         s.add_argument("--max-files", type=int, default=1)
         if name == "stream-word-frequency":
             s.add_argument("--stop-list")
-    s = sub.add_parser("merge-new-files")
+    s = sub.add_parser("merge-new-files", help="add the counts of files not merged yet to a stored table")
     s.add_argument("landing")
     s.add_argument("table")
     s.add_argument("--per-document", action="store_true")
