@@ -46,7 +46,8 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     Each file is read whole and split at LF; a CR before the LF is dropped
     and a last empty piece after a final LF is not a line. ``byte_offset``
     is the UTF-8 offset of the line in its file, ``loaded_at`` the file's
-    modification time. One file is handled by one task, as with any
+    modification time. Files must be UTF-8: offsets are counted on the
+    decoded text. One file is handled by one task, as with any
     unsplittable input, so the source suits landing folders of many
     moderate files.
     """
