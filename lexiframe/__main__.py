@@ -43,6 +43,7 @@ def _parser() -> argparse.ArgumentParser:
         s.add_argument("output")
         s.add_argument("--stop-list")
         s.add_argument("--quarantine")
+        s.add_argument("--single-file", action="store_true", help="write one sorted file")
     s = sub.add_parser("total-word-count", help="the raw token total as one line")
     s.add_argument("plot_lines")
     s.add_argument("output")
@@ -52,10 +53,12 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("character_lines")
     s.add_argument("output")
     s.add_argument("--quarantine")
+    s.add_argument("--single-file", action="store_true", help="write one sorted file")
     for name in ("resume-word-frequency", "resume-inverted-index"):
         s = sub.add_parser(name, help=helps[name])
         s.add_argument("saved")
         s.add_argument("output")
+        s.add_argument("--single-file", action="store_true", help="write one sorted file")
     for name in ("stream-word-frequency", "stream-term-frequency", "stream-total-word-count", "stream-cogroup-join"):
         s = sub.add_parser(name, help="without --every, process what has landed and stop")
         if name == "stream-cogroup-join":
@@ -84,17 +87,23 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"lexiframe {args.job}").getOrCreate()
     fmt = "text" if args.text else "parquet"
     if args.job == "word-frequency":
-        jobs.run_word_frequency(spark, args.plot_lines, args.output, args.stop_list, args.quarantine, fmt)
+        jobs.run_word_frequency(
+            spark, args.plot_lines, args.output, args.stop_list, args.quarantine, fmt, args.single_file
+        )
     elif args.job == "inverted-index":
-        jobs.run_inverted_index(spark, args.plot_lines, args.output, args.stop_list, args.quarantine, fmt)
+        jobs.run_inverted_index(
+            spark, args.plot_lines, args.output, args.stop_list, args.quarantine, fmt, args.single_file
+        )
     elif args.job == "total-word-count":
         jobs.run_total_word_count(spark, args.plot_lines, args.output, args.quarantine, fmt)
     elif args.job == "cogroup-join":
-        jobs.run_cogroup_join(spark, args.movie_lines, args.character_lines, args.output, args.quarantine, fmt)
+        jobs.run_cogroup_join(
+            spark, args.movie_lines, args.character_lines, args.output, args.quarantine, fmt, args.single_file
+        )
     elif args.job == "resume-word-frequency":
-        jobs.resume_word_frequency(spark, args.saved, args.output)
+        jobs.resume_word_frequency(spark, args.saved, args.output, single_file=args.single_file)
     elif args.job == "resume-inverted-index":
-        jobs.resume_inverted_index(spark, args.saved, args.output)
+        jobs.resume_inverted_index(spark, args.saved, args.output, single_file=args.single_file)
     elif args.job.startswith("stream-"):
         from lexiframe.streaming import jobs as streams
 

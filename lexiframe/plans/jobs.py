@@ -7,7 +7,8 @@ Every job
 * sets malformed lines aside, with file name and offset, in a quarantine
   location that must lie outside the inputs,
 * refuses an output location that is empty or equals or contains an input,
-* writes ``key TAB value`` text lines, replacing the output folder.
+* writes ``key TAB value`` text lines, replacing the output folder; with
+  ``single_file`` the sorted lines go to one file written by one task.
 
 The two-stage jobs save their first stage as text lines in a fresh folder
 under ``spark.checkpoint.dir``. The saved stage cuts the lineage, so a lost
@@ -84,11 +85,18 @@ def save_word_counts(
 
 
 def resume_word_frequency(
-    spark: SparkSession, saved_dir: str, output: str, remove_saved: bool = False, inputs: list[str] = ()
+    spark: SparkSession,
+    saved_dir: str,
+    output: str,
+    remove_saved: bool = False,
+    inputs: list[str] = (),
+    single_file: bool = False,
 ) -> None:
     """Second stage: rank saved counts without tokenizing again and write them."""
     counts = saved.read_counts(spark, saved_dir)
-    sinks.write_results(counts, output, order_by=ranking.rank_order(), inputs=[saved_dir, *inputs])
+    sinks.write_results(
+        counts, output, order_by=ranking.rank_order(), single_file=single_file, inputs=[saved_dir, *inputs]
+    )
     if remove_saved:
         fs.delete(spark, saved_dir)
 
@@ -100,12 +108,13 @@ def run_word_frequency(
     stop_list: str | None = None,
     quarantine: str | None = None,
     fmt: str = "parquet",
+    single_file: bool = False,
 ) -> None:
     """Write ``word TAB n`` lines in rank order, optionally without stop words."""
     inputs = [plot_lines] + ([stop_list] if stop_list else [])
     sinks.check_output_location(open_lines(spark, plot_lines, fmt, min_partitions=1), output, inputs)
     saved_dir = save_word_counts(spark, plot_lines, stop_list, quarantine, fmt=fmt)
-    resume_word_frequency(spark, saved_dir, output, remove_saved=True, inputs=inputs)
+    resume_word_frequency(spark, saved_dir, output, remove_saved=True, inputs=inputs, single_file=single_file)
 
 
 def save_term_frequencies(
@@ -124,12 +133,20 @@ def save_term_frequencies(
 
 
 def resume_inverted_index(
-    spark: SparkSession, saved_dir: str, output: str, remove_saved: bool = False, inputs: list[str] = ()
+    spark: SparkSession,
+    saved_dir: str,
+    output: str,
+    remove_saved: bool = False,
+    inputs: list[str] = (),
+    single_file: bool = False,
 ) -> None:
     """Second stage: gather saved term frequencies into ``word TAB postings`` lines."""
     tf = saved.read_counts(spark, saved_dir, per_document=True)
-    index = postings.inverted_index(tf, ordered=True)
-    sinks.write_results(index, output, inputs=[saved_dir, *inputs])
+    if single_file:
+        index = postings.inverted_index(tf)
+        sinks.write_results(index, output, order_by=["word"], single_file=True, inputs=[saved_dir, *inputs])
+    else:
+        sinks.write_results(postings.inverted_index(tf, ordered=True), output, inputs=[saved_dir, *inputs])
     if remove_saved:
         fs.delete(spark, saved_dir)
 
@@ -141,12 +158,13 @@ def run_inverted_index(
     stop_list: str | None = None,
     quarantine: str | None = None,
     fmt: str = "parquet",
+    single_file: bool = False,
 ) -> None:
     """Write the inverted index as ``word TAB id,tf id,tf ...`` lines sorted by word."""
     inputs = [plot_lines] + ([stop_list] if stop_list else [])
     sinks.check_output_location(open_lines(spark, plot_lines, fmt, min_partitions=1), output, inputs)
     saved_dir = save_term_frequencies(spark, plot_lines, stop_list, quarantine, fmt=fmt)
-    resume_inverted_index(spark, saved_dir, output, remove_saved=True, inputs=inputs)
+    resume_inverted_index(spark, saved_dir, output, remove_saved=True, inputs=inputs, single_file=single_file)
 
 
 def run_cogroup_join(
@@ -156,6 +174,7 @@ def run_cogroup_join(
     output: str,
     quarantine: str | None = None,
     fmt: str = "parquet",
+    single_file: bool = False,
 ) -> None:
     """Write ``key TAB titles,actors`` lines sorted by key as text."""
     movies = open_lines(spark, movie_lines, fmt, min_partitions=1)
@@ -163,7 +182,9 @@ def run_cogroup_join(
     inputs = [movie_lines, character_lines]
     sinks.check_output_location(movies.unionByName(characters), output, inputs)
     write_quarantine(spark, tsv.malformed_tsv_lines(movies, characters), quarantine, inputs)
-    joined = cg.cogroup_join(
-        tsv.read_movie_titles(movies, "drop"), tsv.read_character_actors(characters, "drop"), ordered=True
-    )
-    sinks.write_results(joined, output, inputs=inputs)
+    titles, actors = tsv.read_movie_titles(movies, "drop"), tsv.read_character_actors(characters, "drop")
+    if single_file:
+        joined = cg.cogroup_join(titles, actors)
+        sinks.write_results(joined, output, order_by=["key"], single_file=True, inputs=inputs)
+    else:
+        sinks.write_results(cg.cogroup_join(titles, actors, ordered=True), output, inputs=inputs)

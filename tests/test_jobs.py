@@ -175,3 +175,18 @@ def test_ordered_outputs_span_part_files(spark, data_dir, workdir):
         assert keys == sorted(keys) and len(keys) == len(set(keys))
     expected = [f"{r['word']}\t{r['postings']}" for r in catalog.inverted_index(spark, base).collect()]
     assert read_part_lines(index_out) == expected
+
+
+def test_single_file_jobs(spark, tables, workdir):
+    from lexiframe.__main__ import main
+
+    for job, args in [
+        ("word-frequency", [tables["plot_lines"]]),
+        ("inverted-index", [tables["plot_lines"]]),
+        ("cogroup-join", [tables["movie_lines"], tables["character_lines"]]),
+    ]:
+        many, one = os.path.join(workdir, job + "-many"), os.path.join(workdir, job + "-one")
+        assert main([job, *args, many]) == 0
+        assert main([job, *args, one, "--single-file"]) == 0
+        assert len(glob.glob(os.path.join(one, "part-*"))) == 1
+        assert read_part_lines(one) == read_part_lines(many)
