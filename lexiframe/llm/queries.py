@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexiframe.llm import language_id
+from lexiframe.llm import language_id, line_dedup, ngram_join
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -19,3 +19,17 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language_id.train(documents.where(learning))
     found = language_id.identify_languages(documents.select("doc_id", "text"), model)
     return found.select("doc_id", (~learning).alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that its source repeats on many pages."""
+    documents = _table(spark, folder, "documents").select("doc_id", "source", "text")
+    return line_dedup.drop_boilerplate_lines(documents).select("doc_id", "text", "n_lines_dropped")
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the smallest id among the documents that near-duplicate links reach."""
+    grouped = ngram_join.near_duplicate_groups(_table(spark, folder, "documents").select("doc_id", "text"))
+    grouped = grouped.checkpoint()
+    smallest = grouped.where("group_key is not null").groupBy("group_key").agg(F.min("doc_id").alias("smallest"))
+    return grouped.join(smallest, "group_key", "left").select("doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id"))
