@@ -5,9 +5,10 @@ fragments; the overlap of a candidate pair is counted in each fragment on its
 own and summed per pair.
 
 Candidates come from prefixes: two sets that share enough n-grams also share
-some among the first ones of each, and among those one of the rarest. Texts
-whose n-grams are nearly all unique, or shared only as part of one common
-passage, drop out there. Links are found in two steps so that a large group of
+some among the first ones of each. Texts that share none there drop out before
+their whole sets are shuffled. Of the others, those go on whose n-grams stand
+often enough in other texts, and meet where they share one of their rarest; a
+passage that many texts hold doesn't bring these together. Links are found in two steps so that a large group of
 near copies isn't expanded into all pairs: first each text is compared with one
 central text per shared n-gram; then only texts of different components are
 compared with each other. No link between different components is left out.
@@ -28,7 +29,7 @@ from lexiframe.llm.shingles import shingle_sets
 
 WORDS = 5
 FRAGMENTS = 4
-_SPARE = 0.1  # share of a set by which its prefix is longer than the shortest that works
+_SPARE = 10  # a prefix is longer by this part of its set than the shortest that works
 
 
 def _set_key(grams: np.ndarray) -> int:
@@ -47,30 +48,31 @@ def _signatures(text: str, n: int):
     return run
 
 
-def _spare(n):
-    return np.floor(_SPARE * n).astype(np.int64) + 1
-
-
-def _prefixes(n: int, percent: int):
-    """The first n-grams of each set: any similar set shares at least ``_needed`` of them."""
+def _grams(n: int, first, wanted: np.ndarray | None = None):
+    """The first ``first(size)`` n-grams of each set, one row each; of all sets or of wanted ones."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen, keys, sizes, grams = set(), [], [], []
+            seen, keys, grams = set(), [], []
             for s in shingle_sets(batch.column(0), n):
-                if len(s) and (key := _set_key(s)) not in seen:
+                if len(s) and (key := _set_key(s)) not in seen and (wanted is None or may_hold(wanted, np.array([key]))[0]):
                     seen.add(key)
-                    size = len(s)
-                    first = s[: size - -(-percent * size // 100) + int(_spare(size))]
                     keys.append(key)
-                    sizes.append(len(first))
-                    grams.append(first)
+                    grams.append(s[: first(len(s))])
             if keys:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(grams).view(np.int64)), pa.array(np.repeat(np.array(keys), sizes))], names=["gram", "set_key"])
+                repeated = np.repeat(np.array(keys), [len(g) for g in grams])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(grams).view(np.int64)), pa.array(repeated)], names=["gram", "set_key"])
 
     return run
 
 
+def _shared_grams(grams: DataFrame) -> DataFrame:
+    """Rows ``(gram, set_key, uses)`` of the n-grams that at least two different sets hold."""
+    by_gram = Window.partitionBy("gram")
+    different = F.min("set_key").over(by_gram) != F.max("set_key").over(by_gram)
+    return grams.select("gram", "set_key", F.count("*").over(by_gram).alias("uses"), different.alias("shared")).where("shared").drop("shared").distinct()
+
+
 def _segments(n: int, wanted: np.ndarray):
     """The sets that candidates need, one row per set and fragment of the global order."""
     cuts = np.array([(k << 64) // FRAGMENTS for k in range(1, FRAGMENTS)], np.uint64)
@@ -126,21 +128,22 @@ def near_duplicate_groups(documents: DataFrame, text: str = "text", n: int = WOR
     sized = documents.mapInArrow(_signatures(text, n), schema).checkpoint()
     texts = documents.select(text)
 
-    by_gram, by_set = Window.partitionBy("gram"), Window.partitionBy("set_key")
-    shared = (
-        texts.mapInArrow(_prefixes(n, percent), "gram bigint, set_key bigint")
-        .select("gram", "set_key", F.count("*").over(by_gram).alias("uses"), (F.min("set_key").over(by_gram) != F.max("set_key").over(by_gram)).alias("shared"))
-        .where("shared")
-        .distinct()
-    )
     sizes = sized.where("set_key is not null").select("set_key", F.col("n_shingles").alias("size")).distinct()
-    ranked = shared.select("*", F.count("*").over(by_set).alias("n_shared"), F.row_number().over(by_set.orderBy("uses", "gram")).alias("rank"))
-    least = F.floor(_SPARE * F.ceil(percent * F.col("size") / 100)) + 1
-    prefix = F.col("size") - F.ceil(percent * F.col("size") / 100) + F.floor(_SPARE * F.col("size")) + 1
+    overlap = F.ceil(percent * F.col("size") / 100)
+
+    prefix = lambda size: size - -(-percent * size // 100) + size // _SPARE + 1
+    met = _shared_grams(texts.mapInArrow(_grams(n, prefix), "gram bigint, set_key bigint")).groupBy("set_key").count().join(sizes, "set_key")
+    met = met.where(F.col("count") > F.floor(overlap / _SPARE)).select("set_key").checkpoint()
+
+    whole = texts.mapInArrow(_grams(n, lambda size: size, key_filter(met, "set_key")), "gram bigint, set_key bigint")
+    by_set = Window.partitionBy("set_key")
+    reach = F.count("*").over(by_set) - F.row_number().over(by_set.orderBy("uses", "gram")) + 1
     rare = (
-        ranked.join(sizes, "set_key")
-        .where(F.col("rank") <= F.col("n_shared") - least + 1)
-        .select("gram", "set_key", "size", (F.col("n_shared") / prefix).alias("central"))
+        _shared_grams(whole)
+        .select("gram", "set_key", F.count("*").over(by_set).alias("n_shared"), reach.alias("reach"))
+        .join(sizes, "set_key")
+        .where(F.col("reach") >= overlap)
+        .select("gram", "set_key", "size", "reach", (F.col("n_shared") / F.col("size")).alias("central"))
         .checkpoint()
     )
 
@@ -149,14 +152,14 @@ def near_duplicate_groups(documents: DataFrame, text: str = "text", n: int = WOR
     links = _links(stars, texts, n, percent).checkpoint()
 
     groups = connected_components(links)
-    placed = rare.join(groups, rare["set_key"] == groups["node"], "left").select("gram", "set_key", "size", F.coalesce("component", "set_key").alias("component"))
+    placed = rare.join(groups, rare["set_key"] == groups["node"], "left").select("gram", "set_key", "size", "reach", F.coalesce("component", "set_key").alias("component"))
     split = placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("gram")
     left = placed.join(split, "gram").checkpoint()
     x, y = left.alias("x"), left.alias("y")
     apart = x.join(y, "gram").where(
         (F.col("x.set_key") > F.col("y.set_key"))
         & (F.col("x.component") != F.col("y.component"))
-        & (100 * F.least("x.size", "y.size") >= percent * F.greatest("x.size", "y.size"))
+        & ((100 + percent) * F.least("x.reach", "y.reach") >= percent * (F.col("x.size") + F.col("y.size")))
     )
     more = _links(apart.select(F.col("x.set_key").alias("a"), F.col("y.set_key").alias("b")).distinct().exceptAll(stars), texts, n, percent)
     groups = connected_components(links.union(more))
