@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexiframe.llm import language_id, line_dedup, ngram_join
+from lexiframe.llm import decontamination, language_id, line_dedup, ngram_join, pieces
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -33,3 +35,15 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     grouped = grouped.checkpoint()
     smallest = grouped.where("group_key is not null").groupBy("group_key").agg(F.min("doc_id").alias("smallest"))
     return grouped.join(smallest, "group_key", "left").select("doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id"))
+
+
+def benchmark_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, as it is or edited, with the item and the score."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    return decontamination.find_benchmark_copies(documents, _table(spark, folder, "benchmark"))
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as the ids of its pieces; the model lies in the folder TOKENIZER_DIR names."""
+    vocabulary = pieces.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return pieces.encode_texts(_table(spark, folder, "documents").select("doc_id", "text"), vocabulary)
