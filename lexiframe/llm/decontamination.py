@@ -118,3 +118,10 @@ def find_benchmark_copies(
     scored = pairs.mapInArrow(_align, f"passage_key bigint, item_id {benchmark.schema['item_id'].dataType.simpleString()}, score double")
     copies = scored.where(F.col("score") >= min_score)
     return passages.select(*key, "passage_key").join(copies, "passage_key").groupBy(*key, "item_id").agg(F.max("score").alias("score"))
+
+
+def drop_benchmark_copies(documents: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
+    """Leave out every document whose text holds a copy of a benchmark item."""
+    key = F.xxhash64(text)
+    found = find_benchmark_copies(documents.select(key.alias("_found"), text), benchmark, text).select("_found").distinct()
+    return documents.join(found, key == F.col("_found"), "left_anti")

@@ -166,3 +166,18 @@ def near_duplicate_groups(documents: DataFrame, text: str = "text", n: int = WOR
     return sized.join(groups, sized["set_key"] == groups["node"], "left").select(
         *[f.name for f in rest], "n_shingles", F.coalesce("component", "set_key").alias("group_key")
     )
+
+
+def keep_one_per_group(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Keep the document with the smallest id of each near-duplicate group, and repeated rows once.
+
+    Texts without words have no group; they all stay, but for repeated rows. A
+    null id comes first.
+    """
+    keyed = documents.withColumn("_text_key", F.xxhash64(text))
+    grouped = near_duplicate_groups(keyed.select(F.col(doc_id).alias("_id"), "_text_key", text), text)
+    one = F.struct("_id", "_text_key")
+    first = grouped.where("group_key is not null").groupBy("group_key").agg(F.min(one).alias("one")).select("one.*")
+    stay = first.union(grouped.where("group_key is null").select("_id", "_text_key").distinct())
+    matched = keyed.alias("d").join(stay.alias("s"), F.col(f"d.{doc_id}").eqNullSafe(F.col("s._id")) & (F.col("d._text_key") == F.col("s._text_key")), "left_semi")
+    return matched.dropDuplicates([doc_id, "_text_key"]).select(documents.columns)

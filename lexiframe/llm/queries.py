@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexiframe.llm import decontamination, language_id, line_dedup, ngram_join, pieces
+from lexiframe.llm import decontamination, language_id, licenses, line_dedup, ngram_join, pieces
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -47,3 +47,19 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Every document as the ids of its pieces; the model lies in the folder TOKENIZER_DIR names."""
     vocabulary = pieces.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     return pieces.encode_texts(_table(spark, folder, "documents").select("doc_id", "text"), vocabulary)
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The license phrases and notices of every document, with the places of the phrases."""
+    found = licenses.scan_licenses(_table(spark, folder, "documents").select("doc_id", "text"))
+    starts = F.col("phrase_starts")
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(starts).cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        F.array_join("phrase_labels", ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
