@@ -2,14 +2,17 @@
 
 Every stage is a function of ``(spark, docs, sf_dir)`` that returns a DataFrame.
 :func:`run` writes each stage's result as Parquet and reads it back for the next.
+All stages but the last keep the columns of the documents.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexiframe.llm import language_id
+from lexiframe.llm import decontamination, language_id, line_dedup, ngram_join, pieces
 from lexiframe.sources.fs import fresh_dir
 
 
@@ -20,8 +23,34 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     return found.where((F.col("lang_pred") != language_id.UNKNOWN) & ~F.col("ambiguous")).select(docs.columns)
 
 
+def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Take out the lines that a source repeats on many pages; every document stays."""
+    cleaned = line_dedup.drop_boilerplate_lines(docs)
+    return cleaned.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each group of near copies."""
+    return ngram_join.keep_one_per_group(docs)
+
+
+def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that hold an item of the benchmark, edited or not."""
+    return decontamination.drop_benchmark_copies(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+
+
+def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Turn each text into piece ids; the model lies in the folder that TOKENIZER_DIR names."""
+    vocabulary = pieces.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return pieces.encode_texts(docs, vocabulary)
+
+
 STAGES = [
     ("identify_languages", identify_languages),
+    ("drop_boilerplate", drop_boilerplate),
+    ("drop_near_duplicates", drop_near_duplicates),
+    ("drop_benchmark_copies", drop_benchmark_copies),
+    ("encode", encode),
 ]
 
 
