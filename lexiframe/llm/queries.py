@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexiframe.llm import decontamination, language_id, licenses, line_dedup, ngram_join, pieces
+from lexiframe.llm import decontamination, language_id, licenses, line_dedup, ngram_join, pieces, pii
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -63,3 +63,11 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
         F.array_join("labels", ",").alias("labels"),
         "score",
     )
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """The personal data of every document: counts by kind, and all places as text."""
+    found = pii.find_personal_data(_table(spark, folder, "documents").select("doc_id", "text"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("pattern_spans", lambda s: s["kind"] == kind)).cast("long")
+    return found.select("doc_id", *[count(k).alias(f"n_{k}") for k in pii.KINDS], F.sha2(listed("pattern_spans"), 256).alias("base_sha256"), listed("spans").alias("spans"))
