@@ -19,7 +19,8 @@ _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 _IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _BYTE = mixed(np.arange(1, 257, dtype=np.uint64))
-_BYTE[65:91] = _BYTE[97:123]
+_LOWER = _BYTE.copy()
+_LOWER[65:91] = _BYTE[97:123]
 
 
 def _powers(base: np.uint64, n: int) -> np.ndarray:
@@ -41,14 +42,25 @@ def word_spans(data: np.ndarray, ends: np.ndarray, is_gap: np.ndarray = _IS_SPAC
     return np.flatnonzero(starts), np.flatnonzero(stops) + 1
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-    """A hash of each word's bytes, the same wherever the word stands."""
-    forth, back = (_FORTH, _BACK) if len(data) < len(_FORTH) else (_powers(_BASE, len(data)), _powers(_INVERSE, len(data)))
+def byte_sums(data: np.ndarray, values: np.ndarray = _BYTE) -> np.ndarray:
+    """Running sums from which :func:`byte_hashes` takes the hash of any stretch of ``data``."""
+    forth = _FORTH if len(data) < len(_FORTH) else _powers(_BASE, len(data))
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE[data] * forth[: len(data)], out=sums[1:])
+    np.cumsum(values[data] * forth[: len(data)], out=sums[1:])
+    return sums
+
+
+def byte_hashes(sums: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """A hash of each stretch's bytes, the same wherever the stretch stands."""
+    back = _BACK if len(sums) <= len(_BACK) else _powers(_INVERSE, len(sums))
     return mixed((sums[stops] - sums[starts]) * back[starts] + (stops - starts).astype(np.uint64))
 
 
+def word_hashes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """A hash of each word; A-Z count as a-z."""
+    return byte_hashes(byte_sums(data, _LOWER), starts, stops)
+
+
 def ngrams(words: np.ndarray, n: int) -> np.ndarray:
     """The hash of every run of ``n`` words, or of the whole sequence when it is shorter."""
     n = min(n, len(words))
