@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexiframe.llm import decontamination, language_id, licenses, line_dedup, main_text, ngram_join, pieces, pii, repeated_text
+from lexiframe.llm import decontamination, language_id, licenses, line_dedup, main_text, neighbours, ngram_join, pieces, pii, repeated_text
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -84,3 +84,8 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     kept = repeated_text.remove_repeated_text(_table(spark, folder, "documents").select("doc_id", "text"))
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
     return kept.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth embedding."""
+    return neighbours.nearest_neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
