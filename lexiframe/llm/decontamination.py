@@ -41,22 +41,21 @@ def _items(seed_words: int):
     return run
 
 
-def _passages(text: str, seed_words: int, seeds: np.ndarray, reach: int):
+def _passages(seed_words: int, seeds: np.ndarray, reach: int):
     """The stretches of each text within ``reach`` words of a possible seed."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, passages, found = [], [], []
-            for row, words in enumerate(_word_lists(batch.column(text))):
+            for row, words in enumerate(_word_lists(batch.column("text"))):
                 grams = ngrams(words, seed_words).view(np.int64)
                 at = np.flatnonzero(may_hold(seeds, grams))
                 for group in np.split(at, np.flatnonzero(np.diff(at) > reach) + 1) if len(at) else ():
                     rows.append(row)
                     passages.append(words[max(0, group[0] - reach) : group[-1] + seed_words + reach].tobytes())
                     found.append(np.unique(grams[group]))
-            rest = [k for k in batch.schema.names if k != text]
-            columns = [*(batch.column(k).take(pa.array(rows, pa.int64())) for k in rest), pa.array(passages, pa.binary()), pa.array(found, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, names=[*rest, "passage", "passage_grams"])
+            columns = [batch.column("rest").take(pa.array(rows, pa.int64())), pa.array(passages, pa.binary()), pa.array(found, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, names=["rest", "passage", "passage_grams"])
 
     return run
 
@@ -95,17 +94,18 @@ def find_benchmark_copies(
     times as frequent in the corpus as the median n-gram of its item; this
     leaves out stock phrases however large the corpus is, but not the words of
     an item that was copied many times. Null and empty texts and items match
-    nothing. Repeated rows of documents are found as often as they occur.
+    nothing. Repeated rows of documents
+    count once.
     """
-    rest = [f for f in documents.schema.fields if f.name != text]
-    key = [f.name for f in rest]
+    rest = [k for k in documents.columns if k != text]
+    packed = documents.select(F.struct(F.lit(True).alias("_row"), *[F.col(f"`{k}`") for k in rest]).alias("rest"), F.col(text).alias("text"))
     items = benchmark.select("item_id", "text").mapInArrow(_items(seed_words), f"item_id {benchmark.schema['item_id'].dataType.simpleString()}, item binary, n_words bigint, grams array<bigint>")
     items = items.where("n_words > 0").checkpoint()
     seeds = items.select("item_id", F.explode("grams").alias("gram"))
     longest = items.agg(F.max("n_words")).first()[0] or 0
 
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in rest), "passage binary, passage_grams array<bigint>"])
-    passages = documents.mapInArrow(_passages(text, seed_words, key_filter(seeds, "gram"), longest), schema)
+    schema = f"rest {packed.schema['rest'].dataType.simpleString()}, passage binary, passage_grams array<bigint>"
+    passages = packed.mapInArrow(_passages(seed_words, key_filter(seeds, "gram"), longest), schema)
     passages = passages.withColumn("passage_key", F.xxhash64("passage")).checkpoint()
     distinct = passages.dropDuplicates(["passage_key"]).select("passage_key", "passage", "passage_grams")
 
@@ -117,7 +117,8 @@ def find_benchmark_copies(
     pairs = met.join(distinct.select("passage_key", "passage"), "passage_key").join(items.select("item_id", "item"), "item_id")
     scored = pairs.mapInArrow(_align, f"passage_key bigint, item_id {benchmark.schema['item_id'].dataType.simpleString()}, score double")
     copies = scored.where(F.col("score") >= min_score)
-    return passages.select(*key, "passage_key").join(copies, "passage_key").groupBy(*key, "item_id").agg(F.max("score").alias("score"))
+    best = passages.select("rest", "passage_key").join(copies, "passage_key").groupBy("rest", "item_id").agg(F.max("score").alias("score"))
+    return best.select(*[F.col("rest")[k].alias(k) for k in rest], "item_id", "score")
 
 
 def drop_benchmark_copies(documents: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:

@@ -62,7 +62,7 @@ def _trigrams(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         keep[1:] = (letters[1:] != 32) | (letters[:-1] != 32)
         keep[ends[:-1]] = True
         ends = np.concatenate(([0], np.cumsum(keep)))[ends]
-        x = letters[keep].astype(np.uint32)
+        x = np.append(letters[keep], np.zeros(2, np.uint8)).astype(np.uint32)
         h = x[:-2] * np.uint32(0x9E3779B1) + x[1:-1] * np.uint32(0x85EBCA77) + x[2:] * np.uint32(0xC2B2AE3D)
         yield first, (h >> np.uint32(17)).astype(np.int32), ends
 

@@ -37,13 +37,12 @@ def _set_key(grams: np.ndarray) -> int:
     return int(mixed(np.array([mixed(grams).sum(dtype=np.uint64) + np.uint64(len(grams))])).view(np.int64)[0])
 
 
-def _signatures(text: str, n: int):
+def _signatures(n: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [(len(s), _set_key(s) if len(s) else None) for s in shingle_sets(batch.column(text), n)]
+            sets = [(len(s), _set_key(s) if len(s) else None) for s in shingle_sets(batch.column("text"), n)]
             added = [pa.array([x[0] for x in sets], pa.int64()), pa.array([x[1] for x in sets], pa.int64())]
-            rest = [k for k in batch.schema.names if k != text]
-            yield pa.RecordBatch.from_arrays([*(batch.column(k) for k in rest), *added], names=[*rest, "n_shingles", "set_key"])
+            yield pa.RecordBatch.from_arrays([batch.column("rest"), *added], names=["rest", "n_shingles", "set_key"])
 
     return run
 
@@ -123,10 +122,11 @@ def near_duplicate_groups(documents: DataFrame, text: str = "text", n: int = WOR
     ``group_key`` are replaced. The text itself isn't returned.
     """
     documents = documents.drop("n_shingles", "set_key", "group_key")
-    rest = [f for f in documents.schema.fields if f.name != text]
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in rest), "n_shingles bigint", "set_key bigint"])
-    sized = documents.mapInArrow(_signatures(text, n), schema).checkpoint()
-    texts = documents.select(text)
+    rest = [k for k in documents.columns if k != text]
+    packed = documents.select(F.struct(F.lit(True).alias("_row"), *[F.col(f"`{k}`") for k in rest]).alias("rest"), F.col(text).alias("text"))
+    schema = f"rest {packed.schema['rest'].dataType.simpleString()}, n_shingles bigint, set_key bigint"
+    sized = packed.mapInArrow(_signatures(n), schema).checkpoint()
+    texts = packed.select("text")
 
     sizes = sized.where("set_key is not null").select("set_key", F.col("n_shingles").alias("size")).distinct()
     overlap = F.ceil(percent * F.col("size") / 100)
@@ -164,7 +164,7 @@ def near_duplicate_groups(documents: DataFrame, text: str = "text", n: int = WOR
     more = _links(apart.select(F.col("x.set_key").alias("a"), F.col("y.set_key").alias("b")).distinct().exceptAll(stars), texts, n, percent)
     groups = connected_components(links.union(more))
     return sized.join(groups, sized["set_key"] == groups["node"], "left").select(
-        *[f.name for f in rest], "n_shingles", F.coalesce("component", "set_key").alias("group_key")
+        *[F.col("rest")[k].alias(k) for k in rest], "n_shingles", F.coalesce("component", "set_key").alias("group_key")
     )
 
 
