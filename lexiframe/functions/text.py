@@ -107,9 +107,10 @@ def lower_token(word: Column | str) -> Column:
     """Locale-free full Unicode lower-case mapping of one token.
 
     Applied to each token alone, so the case context of a character never
-    reaches past its token: a capital sigma ending a token becomes ``ς``.
+    reaches past its token: a capital sigma ending a token becomes ``ς``. The
+    collation makes the mapping independent of the locale of the JVM.
     """
-    return F.lower(_col(word))
+    return F.collate(F.lower(F.collate(_col(word), "UNICODE")), "UTF8_BINARY")
 
 
 def count_raw_tokens(text: Column | str) -> Column:

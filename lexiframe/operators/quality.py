@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexiframe.functions import text as tx
-from lexiframe.operators.joins import broadcast_if_small
 
 
 def repeated_document_ids(docs: DataFrame) -> DataFrame:
@@ -30,7 +29,7 @@ def stopword_hits(tokens: DataFrame, stopwords: DataFrame) -> DataFrame:
     stop list is joined to the counts, so entries that match nothing give 0.
     """
     stop = stopwords.select(F.col(stopwords.columns[0]).alias("word")).distinct()
-    hits = tokens.join(broadcast_if_small(stop), "word", "left_semi").groupBy("word").agg(
+    hits = tokens.join(stop, "word", "left_semi").groupBy("word").agg(
         F.count(F.lit(1)).alias("hits")
     )
     return stop.join(hits, "word", "left").select(

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexiframe.functions import text as tx
-from lexiframe.operators.joins import broadcast_if_small
 
 
 def tokenize_raw(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
@@ -36,4 +35,4 @@ def remove_stopwords(tokens: DataFrame, stopwords: DataFrame, word_col: str = "w
     shuffle otherwise.
     """
     stop = stopwords.select(F.col(stopwords.columns[0]).alias(word_col)).distinct()
-    return tokens.join(broadcast_if_small(stop), word_col, "left_anti").select(*tokens.columns)
+    return tokens.join(stop, word_col, "left_anti").select(*tokens.columns)

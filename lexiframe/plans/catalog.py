@@ -38,15 +38,15 @@ def plot_lines(spark: SparkSession, base: str) -> DataFrame:
 
 
 def movie_lines(spark: SparkSession, base: str) -> DataFrame:
-    return read_lines(spark, table_path(base, MOVIE_LINES), min_partitions=1)
+    return read_lines(spark, table_path(base, MOVIE_LINES))
 
 
 def character_lines(spark: SparkSession, base: str) -> DataFrame:
-    return read_lines(spark, table_path(base, CHARACTER_LINES), min_partitions=1)
+    return read_lines(spark, table_path(base, CHARACTER_LINES))
 
 
 def stop_entries(spark: SparkSession, base: str) -> DataFrame:
-    return stopwords.read_stopwords(read_lines(spark, table_path(base, STOP_LIST), min_partitions=1))
+    return stopwords.read_stopwords(read_lines(spark, table_path(base, STOP_LIST)))
 
 
 def _docs(spark: SparkSession, base: str, mode: str, blank_text: bool = True) -> DataFrame:
@@ -243,7 +243,9 @@ def write_results(spark: SparkSession, base: str) -> DataFrame:
     out = fs.fresh_dir(spark, "word-frequency-lines")
     counts = counting.count_by_word(_norm_tokens(spark, base))
     sinks.write_results(counts, out, order_by=ranking.rank_order(), inputs=[base])
-    return spark.read.schema("value string").text(out).select(F.col("value").alias("line"))
+    lines = spark.read.schema("value string").text(out).select(F.col("value").alias("line"))
+    parts = F.split("line", "\t")
+    return lines.orderBy(F.element_at(parts, -1).cast("long").desc(), F.element_at(parts, 1))
 
 
 def word_frequency_resume(spark: SparkSession, base: str) -> DataFrame:

@@ -29,13 +29,15 @@ from lexiframe.sources import documents, fs, sinks, stopwords, tsv
 from lexiframe.sources.lines import open_lines
 
 
-def _check_quarantine(spark: SparkSession, path: str, inputs: list[str]) -> None:
-    """The quarantine must not be, contain, or sit inside an input."""
+def _check_quarantine(spark: SparkSession, path: str | None, others: list[str]) -> None:
+    """The quarantine must not be, contain, or sit inside an input or the output."""
+    if path is None:
+        return
     out = fs.qualify(spark, path)
-    for item in inputs:
+    for item in others:
         src = fs.qualify(spark, item)
         if src == out or src.startswith(out + "/") or out.startswith(src + "/"):
-            raise ValueError(f"quarantine location {path!r} overlaps the input {item!r}")
+            raise ValueError(f"quarantine location {path!r} overlaps {item!r}")
 
 
 def write_quarantine(spark: SparkSession, bad: DataFrame, path: str | None, inputs: list[str]) -> None:
@@ -54,7 +56,7 @@ def _tokens(
     write_quarantine(spark, documents.malformed_document_lines(lines, (tx.NORMALIZED,)), quarantine, inputs)
     tokens = tokenize.tokenize_normalized(documents.read_documents(lines, tx.NORMALIZED, "drop", blank_text=False))
     if stop_list:
-        stop = stopwords.read_stopwords(open_lines(spark, stop_list, fmt, min_partitions=1))
+        stop = stopwords.read_stopwords(open_lines(spark, stop_list, fmt))
         tokens = tokenize.remove_stopwords(tokens, stop)
     return tokens
 
@@ -65,6 +67,7 @@ def run_total_word_count(
     """Write the corpus's raw token total as one text line."""
     lines = open_lines(spark, plot_lines, fmt)
     sinks.check_output_location(lines, output, [plot_lines])
+    _check_quarantine(spark, quarantine, [output])
     write_quarantine(spark, documents.malformed_document_lines(lines, (tx.RAW,)), quarantine, [plot_lines])
     total = counting.total_word_count(documents.read_documents(lines, tx.RAW, "drop"))
     sinks.write_number(total, output, inputs=[plot_lines])
@@ -79,6 +82,7 @@ def save_word_counts(
     fmt: str = "parquet",
 ) -> str:
     """First stage of the ranking: save ``word TAB n`` lines; return their folder."""
+    _check_quarantine(spark, quarantine, [saved_dir] if saved_dir else [])
     saved_dir = saved_dir or fs.fresh_dir(spark, "word-counts")
     saved.save_counts(counting.count_by_word(_tokens(spark, plot_lines, quarantine, stop_list, fmt)), saved_dir)
     return saved_dir
@@ -112,7 +116,8 @@ def run_word_frequency(
 ) -> None:
     """Write ``word TAB n`` lines in rank order, optionally without stop words."""
     inputs = [plot_lines] + ([stop_list] if stop_list else [])
-    sinks.check_output_location(open_lines(spark, plot_lines, fmt, min_partitions=1), output, inputs)
+    sinks.check_output_location(open_lines(spark, plot_lines, fmt), output, inputs)
+    _check_quarantine(spark, quarantine, [output])
     saved_dir = save_word_counts(spark, plot_lines, stop_list, quarantine, fmt=fmt)
     resume_word_frequency(spark, saved_dir, output, remove_saved=True, inputs=inputs, single_file=single_file)
 
@@ -126,6 +131,7 @@ def save_term_frequencies(
     fmt: str = "parquet",
 ) -> str:
     """First stage of the index: save ``word TAB id TAB tf`` lines; return their folder."""
+    _check_quarantine(spark, quarantine, [saved_dir] if saved_dir else [])
     saved_dir = saved_dir or fs.fresh_dir(spark, "term-frequencies")
     tf = counting.term_frequency(_tokens(spark, plot_lines, quarantine, stop_list, fmt))
     saved.save_counts(tf.select("word", "doc_id", "tf"), saved_dir)
@@ -162,7 +168,8 @@ def run_inverted_index(
 ) -> None:
     """Write the inverted index as ``word TAB id,tf id,tf ...`` lines sorted by word."""
     inputs = [plot_lines] + ([stop_list] if stop_list else [])
-    sinks.check_output_location(open_lines(spark, plot_lines, fmt, min_partitions=1), output, inputs)
+    sinks.check_output_location(open_lines(spark, plot_lines, fmt), output, inputs)
+    _check_quarantine(spark, quarantine, [output])
     saved_dir = save_term_frequencies(spark, plot_lines, stop_list, quarantine, fmt=fmt)
     resume_inverted_index(spark, saved_dir, output, remove_saved=True, inputs=inputs, single_file=single_file)
 
@@ -177,10 +184,11 @@ def run_cogroup_join(
     single_file: bool = False,
 ) -> None:
     """Write ``key TAB titles,actors`` lines sorted by key as text."""
-    movies = open_lines(spark, movie_lines, fmt, min_partitions=1)
-    characters = open_lines(spark, character_lines, fmt, min_partitions=1)
+    movies = open_lines(spark, movie_lines, fmt)
+    characters = open_lines(spark, character_lines, fmt)
     inputs = [movie_lines, character_lines]
     sinks.check_output_location(movies.unionByName(characters), output, inputs)
+    _check_quarantine(spark, quarantine, [output])
     write_quarantine(spark, tsv.malformed_tsv_lines(movies, characters), quarantine, inputs)
     titles, actors = tsv.read_movie_titles(movies, "drop"), tsv.read_character_actors(characters, "drop")
     if single_file:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lexiframe.sources.sinks import as_lines
+from lexiframe.sources.sinks import as_lines, check_output_location
 
 _TEXT = T.StructType([T.StructField("value", T.StringType())])
 _WORD_COUNT = "(?s)^(.*)\\t([^\\t]*)$"
@@ -21,7 +21,11 @@ _TERM_FREQUENCY = "(?s)^(.*)\\t([^\\t]*)\\t([^\\t]*)$"
 
 
 def save_counts(df: DataFrame, path: str) -> None:
-    """Save ``(word, n)`` or ``(word, doc_id, tf)`` rows as tab-separated lines."""
+    """Save ``(word, n)`` or ``(word, doc_id, tf)`` rows as tab-separated lines.
+
+    Refuses a folder that equals or contains an input of ``df``.
+    """
+    check_output_location(df, path)
     as_lines(df).write.mode("overwrite").text(path)
 
 

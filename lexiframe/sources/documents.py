@@ -56,11 +56,8 @@ def read_documents(
     parsed = parse_documents(lines, mode, line_col, blank_text)
     if on_malformed == "drop":
         return parsed.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
-    doc_id = F.coalesce(
-        F.col("doc_id"),
-        F.raise_error(F.concat(F.lit(f"malformed document line ({mode} mode) at "), _where(lines))),
-    )
-    return parsed.select(doc_id.alias("doc_id"), "text")
+    error = F.raise_error(F.concat(F.lit(f"malformed document line ({mode} mode) at "), _where(lines)))
+    return parsed.where(F.when(F.col("doc_id").isNotNull(), True).otherwise(error.cast("boolean"))).select("doc_id", "text")
 
 
 def malformed_document_lines(lines: DataFrame, modes: tuple[str, ...] = tx.MODES) -> DataFrame:

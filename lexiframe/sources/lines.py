@@ -27,17 +27,12 @@ LINES_SCHEMA = T.StructType(
 def read_lines(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
     """Read a landed line table stored as Parquet, with the explicit schema.
 
-    A table held in a few large row groups scans in a few tasks, and the
-    tokenizers downstream are CPU-bound. When the scan yields fewer than
-    ``min_partitions`` splits (default: the cluster's parallelism), rows are
-    spread round-robin first. Large tables already split and are left alone.
+    With ``min_partitions`` the rows are first spread round-robin over that many
+    tasks, which helps a table held in a few large row groups. It shuffles the
+    whole table, so it is off unless asked for.
     """
     df = spark.read.schema(LINES_SCHEMA).parquet(path)
-    want = min_partitions if min_partitions is not None else spark.sparkContext.defaultParallelism
-    if want > 1 and df.rdd.getNumPartitions() < want:
-        df = df.repartition(want)
-    return df
-
+    return df.repartition(min_partitions) if min_partitions else df
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -78,13 +73,12 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 def open_lines(spark: SparkSession, path: str, fmt: str = "parquet", min_partitions: int | None = None) -> DataFrame:
     """Landed lines from a Parquet line table (``fmt='parquet'``) or raw text files (``'text'``).
 
-    Text lines come out grouped by file; unless ``min_partitions`` is 1 they
-    are spread round-robin so that one large file is tokenized by many tasks.
+    Text lines come out grouped by file; with ``min_partitions`` they are
+    spread round-robin so that one large file is tokenized by many tasks.
     """
     if fmt == "parquet":
         return read_lines(spark, path, min_partitions)
     if fmt == "text":
         lines = read_text_lines(spark, path)
-        want = min_partitions if min_partitions is not None else spark.sparkContext.defaultParallelism
-        return lines.repartition(want) if want > 1 else lines
+        return lines.repartition(min_partitions) if min_partitions else lines
     raise ValueError("fmt must be 'parquet' or 'text'")

@@ -9,6 +9,7 @@ first and would take the inputs with it.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,12 @@ from pyspark.sql import functions as F
 from lexiframe.sources import fs
 
 
+def _place(uri: str) -> str:
+    """A qualified location without URI encoding, so that equal places compare equal."""
+    parts = urlsplit(uri)
+    return f"{parts.scheme}://{parts.netloc}{unquote(parts.path)}".rstrip("/")
+
+
 def check_output_location(df: DataFrame, path: str, inputs: Iterable[str] = ()) -> None:
     """Refuse an empty output path or one that equals or contains an input.
 
@@ -25,12 +32,10 @@ def check_output_location(df: DataFrame, path: str, inputs: Iterable[str] = ())
     if path is None or not str(path).strip():
         raise ValueError("output location is empty")
     spark = df.sparkSession
-    out = fs.qualify(spark, path)
-    candidates = [*df.inputFiles(), *inputs]
-    for item in candidates:
-        src = fs.qualify(spark, item)
+    out = _place(fs.qualify(spark, path))
+    for src in {*map(_place, df.inputFiles()), *(_place(fs.qualify(spark, item)) for item in inputs)}:
         if src == out or src.startswith(out + "/"):
-            raise ValueError(f"output location {path!r} equals or contains the input {item!r}")
+            raise ValueError(f"output location {path!r} equals or contains the input {src!r}")
 
 
 def as_lines(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

@@ -43,10 +43,8 @@ def read_tsv_fields(
     )
     if on_malformed == "drop":
         return projected.where(F.col("_n") >= need).select("key", "value")
-    key = F.when(
-        F.col("_n") >= need, F.col("key")
-    ).otherwise(F.raise_error(F.concat(F.lit(f"line with fewer than {need} fields at "), _where(projected))))
-    return projected.select(key.alias("key"), "value")
+    error = F.raise_error(F.concat(F.lit(f"line with fewer than {need} fields at "), _where(projected)))
+    return projected.where(F.when(F.col("_n") >= need, True).otherwise(error.cast("boolean"))).select("key", "value")
 
 
 def read_movie_titles(lines: DataFrame, on_malformed: str = "fail") -> DataFrame:

@@ -4,7 +4,7 @@ Layout under the table's root::
 
     v=000000000003/<attempt>/data/            rows written by version 3
     v=000000000003/<attempt>/<part>/          other parts written with it
-    _commits/000000000003-<attempt>-<kind>    empty marker: version 3 is complete
+    _commits/000000000003                     marker with attempt, kind and writer: version 3 is complete
 
 A version is either ``full`` (its data is the whole table) or ``delta``
 (its data holds only changes that a merge function folds into the table).
@@ -17,7 +17,8 @@ when its marker is created, after all its parts are written. The marker is
 a single file creation, so readers see all parts of a version or none, and
 a run that stops midway leaves only an attempt without a marker, which is
 never read. Nothing is overwritten or deleted; old versions stay until the
-owner removes them. One writer per table is assumed.
+owner removes them. Of two writers that publish the same version, the second
+fails, since the marker is named by the version's number alone.
 """
 
 from __future__ import annotations
@@ -39,6 +40,7 @@ class Version:
     number: int
     attempt: str
     kind: str
+    writer: str = ""
 
 
 class VersionedTable:
@@ -50,10 +52,10 @@ class VersionedTable:
         """Published versions, oldest first."""
         out = []
         for name in fs.list_names(self.spark, f"{self.root}/_commits"):
-            number, _, rest = name.partition("-")
-            attempt, _, kind = rest.partition("-")
-            if number.isdigit() and attempt and kind in (FULL, DELTA):
-                out.append(Version(int(number), attempt, kind))
+            if name.isdigit():
+                parts = fs.read_text(self.spark, f"{self.root}/_commits/{name}").split(" ")
+                if len(parts) == 3:
+                    out.append(Version(int(name), *parts))
         return sorted(out, key=lambda v: v.number)
 
     def latest_version(self) -> int:
@@ -61,8 +63,8 @@ class VersionedTable:
         versions = self.versions()
         return versions[-1].number if versions else 0
 
-    def has_version(self, number: int) -> bool:
-        return any(v.number == number for v in self.versions())
+    def version(self, number: int) -> Version | None:
+        return next((v for v in self.versions() if v.number == number), None)
 
     def folder(self, version: Version) -> str:
         return f"{self.root}/v={version.number:012d}/{version.attempt}"
@@ -100,7 +102,7 @@ class VersionedTable:
         live = self.read_parts(part)
         return fold(change if live is None else live.unionByName(change))
 
-    def commit(self, number: int, parts: dict[str, DataFrame], kind: str = FULL) -> None:
+    def commit(self, number: int, parts: dict[str, DataFrame], kind: str = FULL, writer: str = "") -> None:
         """Write all ``parts`` as version ``number``, then publish them with one marker."""
         if kind not in (FULL, DELTA):
             raise ValueError(f"kind must be {FULL!r} or {DELTA!r}")
@@ -110,4 +112,4 @@ class VersionedTable:
         version = Version(number, attempt, kind)
         for name, df in parts.items():
             df.write.parquet(f"{self.folder(version)}/{name}")
-        fs.touch(self.spark, f"{self.root}/_commits/{number:012d}-{attempt}-{kind}")
+        fs.create_text(self.spark, f"{self.root}/_commits/{number:012d}", f"{attempt} {kind} {writer}")

@@ -57,7 +57,10 @@ def _merger(
         spark = batch.sparkSession
         table = VersionedTable(spark, table_root)
         number = batch_id + 1
-        if table.has_version(number):
+        stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId") or ""
+        if published := table.version(number):
+            if published.writer != stream:
+                raise RuntimeError(f"{table_root} holds results of another checkpoint; start a new table or use that checkpoint")
             return
         batch.persist()
         try:
@@ -65,10 +68,10 @@ def _merger(
             parts = {"quarantine": quarantine(batch)}
             if table.latest_version() == 0 or table.deltas_since_full() + 1 >= compact_every:
                 parts["data"] = table.compacted(change, fold)
-                table.commit(number, parts, FULL)
+                table.commit(number, parts, FULL, stream)
             else:
                 parts["data"] = change
-                table.commit(number, parts, DELTA)
+                table.commit(number, parts, DELTA, stream)
         finally:
             batch.unpersist()
 
@@ -112,7 +115,7 @@ def start_word_frequency(
     """Keep ``(word, n)`` current; with ``stop_list`` its entries are left out."""
     stop = None
     if stop_list:
-        stop = stopwords.read_stopwords(read_lines(spark, stop_list, min_partitions=1))
+        stop = stopwords.read_stopwords(read_lines(spark, stop_list))
 
     def delta(batch: DataFrame) -> DataFrame:
         tokens = _normalized_tokens(batch)

@@ -94,7 +94,7 @@ def test_incremental_run_stopped_before_publishing(spark, workdir, monkeypatch):
     def stop(*args, **kwargs):
         raise RuntimeError("stopped before the commit marker")
 
-    monkeypatch.setattr(fs, "touch", stop)
+    monkeypatch.setattr(fs, "create_text", stop)
     with pytest.raises(RuntimeError):
         incremental.merge_new_files(spark, read_lines(spark, landing), table, per_document=False)
     monkeypatch.undo()
