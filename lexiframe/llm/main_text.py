@@ -14,7 +14,9 @@ content element, is judged by its own markup and text alone.
 
 from __future__ import annotations
 
+import json
 import re
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
@@ -190,9 +192,26 @@ def _is_declared(node: Node) -> bool:
     return node.tag in ("article", "main") or "articlebody" in node.names
 
 
+def outline(node: Node) -> list:
+    """A tree as nested lists, its texts replaced by checksum and length."""
+    text = _own_text(node)
+    return [node.tag, sorted(node.names), f"{len(text)}:{zlib.crc32(text.encode(errors='replace'))}" if text else "", [outline(c) for c in node.children]]
+
+
+def _from_outline(parts: list) -> Node:
+    tag, names, text, children = parts
+    return Node(tag, frozenset(names), [text, *map(_from_outline, children)])
+
+
+def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        outlines = [json.dumps(outline(_skeleton(parse(html)))) for html in batch.column("html").to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column("host"), batch.column("key"), pa.array(outlines, pa.string())], names=["host", "key", "outline"])
+
+
 def compare_pages(pages: pd.DataFrame) -> pd.DataFrame:
     """Align a group's pages with its first one; how much text varies below each container."""
-    trees = [_skeleton(parse(html)) for html in pages["html"]]
+    trees = [_from_outline(json.loads(page)) for page in pages["outline"]]
     nodes = list(_paths(trees[0]))
     varying = dict.fromkeys((id(node) for _, node in nodes), 0)
     for other in trees[1:]:
@@ -200,7 +219,7 @@ def compare_pages(pages: pd.DataFrame) -> pd.DataFrame:
         match_trees(trees[0], other, pairs)
         for a, b in pairs:
             if (text := _own_text(a)) != (there := _own_text(b)):
-                varying[id(a)] += len(text) + len(there)
+                varying[id(a)] += sum(int(t.partition(":")[0] or 0) for t in (text, there))
     for _, node in reversed(nodes):
         varying[id(node)] += sum(varying.get(id(child), 0) for child in node.children)
     rows = [(pages["host"].iloc[0], path, path.count("/"), _is_declared(node), varying[id(node)]) for path, node in nodes if node.tag in _CONTAINERS and varying[id(node)]]
@@ -235,19 +254,20 @@ def extract_main_text(pages: DataFrame, html: str = "html", url: str = "url", gr
     and empty pages have an empty text. Repeated rows all stay.
     """
     host = F.lower(F.regexp_extract(url, _HOST, 1))
-    dealt = pages.where(F.col(html).isNotNull() & (host != "")).select(host.alias("host"), F.xxhash64("*").alias("key"), F.col(html).alias("html"))
-    sizes = dealt.groupBy("host").agg(F.ceil(F.count("*") / group).alias("groups"))
+    hosts = pages.where(F.col(html).isNotNull() & (host != "")).select(host.alias("host"), F.xxhash64("*").alias("key"), F.col(html).alias("html"))
+    dealt = hosts.mapInArrow(_outlines, "host string, key bigint, outline string")
+    sizes = hosts.groupBy("host").agg(F.ceil(F.count("*") / group).alias("groups"))
     compared = (
         dealt.join(sizes, "host")
         .withColumn("part", F.pmod("key", "groups"))
-        .select("host", "part", "html")
+        .select("host", "part", "outline")
         .groupBy("host", "part")
         .applyInPandas(compare_pages, "host string, path string, depth int, declared boolean, varying bigint")
     )
     paths = compared.groupBy("host", "path", "depth", "declared").agg(F.sum("varying").alias("varying")).checkpoint()
     whole = paths.groupBy("host").agg(F.max("varying").alias("whole"))
     inner = F.struct("declared", F.when(F.col("declared"), -F.col("depth")).otherwise(F.col("depth")), "path")
-    template = paths.join(whole, "host").where(F.col("varying") >= share * F.col("whole")).groupBy("host").agg(F.max(inner)["path"].alias("_content"))
+    template = paths.join(whole, "host").where(F.col("varying") >= share * F.col("whole")).groupBy("host").agg(F.max(inner)["path"].alias("_content")).checkpoint()
 
     pages = pages.drop("text")
     rest = [f for f in pages.schema.fields if f.name != html]
