@@ -261,6 +261,7 @@ def extract_main_text(pages: DataFrame, html: str = "html", url: str = "url", gr
         dealt.join(sizes, "host")
         .withColumn("part", F.pmod("key", "groups"))
         .select("host", "part", "outline")
+        .repartition("host", "part")
         .groupBy("host", "part")
         .applyInPandas(compare_pages, "host string, path string, depth int, declared boolean, varying bigint")
     )
