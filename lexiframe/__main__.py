@@ -82,7 +82,6 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     from lexiframe.plans import incremental, jobs
-    from lexiframe.sources.lines import read_lines
 
     spark = SparkSession.builder.appName(f"lexiframe {args.job}").getOrCreate()
     fmt = "text" if args.text else "parquet"
@@ -122,7 +121,7 @@ def main(argv: list[str] | None = None) -> int:
             )
         query.awaitTermination()
     elif args.job == "merge-new-files":
-        version = incremental.merge_new_files(spark, read_lines(spark, args.landing), args.table, args.per_document)
+        version = incremental.merge_new_files(spark, args.landing, args.table, args.per_document)
         print(version)
     return 0
 

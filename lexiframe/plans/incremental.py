@@ -1,9 +1,10 @@
 """Incremental batch merges of newly landed plot summary files.
 
-Each run reads the landed plot lines, keeps the rows of files (by
-``file_name``) not yet merged, counts them, and adds the counts to the
-stored table: existing keys get their counts added, new keys are inserted.
-The run's counts, its list of merged files and its malformed lines are
+Each run lists the landing folder, reads only the Parquet files that no
+earlier run read, keeps the rows of files (by ``file_name``) not yet merged,
+counts them, and adds the counts to the stored table: existing keys get their
+counts added, new keys are inserted. The run's counts, its lists of read and
+merged files and its malformed lines are
 published together as one version of a :class:`VersionedTable`, so the
 record of merged files changes atomically with the data. A run that stops
 before publishing leaves the previous version in force, and running again
@@ -17,12 +18,15 @@ reader adds up a bounded number of deltas.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexiframe.functions import text as tx
 from lexiframe.operators import counting, tokenize
 from lexiframe.sources import documents
+from lexiframe.sources.lines import read_lines
 from lexiframe.sources.versioned import DELTA, FULL, VersionedTable
 
 WORD_KEYS, WORD_VALUE = ["word"], "n"
@@ -53,14 +57,22 @@ def fold_counts(keys: list[str], value: str):
     return fold
 
 
+def landed_since(spark: SparkSession, landing: str, table_root: str) -> list[str]:
+    """The Parquet files of ``landing`` that no published run has read."""
+    paths = [unquote(uri) for uri in read_lines(spark, landing).inputFiles()]
+    landed = spark.createDataFrame([(p,) for p in paths], "path string")
+    known = VersionedTable(spark, table_root).read_parts("landed")
+    return [r["path"] for r in (landed if known is None else landed.join(known, "path", "left_anti")).collect()]
+
+
 def merge_new_files(
     spark: SparkSession,
-    lines: DataFrame,
+    landing: str,
     table_root: str,
     per_document: bool,
     compact_every: int = COMPACT_EVERY,
 ) -> int:
-    """Merge the files of ``lines`` not merged yet into the table at ``table_root``.
+    """Merge the files landed in the folder ``landing`` since the last run into the table at ``table_root``.
 
     ``per_document`` picks the stored table: ``(word, doc_id, tf)`` when
     true, ``(word, n)`` otherwise. Most runs publish only their own counts
@@ -71,10 +83,14 @@ def merge_new_files(
     table = VersionedTable(spark, table_root)
     keys, value = (TERM_KEYS, TERM_VALUE) if per_document else (WORD_KEYS, WORD_VALUE)
     fold = fold_counts(keys, value)
-    merged_files = table.read_parts("files")
-    new_lines = lines if merged_files is None else lines.join(merged_files, "file_name", "left_anti")
-    if new_lines.select("file_name").limit(1).count() == 0:
+    merged_files, known = table.read_parts("files"), table.read_parts("landed")
+    paths = landed_since(spark, landing, table_root)
+    if not paths:
         return table.latest_version()
+    new_lines = read_lines(spark, *paths)
+    if merged_files is not None:
+        new_lines = new_lines.join(merged_files, "file_name", "left_anti")
+    landed = spark.createDataFrame([(p,) for p in paths], "path string")
     new_files = new_lines.select("file_name").distinct()
     delta = _term_frequencies(new_lines) if per_document else _word_counts(new_lines)
     number = table.latest_version() + 1
@@ -82,9 +98,10 @@ def merge_new_files(
     if number == 1 or table.deltas_since_full() + 1 >= compact_every:
         data = table.compacted(delta, fold)
         files = new_files if merged_files is None else merged_files.unionByName(new_files)
-        table.commit(number, {"data": data, "files": files, "quarantine": quarantine}, FULL)
+        landed = landed if known is None else known.unionByName(landed)
+        table.commit(number, {"data": data, "files": files, "landed": landed, "quarantine": quarantine}, FULL)
     else:
-        table.commit(number, {"data": delta, "files": new_files, "quarantine": quarantine}, DELTA)
+        table.commit(number, {"data": delta, "files": new_files, "landed": landed, "quarantine": quarantine}, DELTA)
     return number
 
 

@@ -59,11 +59,11 @@ def test_incremental_merges_each_file_once(spark, workdir):
     landing, table = os.path.join(workdir, "landing"), os.path.join(workdir, "table")
     names = list(FILES)
     _land(spark, landing, names[0], 1)
-    assert incremental.merge_new_files(spark, read_lines(spark, landing), table, per_document=True) == 1
-    assert incremental.merge_new_files(spark, read_lines(spark, landing), table, per_document=True) == 1
+    assert incremental.merge_new_files(spark, landing, table, per_document=True) == 1
+    assert incremental.merge_new_files(spark, landing, table, per_document=True) == 1
     _land(spark, landing, names[1], 2)
     _land(spark, landing, names[2], 3)
-    assert incremental.merge_new_files(spark, read_lines(spark, landing), table, per_document=True) == 2
+    assert incremental.merge_new_files(spark, landing, table, per_document=True) == 2
     got = sorted(tuple(r) for r in incremental.stored_table(spark, table, True).select("word", "doc_id", "tf").collect())
     assert got == _expected_tf(spark)
     bad = incremental.quarantined_lines(spark, table).collect()
@@ -74,7 +74,7 @@ def test_deltas_and_compaction_give_the_same_table(spark, workdir):
     landing, table = os.path.join(workdir, "landing"), os.path.join(workdir, "table")
     for i, name in enumerate(FILES):
         _land(spark, landing, name, i + 1)
-        incremental.merge_new_files(spark, read_lines(spark, landing), table, per_document=True, compact_every=2)
+        incremental.merge_new_files(spark, landing, table, per_document=True, compact_every=2)
         got = sorted(tuple(r) for r in incremental.stored_table(spark, table, True).collect())
         docs = documents.read_documents(read_lines(spark, landing), tx.NORMALIZED, "drop")
         want = sorted(tuple(r) for r in counting.term_frequency(tokenize.tokenize_normalized(docs)).collect())
@@ -87,7 +87,7 @@ def test_incremental_run_stopped_before_publishing(spark, workdir, monkeypatch):
     landing, table = os.path.join(workdir, "landing"), os.path.join(workdir, "table")
     names = list(FILES)
     _land(spark, landing, names[0], 1)
-    incremental.merge_new_files(spark, read_lines(spark, landing), table, per_document=False)
+    incremental.merge_new_files(spark, landing, table, per_document=False)
     _land(spark, landing, names[1], 2)
     _land(spark, landing, names[2], 3)
 
@@ -96,10 +96,10 @@ def test_incremental_run_stopped_before_publishing(spark, workdir, monkeypatch):
 
     monkeypatch.setattr(fs, "create_text", stop)
     with pytest.raises(RuntimeError):
-        incremental.merge_new_files(spark, read_lines(spark, landing), table, per_document=False)
+        incremental.merge_new_files(spark, landing, table, per_document=False)
     monkeypatch.undo()
     assert VersionedTable(spark, table).latest_version() == 1
-    assert incremental.merge_new_files(spark, read_lines(spark, landing), table, per_document=False) == 2
+    assert incremental.merge_new_files(spark, landing, table, per_document=False) == 2
     got = sorted(tuple(r) for r in incremental.stored_table(spark, table, False).select("word", "n").collect())
     assert got == _expected_wf(spark)
 
