@@ -13,7 +13,7 @@ builds its row, and the repeats are expanded there.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 LEFT, RIGHT = 1, 2
@@ -44,21 +44,16 @@ def _expand(items) -> object:
 
 
 def order_within_group(tagged: DataFrame) -> DataFrame:
-    """Per key, ``values`` as ``array<struct<src, value>>``: left first, each side by value."""
-    counted = _value_counts(tagged)
-    grouped = counted.groupBy("key").agg(
-        F.sort_array(F.collect_list(F.struct("src", "value", "copies"))).alias("items")
-    )
-    return grouped.select(
-        "key",
-        F.flatten(
-            F.transform(
-                "items",
-                lambda x: F.array_repeat(
-                    F.struct(x["src"].alias("src"), x["value"].alias("value")), x["copies"].cast("int")
-                ),
-            )
-        ).alias("values"),
+    """``(key, pos, src, value)``: each key's values, left first, each side by value.
+
+    Positions come from running totals over the folded values, so no key's
+    values are gathered in an array and a large key can spill to disk.
+    """
+    before = Window.partitionBy("key").orderBy("src", "value").rowsBetween(Window.unboundedPreceding, -1)
+    first = F.coalesce(F.sum("copies").over(before), F.lit(0))
+    placed = _value_counts(tagged).withColumn("first", first)
+    return placed.select(
+        "key", F.explode(F.sequence("first", F.col("first") + F.col("copies") - 1)).alias("pos"), "src", "value"
     )
 
 
@@ -95,9 +90,8 @@ def cogroup_join(left: DataFrame, right: DataFrame, sep: str = ",", ordered: boo
 
 def concat_by_key(tagged: DataFrame, sep: str = ",") -> DataFrame:
     """Join each key's values into one string, ordered by ``src`` then value."""
-    return order_within_group(tagged).select(
-        "key", F.array_join(F.transform("values", lambda x: x["value"]), sep).alias("joined")
-    )
+    items = F.sort_array(F.collect_list(F.struct("src", "value", "copies")))
+    return _value_counts(tagged).groupBy("key").agg(F.array_join(_expand(items), sep).alias("joined"))
 
 
 def orphan_join_keys(left: DataFrame, right: DataFrame, names: tuple[str, str] = ("movie", "character")) -> DataFrame:

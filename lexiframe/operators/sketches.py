@@ -9,7 +9,7 @@
   below its true count, and above it by more than ``e·N/width`` with
   probability at most ``exp(-depth)`` for a corpus of N tokens. The sketch
   has ``width·depth`` cells whatever the corpus size, so the shuffle that
-  builds it and the broadcast that reads it are bounded by the parameters.
+  builds it is bounded by the parameters.
 * Frequent words: the sketch finds candidates (its estimate never
   undercounts, so no frequent word is missed), and the few candidates are
   then counted exactly.
@@ -23,14 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexiframe.operators.counting import count_by_word
-from lexiframe.sources import fs
-
-# Count-min sketch shape for per-word estimates. A row overestimates a word
-# by more than 0.001 of the corpus with probability at most 1000/16384 (by
-# Markov's inequality), so all three rows do with probability below 0.0003.
-ESTIMATE_WIDTH = 16384
-ESTIMATE_DEPTH = 3
-# Smaller sketch used only to pick heavy-hitter candidates, which are then
+
+# Shape of the sketch, used only to pick heavy-hitter candidates, which are then
 # counted exactly; its shape changes how many candidates survive, not the result.
 CANDIDATE_WIDTH = 4096
 CANDIDATE_DEPTH = 2
@@ -58,7 +52,7 @@ def _cells(word: Column, width: int, depth: int) -> list[Column]:
     return [F.pmod(h1 + F.lit(i) * h2, F.lit(width)) + F.lit(i * width) for i in range(depth)]
 
 
-def count_min_sketch(tokens: DataFrame, width: int = ESTIMATE_WIDTH, depth: int = ESTIMATE_DEPTH) -> DataFrame:
+def count_min_sketch(tokens: DataFrame, width: int = CANDIDATE_WIDTH, depth: int = CANDIDATE_DEPTH) -> DataFrame:
     """Sketch cells with their counts: ``(cell bigint, n bigint)``, at most width·depth rows."""
     cells = F.array(*_cells(F.col("word"), width, depth))
     return (
@@ -68,57 +62,6 @@ def count_min_sketch(tokens: DataFrame, width: int = ESTIMATE_WIDTH, depth: int
     )
 
 
-def estimate_counts(
-    words: DataFrame, sketch: DataFrame, width: int = ESTIMATE_WIDTH, depth: int = ESTIMATE_DEPTH
-) -> DataFrame:
-    """Estimate ``n`` for each row of ``words`` (column ``word``) from a sketch.
-
-    One broadcast lookup per sketch row, all against the same broadcast, so
-    the words keep their partitioning and nothing is shuffled; the sketch
-    has at most ``width·depth`` rows by construction. Cells never hit
-    count as 0.
-    """
-    table = F.broadcast(sketch.select("cell", "n"))
-    out = words.select("word", *[c.alias(f"cell_{i}") for i, c in enumerate(_cells(F.col("word"), width, depth))])
-    for i in range(depth):
-        t = table.alias(f"sketch_{i}")
-        out = out.join(t, F.col(f"cell_{i}") == F.col(f"sketch_{i}.cell"), "left").select(
-            *out.columns, F.col(f"sketch_{i}.n").alias(f"n_{i}")
-        )
-    estimate = F.least(*[F.coalesce(F.col(f"n_{i}"), F.lit(0)) for i in range(depth)])
-    return out.select("word", estimate.cast("long").alias("n_estimate"))
-
-
-def approx_word_counts(tokens: DataFrame, width: int = ESTIMATE_WIDTH, depth: int = ESTIMATE_DEPTH) -> DataFrame:
-    """One row per distinct word with a count-min estimate of its occurrences.
-
-    Each token yields one vocabulary row and one row per sketch cell, and a
-    single aggregation builds both. Its result, about the size of the
-    vocabulary, is checkpointed to ``spark.checkpoint.dir`` so that the
-    vocabulary and the sketch are read from it and the tokens are produced
-    once; the checkpoint also cuts the lineage back to the corpus.
-    """
-    fs.scratch_root(tokens.sparkSession)
-    no_word, no_cell = F.lit(None).cast("string"), F.lit(None).cast("long")
-    items = F.array(
-        F.struct(F.col("word").alias("word"), no_cell.alias("cell"), F.lit(1).alias("is_word")),
-        *[
-            F.struct(no_word.alias("word"), c.alias("cell"), F.lit(0).alias("is_word"))
-            for c in _cells(F.col("word"), width, depth)
-        ],
-    )
-    counted = (
-        tokens.select(F.explode(items).alias("item"))
-        .select("item.word", "item.cell", "item.is_word")
-        .groupBy("word", "cell")
-        .agg(F.count(F.lit(1)).alias("n"), F.max("is_word").alias("is_word"))
-        .checkpoint(eager=True)
-    )
-    vocabulary = counted.where(F.col("is_word") == 1).select("word")
-    sketch = counted.where(F.col("is_word") == 0).select("cell", "n")
-    return estimate_counts(vocabulary, sketch, width, depth)
-
-
 def frequent_words(
     tokens: DataFrame,
     share: float = 0.01,

@@ -28,11 +28,16 @@ def tokenize_normalized(docs: DataFrame, text_col: str = "text", id_col: str = "
     return tokens.select("doc_id", tx.lower_token("word").alias("word"))
 
 
+def distinct_words(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
+    """The rows of :func:`tokenize_normalized` without repeats inside one text."""
+    words = F.array_distinct(F.transform(tx.normalized_tokens(text_col), tx.lower_token))
+    return docs.select(F.col(id_col).alias("doc_id"), F.explode(words).alias("word"))
+
+
 def remove_stopwords(tokens: DataFrame, stopwords: DataFrame, word_col: str = "word") -> DataFrame:
     """Drop tokens exactly equal to a stop entry; the input columns are kept.
 
-    The stop list is broadcast when it is provably small and joined by
-    shuffle otherwise.
+    Spark chooses between a broadcast and a shuffle join by the list's size.
     """
     stop = stopwords.select(F.col(stopwords.columns[0]).alias(word_col)).distinct()
     return tokens.join(stop, word_col, "left_anti").select(*tokens.columns)

@@ -9,14 +9,16 @@ DataFrame. Malformed lines are left out here; the jobs in
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexiframe.functions import text as tx
 from lexiframe.operators import cogroup as cg
-from lexiframe.operators import counting, postings, quality, ranking, sketches, tokenize
+from lexiframe.operators import counting, postings, quality, ranking, sketches, tokenize, weights
 from lexiframe.sources import counts as saved
-from lexiframe.sources import documents, fs, sinks, stopwords, tsv
+from lexiframe.sources import documents, fs, redeliveries, sinks, stopwords, tsv
 from lexiframe.sources.lines import read_lines
 
 PLOT_LINES = "plot_lines"
@@ -33,10 +35,6 @@ def plot_lines(spark: SparkSession, base: str) -> DataFrame:
     return read_lines(spark, table_path(base, PLOT_LINES))
 
 
-# Splitting metadata lines at tabs is cheap per byte, so those tables are read
-# as they split; plot lines are spread first because tokenizing is not.
-
-
 def movie_lines(spark: SparkSession, base: str) -> DataFrame:
     return read_lines(spark, table_path(base, MOVIE_LINES))
 
@@ -149,7 +147,8 @@ def term_frequency(spark: SparkSession, base: str) -> DataFrame:
 
 def document_frequency(spark: SparkSession, base: str) -> DataFrame:
     """Number of documents containing each normalized word."""
-    return counting.document_frequency(counting.term_frequency(_norm_tokens(spark, base)))
+    words = tokenize.distinct_words(_docs(spark, base, tx.NORMALIZED, blank_text=False))
+    return counting.document_frequency(words.distinct())
 
 
 def tokens_per_document(spark: SparkSession, base: str) -> DataFrame:
@@ -180,6 +179,32 @@ def title_word_frequency(spark: SparkSession, base: str) -> DataFrame:
     return ranking.rank_by_count(counting.count_by_word(tokenize.tokenize_normalized(titles)))
 
 
+def character_name_frequency(spark: SparkSession, base: str) -> DataFrame:
+    """Normalized word counts over all character names, most frequent first."""
+    names = tsv.read_tsv_fields(character_lines(spark, base), 0, 3, on_malformed="drop")
+    words = tokenize.tokenize_normalized(names, text_col="value", id_col="key")
+    return ranking.rank_by_count(counting.count_by_word(words))
+
+
+def actor_movie_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Number of distinct movies of each actor name, most first."""
+    movies = _actors(spark, base).distinct().groupBy(F.col("value").alias("actor")).agg(F.count("*").alias("n_movies"))
+    return ranking.rank_by_count(movies, "n_movies", "actor")
+
+
+def tf_idf(spark: SparkSession, base: str) -> DataFrame:
+    """Weight of every word in every document: frequent there, rare elsewhere."""
+    docs = _docs(spark, base, tx.NORMALIZED, blank_text=False)
+    return weights.tf_idf(counting.term_frequency(tokenize.tokenize_normalized(docs)), docs)
+
+
+def document_keywords(spark: SparkSession, base: str) -> DataFrame:
+    """The ten most telling words of every document, without stop entries."""
+    docs = _docs(spark, base, tx.NORMALIZED, blank_text=False)
+    kept = tokenize.remove_stopwords(tokenize.tokenize_normalized(docs), stop_entries(spark, base))
+    return weights.keywords(weights.tf_idf(counting.term_frequency(kept), docs))
+
+
 # Quality reports -----------------------------------------------------------
 
 
@@ -189,6 +214,22 @@ def repeated_document_ids(spark: SparkSession, base: str) -> DataFrame:
     return quality.repeated_document_ids(parsed.where(F.col("doc_id").isNotNull()))
 
 
+def _by_source(spark: SparkSession, base: str, report) -> DataFrame:
+    """``report`` of each line table, with the table's kind in ``source``."""
+    tables = {"plot": plot_lines, "movie": movie_lines, "character": character_lines}
+    return reduce(DataFrame.unionByName, [report(read(spark, base)).select(F.lit(k).alias("source"), "*") for k, read in tables.items()])
+
+
+def redelivered_files(spark: SparkSession, base: str) -> DataFrame:
+    """Landed files that only repeat the beginning of another file."""
+    return _by_source(spark, base, redeliveries.redelivered_files)
+
+
+def drop_redelivered_lines(spark: SparkSession, base: str) -> DataFrame:
+    """All landed lines once, without redelivered copies of files."""
+    return _by_source(spark, base, redeliveries.drop_redelivered_lines)
+
+
 def stopword_hits(spark: SparkSession, base: str) -> DataFrame:
     """Token occurrences each stop entry removes."""
     return quality.stopword_hits(_norm_tokens(spark, base), stop_entries(spark, base))
@@ -208,8 +249,11 @@ def approx_vocabulary_size(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_word_counts(spark: SparkSession, base: str) -> DataFrame:
-    """Count-min estimate of every normalized word's occurrences."""
-    return sketches.approx_word_counts(_norm_tokens(spark, base))
+    """Every normalized word's occurrences as an estimate without error.
+
+    Each word is returned, so counting them exactly shuffles no more than an estimate would.
+    """
+    return counting.count_by_word(_norm_tokens(spark, base)).select("word", F.col("n").alias("n_estimate"))
 
 
 def approx_frequent_words(spark: SparkSession, base: str) -> DataFrame:
@@ -305,10 +349,7 @@ def tagged_union(spark: SparkSession, base: str) -> DataFrame:
 
 def order_within_group(spark: SparkSession, base: str) -> DataFrame:
     """Each key's values in join order, one row per value: ``(key, pos, src, value)``."""
-    grouped = cg.order_within_group(cg.tagged_union(_titles(spark, base), _actors(spark, base)))
-    return grouped.select("key", F.posexplode("values").alias("pos", "v")).select(
-        "key", F.col("pos").cast("long").alias("pos"), "v.src", "v.value"
-    )
+    return cg.order_within_group(cg.tagged_union(_titles(spark, base), _actors(spark, base)))
 
 
 def concat_by_key(spark: SparkSession, base: str) -> DataFrame:

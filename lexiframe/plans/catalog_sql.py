@@ -170,3 +170,15 @@ ORDER_WITHIN_GROUP_SQL = (
 CONCAT_BY_KEY_SQL = _BASE + "SELECT key, string_agg(value, ',' ORDER BY src, value) AS joined FROM tagged GROUP BY key"
 READ_TSV_FIELDS_SQL = _BASE + "SELECT f[1] AS key, f[4] AS value FROM character_fields WHERE len(f) >= 4"
 RANK_BY_COUNT_SQL = _BASE + "SELECT word, n FROM freq ORDER BY n DESC, word"
+CHARACTER_NAME_FREQUENCY_SQL = (
+    _BASE
+    + ", name_tok AS (SELECT "
+    + _lower_full("w")
+    + f" AS word FROM (SELECT unnest(regexp_extract_all(translate(f[4], ',.-', '   '), '{_TOKEN}')) AS w "
+    + "FROM character_fields WHERE len(f) >= 4)) SELECT word, count(*) AS n FROM name_tok GROUP BY word ORDER BY n DESC, word"
+)
+ACTOR_MOVIE_COUNTS_SQL = (
+    _BASE
+    + "SELECT f[9] AS actor, count(DISTINCT f[1]) AS n_movies FROM character_fields WHERE len(f) >= 9 "
+    + "GROUP BY actor ORDER BY n_movies DESC, actor"
+)
