@@ -147,17 +147,21 @@ def remove_repeated_text(documents: DataFrame, doc_id: str = "doc_id", text: str
     place = F.struct("doc", "text_key", "start")
 
     digits = keyed.mapInArrow(_first_digits(length), "doc bigint, text_key bigint, anchor bigint, stretch bigint, start int")
+    # Dealt and sorted once for both windows, before the places are packed for comparison.
+    digits = digits.repartition("anchor").sortWithinPartitions("anchor", "stretch")
     alike, further = Window.partitionBy("anchor"), Window.partitionBy("anchor", "stretch")
     state = F.when((F.col("stretch") != 0) & (F.min(place).over(further) < place), _SEEN).when(F.min(place).over(alike) != F.max(place).over(alike), _SPLIT)
     known = digits.select("doc", "text_key", "start", state.cast("tinyint").alias("state")).where("state is not null")
     known = known.groupBy("doc", "text_key").agg(F.collect_list("start").alias("starts"), F.collect_list("state").alias("states")).checkpoint()
 
-    windows = keyed.join(known, ["doc", "text_key"]).mapInArrow(_open_windows(length), "doc bigint, text_key bigint, window bigint, start int")
-    repeated = windows.withColumn("first", F.min(place).over(Window.partitionBy("window"))).where(F.col("first") < place)
+    # Both passes over the texts read the same columns, so that one shuffle of the texts serves them.
+    whole = documents.select(*own, F.col(text).alias("text"), F.struct(*[F.col(f.name) for f in rest]).alias("rest"))
+    told = whole.join(known, ["doc", "text_key"], "left")
+    windows = told.mapInArrow(_open_windows(length), "doc bigint, text_key bigint, window bigint, start int")
+    repeated = windows.repartition("window").withColumn("first", F.min(place).over(Window.partitionBy("window"))).where(F.col("first") < place)
     repeated = repeated.groupBy("doc", "text_key").agg(F.collect_list("start").alias("repeated"))
 
-    whole = documents.select(*own, F.col(text).alias("text"), F.struct(*[F.col(f.name) for f in rest]).alias("rest"))
-    joined = whole.join(known, ["doc", "text_key"], "left").join(repeated, ["doc", "text_key"], "left")
+    joined = told.join(repeated, ["doc", "text_key"], "left")
     kept = joined.select("text", "starts", "states", "repeated", "rest")
     schema = f"rest {kept.schema['rest'].dataType.simpleString()}, n_bytes bigint, removed array<struct<start:bigint,end:bigint>>, kept binary"
     return kept.mapInArrow(_cut(length, ["rest"]), schema).select("rest.*", "n_bytes", "removed", "kept")
