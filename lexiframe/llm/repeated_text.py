@@ -4,11 +4,11 @@ The suffixes of all texts are ordered by radix passes, most significant digit
 first, and only as deep as the threshold length. The first digit of a suffix is
 an anchor: of each window of threshold length, the byte string of fixed width
 with the smallest hash, so that equal windows have equal anchors. Anchors that
-stand only once end there. Among equal anchors, the second digit is the text up
-to the next anchor and a window further: where an earlier copy has the same, all
-windows that start in between are repeated. The last pass compares whole windows,
-but only those around places where copies begin to differ. Groups that are equal
-after the last pass are exactly the repeated windows.
+stand only once end there. Among equal anchors, the second digit is the stretch
+of text that the windows of the anchor cover together: where an earlier copy has
+the same, all of them are repeated. The last pass compares whole windows, but only
+in the first copy of each stretch, and only where an anchor has different ones.
+Groups that are equal after the last pass are exactly the repeated windows.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from lexiframe.llm.arrow_text import byte_slices
 from lexiframe.llm.shingles import byte_hashes, byte_sums
 
 _SPREAD = 64  # windows that can share an anchor
-_SEEN, _SPLIT = 1, 2  # what the second digit says: an earlier copy goes on alike, or none does
+_SEEN, _SPLIT = 1, 2  # what the second digit says: the stretch stands earlier, or its anchor also stands in others
 
 
 def _anchors(hashes: np.ndarray) -> np.ndarray:
@@ -51,10 +51,10 @@ def _texts(column: pa.Array, length: int) -> Iterator[tuple[int, np.ndarray, np.
             yield first + int(row), sums, _anchors(hashes[start : stop - width + 1]), start, stop
 
 
-def _bounds(anchors: np.ndarray) -> np.ndarray:
-    """Where the stretches of a text begin: at its start and at its anchors within the windows' starts."""
-    found = np.unique(anchors)
-    return np.unique(np.concatenate(([0], found[found < len(anchors)])))
+def _stretches(anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first window of every run of windows that share an anchor, and each run's length."""
+    begins = np.flatnonzero(np.diff(anchors, prepend=-1))
+    return begins, np.diff(begins, append=len(anchors))
 
 
 def _first_digits(length: int):
@@ -63,44 +63,45 @@ def _first_digits(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, columns = [], []
-            for row, sums, anchors, start, stop in _texts(batch.column("text"), length):
-                begins = np.unique(np.concatenate(([0], anchors)))
-                inside = begins < len(anchors)
-                nexts = np.minimum(np.append(begins[1:], len(anchors)), len(anchors))
-                digit = byte_hashes(sums, start + begins, start + begins + width)
-                further = np.where(inside, byte_hashes(sums, start + begins, start + np.maximum(nexts - 1, begins * ~inside) + np.where(inside, length, width)), 0)
+            for row, sums, anchors, start, _ in _texts(batch.column("text"), length):
+                begins, sizes = _stretches(anchors)
+                at, first = start + anchors[begins], start + begins
+                digits = byte_hashes(sums, at, at + width), byte_hashes(sums, first, first + sizes - 1 + length)
                 rows.append(np.full(len(begins), row))
-                columns.append((digit.view(np.int64), further.astype(np.uint64).view(np.int64), begins))
+                columns.append((*(d.view(np.int64) for d in digits), begins))
             if rows:
                 take = pa.array(np.concatenate(rows))
-                digit, further, begins = (np.concatenate(c) for c in zip(*columns, strict=True))
+                anchor, stretch, begins = (np.concatenate(c) for c in zip(*columns, strict=True))
                 ids = [batch.column(k).take(take) for k in ("doc", "text_key")]
-                yield pa.RecordBatch.from_arrays([*ids, pa.array(digit), pa.array(further), pa.array(begins, pa.int32())], names=["doc", "text_key", "anchor", "stretch", "start"])
+                yield pa.RecordBatch.from_arrays([*ids, pa.array(anchor), pa.array(stretch), pa.array(begins, pa.int32())], names=["doc", "text_key", "anchor", "stretch", "start"])
 
     return run
 
 
-def _states(batch: pa.RecordBatch, row: int, anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Of each window: whether its stretch stands earlier, and whether it may be repeated at all."""
-    state = np.zeros(len(anchors) + _SPREAD, np.int8)
-    state[np.array(batch.column("starts")[row].as_py() or [], np.int64)] = batch.column("states")[row].as_py() or []
-    bounds = _bounds(anchors)
-    seen = np.repeat(state[bounds] == _SEEN, np.diff(np.append(bounds, len(anchors))))
-    return seen, state[anchors] > 0
+def _states(batch: pa.RecordBatch, row: int, anchors: np.ndarray) -> np.ndarray:
+    """What the first two digits say of each window."""
+    begins, sizes = _stretches(anchors)
+    state = np.zeros(len(anchors), np.int8)
+    state[np.array(batch.column("starts")[row].as_py(), np.int64)] = batch.column("states")[row].as_py()
+    return np.repeat(state[begins], sizes)
 
 
-def _open_windows(length: int):
-    """The windows that the first two digits leave undecided."""
+def _open_stretches(length: int):
+    """The bytes of the stretches that the first two digits leave undecided."""
+    width = length - _SPREAD + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, sums, anchors, start, _ in _texts(batch.column("text"), length):
                 if batch.column("starts")[row].is_valid:
-                    seen, possible = _states(batch, row, anchors)
-                    left = np.flatnonzero(possible & ~seen)
-                    ids = [pa.array([batch.column(k)[row].as_py()] * len(left), pa.int64()) for k in ("doc", "text_key")]
-                    windows = byte_hashes(sums, start + left, start + left + length).view(np.int64)
-                    yield pa.RecordBatch.from_arrays([*ids, pa.array(windows), pa.array(left, pa.int32())], names=["doc", "text_key", "window", "start"])
+                    begins, sizes = _stretches(anchors)
+                    left = _states(batch, row, anchors)[begins] == _SPLIT
+                    begins, ends = begins[left], (begins + sizes)[left] - 1 + length
+                    at, data = start + anchors[begins], batch.column("text")[row].as_py().encode()
+                    ids = [pa.array([batch.column(k)[row].as_py()] * len(begins), pa.int64()) for k in ("doc", "text_key")]
+                    stretches = pa.array([data[i:j] for i, j in zip(begins, ends, strict=True)], pa.binary())
+                    columns = [pa.array(byte_hashes(sums, at, at + width).view(np.int64)), stretches, pa.array(begins, pa.int32())]
+                    yield pa.RecordBatch.from_arrays([*ids, *columns], names=["doc", "text_key", "anchor", "stretch", "first"])
 
     return run
 
@@ -112,7 +113,7 @@ def _cut(length: int, rest: list[str]):
             removed = [[] for _ in texts]
             for row, _, anchors, start, stop in _texts(batch.column("text"), length):
                 if batch.column("starts")[row].is_valid:
-                    repeated, _ = _states(batch, row, anchors)
+                    repeated = _states(batch, row, anchors) == _SEEN
                     repeated[np.array(batch.column("repeated")[row].as_py() or [], np.int64)] = True
                     edges = np.zeros(stop - start + 1, np.int32)
                     edges[: len(repeated)] += repeated
@@ -150,15 +151,18 @@ def remove_repeated_text(documents: DataFrame, doc_id: str = "doc_id", text: str
     # Dealt and sorted once for both windows, before the places are packed for comparison.
     digits = digits.repartition("anchor").sortWithinPartitions("anchor", "stretch")
     alike, further = Window.partitionBy("anchor"), Window.partitionBy("anchor", "stretch")
-    state = F.when((F.col("stretch") != 0) & (F.min(place).over(further) < place), _SEEN).when(F.min(place).over(alike) != F.max(place).over(alike), _SPLIT)
+    state = F.when(F.min(place).over(further) < place, _SEEN).when(F.min("stretch").over(alike) != F.max("stretch").over(alike), _SPLIT)
     known = digits.select("doc", "text_key", "start", state.cast("tinyint").alias("state")).where("state is not null")
     known = known.groupBy("doc", "text_key").agg(F.collect_list("start").alias("starts"), F.collect_list("state").alias("states")).checkpoint()
 
     # Both passes over the texts read the same columns, so that one shuffle of the texts serves them.
     whole = documents.select(*own, F.col(text).alias("text"), F.struct(*[F.col(f.name) for f in rest]).alias("rest"))
     told = whole.join(known, ["doc", "text_key"], "left")
-    windows = told.mapInArrow(_open_windows(length), "doc bigint, text_key bigint, window bigint, start int")
-    repeated = windows.repartition("window").withColumn("first", F.min(place).over(Window.partitionBy("window"))).where(F.col("first") < place)
+    # Stretches are cut into windows only after the shuffle: each is far smaller than the hashes of its windows.
+    stretches = told.mapInArrow(_open_stretches(length), "doc bigint, text_key bigint, anchor bigint, stretch binary, first int").repartition("anchor")
+    windows = stretches.withColumn("at", F.explode(F.sequence(F.lit(0), F.length("stretch") - length)))
+    windows = windows.select("doc", "text_key", "anchor", (F.col("first") + F.col("at")).alias("start"), F.xxhash64(F.substring("stretch", F.col("at") + 1, F.lit(length))).alias("window"))
+    repeated = windows.withColumn("earliest", F.min(place).over(Window.partitionBy("anchor", "window"))).where(F.col("earliest") < place)
     repeated = repeated.groupBy("doc", "text_key").agg(F.collect_list("start").alias("repeated"))
 
     joined = told.join(repeated, ["doc", "text_key"], "left")
