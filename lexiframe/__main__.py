@@ -42,6 +42,7 @@ def _parser() -> argparse.ArgumentParser:
         s.add_argument("plot_lines")
         s.add_argument("output")
         s.add_argument("--stop-list")
+        s.add_argument("--stop-text", action="store_true", help="the stop list is a raw text file, whatever the corpus is")
         s.add_argument("--quarantine")
         s.add_argument("--single-file", action="store_true", help="write one sorted file")
     s = sub.add_parser("total-word-count", help="the raw token total as one line")
@@ -85,13 +86,14 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = SparkSession.builder.appName(f"lexiframe {args.job}").getOrCreate()
     fmt = "text" if args.text else "parquet"
+    stop_fmt = "text" if getattr(args, "stop_text", False) else None
     if args.job == "word-frequency":
         jobs.run_word_frequency(
-            spark, args.plot_lines, args.output, args.stop_list, args.quarantine, fmt, args.single_file
+            spark, args.plot_lines, args.output, args.stop_list, args.quarantine, fmt, args.single_file, stop_fmt
         )
     elif args.job == "inverted-index":
         jobs.run_inverted_index(
-            spark, args.plot_lines, args.output, args.stop_list, args.quarantine, fmt, args.single_file
+            spark, args.plot_lines, args.output, args.stop_list, args.quarantine, fmt, args.single_file, stop_fmt
         )
     elif args.job == "total-word-count":
         jobs.run_total_word_count(spark, args.plot_lines, args.output, args.quarantine, fmt)

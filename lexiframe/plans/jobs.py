@@ -3,7 +3,8 @@
 Every job
 
 * reads its line tables with the explicit landed-line schema, from Parquet
-  line tables (``fmt='parquet'``) or raw text files (``fmt='text'``),
+  line tables (``fmt='parquet'``) or raw text files (``fmt='text'``); the
+  stop list may come in another format (``stop_fmt``),
 * sets malformed lines aside, with file name and offset, in a quarantine
   location that must lie outside the inputs,
 * refuses an output location that is empty or equals or contains an input,
@@ -49,14 +50,14 @@ def write_quarantine(spark: SparkSession, bad: DataFrame, path: str | None, inpu
 
 
 def _tokens(
-    spark: SparkSession, plot_lines: str, quarantine: str | None, stop_list: str | None, fmt: str
+    spark: SparkSession, plot_lines: str, quarantine: str | None, stop_list: str | None, fmt: str, stop_fmt: str | None
 ) -> DataFrame:
     lines = open_lines(spark, plot_lines, fmt)
     inputs = [plot_lines] + ([stop_list] if stop_list else [])
     write_quarantine(spark, documents.malformed_document_lines(lines, (tx.NORMALIZED,)), quarantine, inputs)
     tokens = tokenize.tokenize_normalized(documents.read_documents(lines, tx.NORMALIZED, "drop", blank_text=False))
     if stop_list:
-        stop = stopwords.read_stopwords(open_lines(spark, stop_list, fmt))
+        stop = stopwords.read_stopwords(open_lines(spark, stop_list, stop_fmt or fmt))
         tokens = tokenize.remove_stopwords(tokens, stop)
     return tokens
 
@@ -80,11 +81,12 @@ def save_word_counts(
     quarantine: str | None = None,
     saved_dir: str | None = None,
     fmt: str = "parquet",
+    stop_fmt: str | None = None,
 ) -> str:
     """First stage of the ranking: save ``word TAB n`` lines; return their folder."""
     _check_quarantine(spark, quarantine, [saved_dir] if saved_dir else [])
     saved_dir = saved_dir or fs.fresh_dir(spark, "word-counts")
-    saved.save_counts(counting.count_by_word(_tokens(spark, plot_lines, quarantine, stop_list, fmt)), saved_dir)
+    saved.save_counts(counting.count_by_word(_tokens(spark, plot_lines, quarantine, stop_list, fmt, stop_fmt)), saved_dir)
     return saved_dir
 
 
@@ -113,12 +115,13 @@ def run_word_frequency(
     quarantine: str | None = None,
     fmt: str = "parquet",
     single_file: bool = False,
+    stop_fmt: str | None = None,
 ) -> None:
     """Write ``word TAB n`` lines in rank order, optionally without stop words."""
     inputs = [plot_lines] + ([stop_list] if stop_list else [])
     sinks.check_output_location(open_lines(spark, plot_lines, fmt), output, inputs)
     _check_quarantine(spark, quarantine, [output])
-    saved_dir = save_word_counts(spark, plot_lines, stop_list, quarantine, fmt=fmt)
+    saved_dir = save_word_counts(spark, plot_lines, stop_list, quarantine, fmt=fmt, stop_fmt=stop_fmt)
     resume_word_frequency(spark, saved_dir, output, remove_saved=True, inputs=inputs, single_file=single_file)
 
 
@@ -129,11 +132,12 @@ def save_term_frequencies(
     quarantine: str | None = None,
     saved_dir: str | None = None,
     fmt: str = "parquet",
+    stop_fmt: str | None = None,
 ) -> str:
     """First stage of the index: save ``word TAB id TAB tf`` lines; return their folder."""
     _check_quarantine(spark, quarantine, [saved_dir] if saved_dir else [])
     saved_dir = saved_dir or fs.fresh_dir(spark, "term-frequencies")
-    tf = counting.term_frequency(_tokens(spark, plot_lines, quarantine, stop_list, fmt))
+    tf = counting.term_frequency(_tokens(spark, plot_lines, quarantine, stop_list, fmt, stop_fmt))
     saved.save_counts(tf.select("word", "doc_id", "tf"), saved_dir)
     return saved_dir
 
@@ -165,12 +169,13 @@ def run_inverted_index(
     quarantine: str | None = None,
     fmt: str = "parquet",
     single_file: bool = False,
+    stop_fmt: str | None = None,
 ) -> None:
     """Write the inverted index as ``word TAB id,tf id,tf ...`` lines sorted by word."""
     inputs = [plot_lines] + ([stop_list] if stop_list else [])
     sinks.check_output_location(open_lines(spark, plot_lines, fmt), output, inputs)
     _check_quarantine(spark, quarantine, [output])
-    saved_dir = save_term_frequencies(spark, plot_lines, stop_list, quarantine, fmt=fmt)
+    saved_dir = save_term_frequencies(spark, plot_lines, stop_list, quarantine, fmt=fmt, stop_fmt=stop_fmt)
     resume_inverted_index(spark, saved_dir, output, remove_saved=True, inputs=inputs, single_file=single_file)
 
 

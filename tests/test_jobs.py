@@ -5,6 +5,7 @@ import os
 
 import pytest
 
+from lexiframe.__main__ import main
 from lexiframe.plans import catalog, jobs
 from lexiframe.sources import counts, fs, sinks
 from tests_support import read_part_lines, scratch_children
@@ -138,6 +139,10 @@ def test_jobs_read_raw_text_files(spark, tables, workdir):
     )
     jobs.run_word_frequency(spark, tables["plot_lines"], from_table, stop_list=tables["stop_list"])
     assert read_part_lines(from_text) == read_part_lines(from_table)
+    mixed = os.path.join(workdir, "wf_mixed")
+    args = ["word-frequency", tables["plot_lines"], mixed, "--stop-list", os.path.join(text_dir, "stop"), "--stop-text"]
+    assert main(args) == 0
+    assert read_part_lines(mixed) == read_part_lines(from_table)
     quarantine = os.path.join(workdir, "bad_text")
     jobs.run_total_word_count(spark, os.path.join(text_dir, "plots"), os.path.join(workdir, "t"), quarantine, fmt="text")
     assert read_part_lines(os.path.join(workdir, "t")) == ["17"]
@@ -147,8 +152,6 @@ def test_jobs_read_raw_text_files(spark, tables, workdir):
 
 
 def test_command_line(spark, tables, workdir):
-    from lexiframe.__main__ import main
-
     out = os.path.join(workdir, "cli_index")
     assert main(["inverted-index", tables["plot_lines"], out, "--stop-list", tables["stop_list"]]) == 0
     assert read_part_lines(out)[0] == "a\t9,1"
