@@ -10,6 +10,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+_own_folders: set[str] = set()
+
 
 def _path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -30,7 +32,9 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def delete(spark: SparkSession, path: str) -> None:
-    """Recursively delete ``path``; callers pass only folders they created."""
+    """Recursively delete a folder that :func:`fresh_dir` named in this process; refuse any other."""
+    if path not in _own_folders:
+        raise ValueError(f"not removing {path!r}: it was not made by this run")
     fs, hpath = _path(spark, path)
     fs.delete(hpath, True)
 
@@ -84,4 +88,6 @@ def scratch_root(spark: SparkSession) -> str:
 
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the scratch root."""
-    return f"{scratch_root(spark)}/lexiframe/{purpose}-{uuid.uuid4().hex}"
+    path = f"{scratch_root(spark)}/lexiframe/{purpose}-{uuid.uuid4().hex}"
+    _own_folders.add(path)
+    return path

@@ -123,6 +123,10 @@ def test_resume_after_a_failed_final_stage(spark, tables, workdir):
     jobs.resume_word_frequency(spark, saved_dir, out, remove_saved=True)
     assert read_part_lines(out)[:2] == ["dog\t3", "the\t3"]
     assert not fs.exists(spark, saved_dir)
+    own = jobs.save_word_counts(spark, tables["plot_lines"], saved_dir=os.path.join(workdir, "own_counts"))
+    with pytest.raises(ValueError, match="not made by this run"):
+        jobs.resume_word_frequency(spark, own, out, remove_saved=True)
+    assert fs.exists(spark, own)
 
 
 def test_jobs_read_raw_text_files(spark, tables, workdir):
