@@ -11,13 +11,15 @@ def _line_key(line):
 
 
 def drop_boilerplate_lines(
-    documents: DataFrame, site: str = "source", text: str = "text", max_share: float = 0.1, min_pages: int = 5
+    documents: DataFrame, site: str = "source", text: str = "text", max_share: float = 0.05, min_pages: int = 5
 ) -> DataFrame:
     """Drop lines found on more than ``max_share`` of their site's pages.
 
     A site's pages are its distinct texts, so that copies of one page don't turn
     its lines into boilerplate, and a line must stand on at least ``min_pages``
-    of them. Lines are compared without outer spaces; blank lines stay.
+    of them. The default share lies well below that of a header or footer which
+    only some of a site's pages carry. Lines are compared without outer spaces;
+    blank lines stay.
 
     Returns every input row with its columns, the text without those lines, and
     ``n_lines_dropped`` (a column of that name is replaced). A text that loses

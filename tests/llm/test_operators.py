@@ -74,6 +74,15 @@ def test_boilerplate_is_relative_to_the_site(spark):
     assert result[11].text == "menu\nown 11" and result[20].text == "menu" and result[21].text is None
 
 
+def test_boilerplate_on_a_twelfth_of_the_pages_is_dropped(spark):
+    rows = [(i, f"footer 0\nown {i}\nquoted {i % 50}" if i % 25 == 0 else f"own {i}\nquoted {i % 50}", "a") for i in range(100)]
+    rows += [(i, f"own {i}\nfooter 0", "a") for i in range(100, 104)]
+    result = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    cleaned = line_dedup.drop_boilerplate_lines(result).collect()
+    assert not any("footer" in r.text for r in cleaned) and sum(r.n_lines_dropped for r in cleaned) == 8
+    assert all(f"own {r.doc_id}" in r.text for r in cleaned) and sum("quoted" in r.text for r in cleaned) == 100
+
+
 def test_near_duplicate_groups_equal_all_pairs(spark, texts):
     sets = []
     for text in texts:
