@@ -1,7 +1,7 @@
 """Search for copies of benchmark items in training texts, edited ones included.
 
-Rare word n-grams of the items are seeds. Where a text holds some, its passage
-is aligned with the item by Smith-Waterman, so that replaced, missing and added
+Word n-grams of the items are seeds. Where a text holds one, its passage is
+aligned with the item by Smith-Waterman, so that replaced, missing and added
 words cost a little and don't hide the copy.
 """
 
@@ -77,25 +77,33 @@ def alignment_score(passage: np.ndarray, item: np.ndarray) -> float:
     return best / len(item)
 
 
-def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        pairs = zip(batch.column("passage").to_pylist(), batch.column("item").to_pylist(), strict=True)
-        scores = [alignment_score(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)) for x, y in pairs]
-        yield pa.RecordBatch.from_arrays([batch.column("passage_key"), batch.column("item_id"), pa.array(scores, pa.float64())], names=["passage_key", "item_id", "score"])
+def _align(min_score: float):
+    """Pairs that score ``min_score``; a pair is aligned only if the passage has enough of the item's words for it."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, scores = [], []
+            for row, pair in enumerate(zip(batch.column("passage").to_pylist(), batch.column("item").to_pylist(), strict=True)):
+                passage, item = (np.frombuffer(x, np.uint64) for x in pair)
+                if np.isin(item, passage).mean() >= min_score and (score := alignment_score(passage, item)) >= min_score:
+                    rows.append(row)
+                    scores.append(score)
+            found = batch.select(["passage_key", "item_id"]).take(pa.array(rows, pa.int64()))
+            yield pa.RecordBatch.from_arrays([*found.columns, pa.array(scores, pa.float64())], names=["passage_key", "item_id", "score"])
+
+    return run
 
 
 def find_benchmark_copies(
-    documents: DataFrame, benchmark: DataFrame, text: str = "text", seed_words: int = 4, min_score: float = 0.6, common: int = 20
+    documents: DataFrame, benchmark: DataFrame, text: str = "text", seed_words: int = 4, min_score: float = 0.6
 ) -> DataFrame:
     """Rows ``(<other columns of documents>, item_id, score)``, one per text and copied item.
 
     ``benchmark`` has ``item_id`` and ``text``. A seed is an n-gram of
-    ``seed_words`` words (the whole item if it is shorter) that isn't ``common``
-    times as frequent in the corpus as the median n-gram of its item; this
-    leaves out stock phrases however large the corpus is, but not the words of
-    an item that was copied many times. Null and empty texts and items match
-    nothing. Repeated rows of documents
-    count once.
+    ``seed_words`` words (the whole item if it is shorter). Every distinct passage
+    that shares a seed with an item is compared with it, however frequent the seed
+    is: a copy that itself stands in many texts makes its own seeds frequent. Null
+    and empty texts and items match nothing. Repeated rows of documents count once.
     """
     rest = [k for k in documents.columns if k != text]
     packed = documents.select(F.struct(F.lit(True).alias("_row"), *[F.col(f"`{k}`") for k in rest]).alias("rest"), F.col(text).alias("text"))
@@ -109,14 +117,9 @@ def find_benchmark_copies(
     passages = passages.withColumn("passage_key", F.xxhash64("passage")).checkpoint()
     distinct = passages.dropDuplicates(["passage_key"]).select("passage_key", "passage", "passage_grams")
 
-    uses = passages.select(F.explode("passage_grams").alias("gram")).groupBy("gram").count()
-    used = seeds.join(uses, "gram")
-    usual = used.groupBy("item_id").agg(F.percentile("count", F.lit(0.5)).alias("usual"))
-    rare = used.join(usual, "item_id").where(F.col("count") <= common * F.col("usual")).select("item_id", "gram")
-    met = distinct.select("passage_key", F.explode("passage_grams").alias("gram")).join(rare, "gram").select("passage_key", "item_id").distinct()
+    met = distinct.select("passage_key", F.explode("passage_grams").alias("gram")).join(seeds, "gram").select("passage_key", "item_id").distinct()
     pairs = met.join(distinct.select("passage_key", "passage"), "passage_key").join(items.select("item_id", "item"), "item_id")
-    scored = pairs.mapInArrow(_align, f"passage_key bigint, item_id {benchmark.schema['item_id'].dataType.simpleString()}, score double")
-    copies = scored.where(F.col("score") >= min_score)
+    copies = pairs.mapInArrow(_align(min_score), f"passage_key bigint, item_id {benchmark.schema['item_id'].dataType.simpleString()}, score double")
     best = passages.select("rest", "passage_key").join(copies, "passage_key").groupBy("rest", "item_id").agg(F.max("score").alias("score"))
     return best.select(*[F.col("rest")[k].alias(k) for k in rest], "item_id", "score")
 

@@ -139,6 +139,16 @@ def test_edited_benchmark_copies_are_found(spark):
     assert decontamination.find_benchmark_copies(rows, benchmark.limit(0)).count() == 0
 
 
+def test_an_edited_copy_is_found_however_often_it_stands(spark):
+    rng = random.Random(6)
+    item = invented(rng, 38)
+    edited = " ".join("changed" if i % 6 == 5 else word for i, word in enumerate(item.split()))
+    documents = [item, *(f"{invented(rng, 20)} {edited} {invented(rng, 20)}" for _ in range(25)), " ".join(item.split()[:5])]
+    rows = spark.createDataFrame(list(enumerate(documents)), "doc_id bigint, text string")
+    found = decontamination.find_benchmark_copies(rows, spark.createDataFrame([(1, item)], "item_id bigint, text string")).collect()
+    assert sorted(r.doc_id for r in found) == list(range(26))
+
+
 def test_license_phrases_and_notices(spark):
     rows = [(0, "All rights\nRESERVED. cc-by, (cc by)"), (1, "Licensed under the Apache License, Version 2.0"), (2, "rights reserved all"), (3, None)]
     found = {r.doc_id: r for r in licenses.scan_licenses(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
