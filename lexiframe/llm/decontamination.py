@@ -95,15 +95,18 @@ def _align(min_score: float):
 
 
 def find_benchmark_copies(
-    documents: DataFrame, benchmark: DataFrame, text: str = "text", seed_words: int = 4, min_score: float = 0.6
+    documents: DataFrame, benchmark: DataFrame, text: str = "text", seed_words: int = 3, min_score: float = 0.6
 ) -> DataFrame:
     """Rows ``(<other columns of documents>, item_id, score)``, one per text and copied item.
 
     ``benchmark`` has ``item_id`` and ``text``. A seed is an n-gram of
     ``seed_words`` words (the whole item if it is shorter). Every distinct passage
     that shares a seed with an item is compared with it, however frequent the seed
-    is: a copy that itself stands in many texts makes its own seeds frequent. Null
-    and empty texts and items match nothing. Repeated rows of documents count once.
+    is: a copy that itself stands in many texts makes its own seeds frequent. With
+    seeds of 3 words, a copy of 11 words or more that reaches a score of 0.6 by
+    replaced words alone always keeps a seed; one with a word added after every
+    second word keeps none and is missed. Null and empty texts and items match
+    nothing. Repeated rows of documents count once.
     """
     rest = [k for k in documents.columns if k != text]
     packed = documents.select(F.struct(F.lit(True).alias("_row"), *[F.col(f"`{k}`") for k in rest]).alias("rest"), F.col(text).alias("text"))

@@ -149,6 +149,13 @@ def test_an_edited_copy_is_found_however_often_it_stands(spark):
     assert sorted(r.doc_id for r in found) == list(range(26))
 
 
+def test_a_copy_with_every_fourth_word_replaced_is_found(spark):
+    item = invented(random.Random(7), 38)
+    edited = " ".join("changed" if i % 4 == 3 else word for i, word in enumerate(item.split()))
+    found = decontamination.find_benchmark_copies(spark.createDataFrame([(0, edited)], "doc_id bigint, text string"), spark.createDataFrame([(1, item)], "item_id bigint, text string"))
+    assert [round(r.score, 3) for r in found.collect()] == [0.645]
+
+
 def test_license_phrases_and_notices(spark):
     rows = [(0, "All rights\nRESERVED. cc-by, (cc by)"), (1, "Licensed under the Apache License, Version 2.0"), (2, "rights reserved all"), (3, None)]
     found = {r.doc_id: r for r in licenses.scan_licenses(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
