@@ -27,21 +27,21 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
-def _codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add each vector's direction, rounded to a signed byte per component."""
+def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add each vector's direction as bytes, a float per component: near copies differ too little for fewer bits."""
     for batch in batches:
         vectors = _matrix(batch.column("vector"))
         vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
-        codes = np.rint(127 * vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.int8)
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([c.tobytes() for c in codes], pa.binary())], names=[*batch.schema.names, "code"])
+        units = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([u.tobytes() for u in units], pa.binary())], names=[*batch.schema.names, "unit"])
 
 
-def _decoded(codes) -> np.ndarray:
-    return np.frombuffer(b"".join(codes), np.int8).reshape(len(codes), -1).astype(np.float32) / 127
+def _stacked(units) -> np.ndarray:
+    return np.frombuffer(b"".join(units), np.float32).reshape(len(units), -1)
 
 
 def distinct_vectors(vectors: DataFrame, vec_id: str, vector: str, copies: int) -> DataFrame:
-    """``(node, ids, vector, code)``: each usable vector once, with its ``copies`` smallest ids.
+    """``(node, ids, vector, unit)``: each usable vector once, with its ``copies`` smallest ids.
 
     Nulls, zero vectors and those with a null or non-finite component are left
     out, and so are vectors of another length than the most frequent one.
@@ -53,7 +53,7 @@ def distinct_vectors(vectors: DataFrame, vec_id: str, vector: str, copies: int)
     usable = usable.where(F.size("vector") == (length["n"] if length else 0)).withColumn("key", F.xxhash64("vector"))
     ranked = usable.withColumn("rank", F.row_number().over(Window.partitionBy("key").orderBy("id"))).where(F.col("rank") <= copies)
     nodes = ranked.groupBy("key").agg(F.min("id").alias("node"), F.sort_array(F.collect_list("id")).alias("ids"), F.first("vector").alias("vector"))
-    return nodes.drop("key").mapInArrow(_codes, "node bigint, ids array<bigint>, vector array<double>, code binary")
+    return nodes.drop("key").mapInArrow(_units, "node bigint, ids array<bigint>, vector array<double>, unit binary")
 
 
 def _best(links: DataFrame, k: int, by: str = "node", other: str = "near") -> DataFrame:
@@ -63,7 +63,7 @@ def _best(links: DataFrame, k: int, by: str = "node", other: str = "near") -> Da
 
 def _compare_group(k: int):
     def run(group: pd.DataFrame) -> pd.DataFrame:
-        vectors, nodes = _decoded(group["code"].tolist()), group["node"].to_numpy()
+        vectors, nodes = _stacked(group["unit"].tolist()), group["node"].to_numpy()
         sims, most = vectors @ vectors.T, min(k, len(nodes) - 1)
         np.fill_diagonal(sims, -2)
         near = np.argpartition(-sims, most, axis=1)[:, :most]
@@ -75,21 +75,30 @@ def _compare_group(k: int):
 def _first_graph(nodes: DataFrame, k: int, splits: int) -> DataFrame:
     """Links within groups of vectors that lie on the same sides of random planes.
 
-    Every vector is in one group of each of ``splits`` such splits; a group has at
-    most about ``2 * _GROUP`` vectors, however many lie on the same sides.
+    Every vector is in one group of each of ``splits`` such splits. Planes through
+    the origin don't part a dense group of vectors, so sides with too many vectors are
+    split again at their own medians. What is still too large is dealt by a hash,
+    in each split anew; a group has at most about ``2 * _GROUP`` vectors.
     """
     n_planes = max(0, int(np.log2(max(nodes.count() / _GROUP, 1))))
 
     def sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            vectors, rng = _decoded(batch.column("code").to_pylist()), np.random.default_rng(0)
+            vectors, rng = _stacked(batch.column("unit").to_pylist()), np.random.default_rng(0)
             for turn in range(splits):
-                side = ((vectors @ rng.standard_normal((vectors.shape[1], n_planes)) > 0) << np.arange(n_planes)).sum(axis=1)
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(side + (turn << n_planes), pa.int64())], names=["node", "code", "side"])
-
-    placed = nodes.select("node", "code").mapInArrow(sides, "node bigint, code binary, side bigint").checkpoint()
-    sizes = placed.groupBy("side").agg(F.ceil(F.count("*") / (2 * _GROUP)).alias("parts"))
-    dealt = placed.join(sizes, "side").withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
+                along = vectors @ rng.standard_normal((vectors.shape[1], 2 * n_planes))
+                side = ((along[:, :n_planes] > 0) << np.arange(n_planes)).sum(axis=1)
+                columns = [pa.array(side + (turn << n_planes), pa.int64()), pa.array(list(along[:, n_planes:]), pa.list_(pa.float64()))]
+                yield pa.RecordBatch.from_arrays([*batch.columns, *columns], names=["node", "unit", "side", "along"])
+
+    parts = F.ceil(F.count("*") / (2 * _GROUP))
+    placed = nodes.select("node", "unit").mapInArrow(sides, "node bigint, unit binary, side bigint, along array<double>").checkpoint()
+    medians = F.array(*[F.percentile_approx(F.col("along")[i], 0.5, 1000) for i in range(n_planes)]).cast("array<double>")
+    middles = placed.groupBy("side").agg(F.ceil(F.log2(parts)).alias("cuts"), medians.alias("middle"))
+    above = F.transform(F.slice(F.zip_with("along", "middle", lambda x, m: x > m), 1, F.col("cuts").cast("int")), lambda x: x.cast("string"))
+    halved = placed.join(middles, "side").select("node", "unit", F.xxhash64("side", F.array_join(above, "")).alias("side"))
+    sizes = halved.groupBy("side").agg(parts.alias("parts"))
+    dealt = halved.join(sizes, "side").withColumn("part", F.pmod(F.xxhash64("node", "side"), "parts"))
     links = dealt.groupBy("side", "part").applyInPandas(_compare_group(k), _LINKS)
     return _best(links.groupBy("node", "near").agg(F.max("sim").alias("sim")), k).checkpoint()
 
@@ -108,7 +117,7 @@ def _compare_surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
             size = np.diff(around.offsets.to_numpy())
             members = around.flatten()
             node, worst = (members.field(k).to_numpy(zero_copy_only=False) for k in ("near", "worst"))
-            unit = _decoded(members.field("code").to_pylist())
+            unit = _stacked(members.field("unit").to_pylist())
             at = np.minimum(np.cumsum(size)[:, None] - size[:, None] + np.arange(size.max()), len(node) - 1)
             real = np.arange(size.max()) < size[:, None]
             sims = unit[at] @ unit[at].transpose(0, 2, 1)
@@ -127,8 +136,8 @@ def neighbour_graph(nodes: DataFrame, k: int = 24, splits: int = 16, rounds: int
     graph = _first_graph(nodes, k, splits)
     for _ in range(rounds):
         worst = graph.groupBy("node").agg(F.when(F.count("*") >= k, F.min("sim")).otherwise(F.lit(-2.0)).cast("float").alias("worst"))
-        known = nodes.select(F.col("node").alias("near"), "code").join(worst.withColumnRenamed("node", "near"), "near")
-        around = _around(graph, k).select("node", "near").join(known, "near").groupBy("node").agg(F.collect_list(F.struct("near", "worst", "code")).alias("around"))
+        known = nodes.select(F.col("node").alias("near"), "unit").join(worst.withColumnRenamed("node", "near"), "near")
+        around = _around(graph, k).select("node", "near").join(known, "near").groupBy("node").agg(F.collect_list(F.struct("near", "worst", "unit")).alias("around"))
         found = around.select("around").mapInArrow(_compare_surroundings, _LINKS)
         better = _best(graph.union(found).groupBy("node", "near").agg(F.max("sim").alias("sim")), k).checkpoint()
         changed = better.join(graph, ["node", "near"], "left_anti").count()
@@ -140,7 +149,7 @@ def neighbour_graph(nodes: DataFrame, k: int = 24, splits: int = 16, rounds: int
 
 def _score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sims = (_decoded(batch.column("a").to_pylist()) * _decoded(batch.column("b").to_pylist())).sum(axis=1)
+        sims = (_stacked(batch.column("a").to_pylist()) * _stacked(batch.column("b").to_pylist())).sum(axis=1)
         yield pa.RecordBatch.from_arrays([batch.column("query_id"), batch.column("near"), pa.array(sims)], names=["query_id", "near", "sim"])
 
 
@@ -155,15 +164,15 @@ def _exact_score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def search(queries: DataFrame, nodes: DataFrame, graph: DataFrame, beam: int = 64, entries: int = 256, steps: int = 12) -> DataFrame:
     """``(query_id, near, sim)``: the ``beam`` best nodes that a greedy walk finds for each query.
 
-    ``queries`` has ``query_id``, ``vector``, ``code`` and ``start``, a node to begin
+    ``queries`` has ``query_id``, ``vector``, ``unit`` and ``start``, a node to begin
     at or null. All queries also begin at the ``entries`` nodes that come first by hash.
     In each step the neighbours of all new nodes of the beam are scored; the walk
     ends when no beam changes, or after ``steps``.
     """
     k = graph.groupBy("node").count().agg(F.max("count")).first()[0] or 1
     ways = _around(graph, k).select("node", F.col("near").alias("next")).checkpoint()
-    vectors = nodes.select(F.col("node").alias("near"), F.col("code").alias("b"))
-    asked = queries.select("query_id", F.col("code").alias("a"))
+    vectors = nodes.select(F.col("node").alias("near"), F.col("unit").alias("b"))
+    asked = queries.select("query_id", F.col("unit").alias("a"))
     score = lambda pairs: pairs.join(asked, "query_id").join(vectors, "near").select("query_id", "near", "a", "b").mapInArrow(_score, "query_id bigint, near bigint, sim float")
 
     first = nodes.select(F.col("node").alias("near")).orderBy(F.xxhash64("node")).limit(entries)
@@ -191,7 +200,7 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 5, vec_id: str = "
     nodes = distinct_vectors(vectors, vec_id, vector, k + 1).checkpoint()
     graph = neighbour_graph(nodes)
     asked = vectors.where(is_query).select(F.col(vec_id).cast("long").alias("query_id"), F.xxhash64(F.col(vector).cast("array<double>")).alias("key")).distinct()
-    queries = asked.join(nodes.withColumn("key", F.xxhash64("vector")), "key").select("query_id", "vector", "code", F.col("node").alias("start")).checkpoint()
+    queries = asked.join(nodes.withColumn("key", F.xxhash64("vector")), "key").select("query_id", "vector", "unit", F.col("node").alias("start")).checkpoint()
     found = search(queries, nodes, graph).join(nodes.select(F.col("node").alias("near"), F.explode(F.array_distinct("ids")).alias("vec_id")), "near")
     order = Window.partitionBy("query_id").orderBy(F.desc("sim"), "vec_id")
     ranked = found.where("vec_id <> query_id").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

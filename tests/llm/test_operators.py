@@ -206,3 +206,14 @@ def test_neighbours_reach_high_recall(spark):
     assert hits >= 0.9 * 5 * 60 and set(Counter(r.query_id for r in found).values()) == {5} and max(r.query_id for r in found) < 3000
 
 
+
+
+def test_neighbours_among_near_copies_reach_high_recall(spark):
+    rng = np.random.default_rng(1)
+    vectors = rng.standard_normal((3000, 64)).astype(np.float32)
+    vectors[:1000] = vectors[0] + 0.07 * rng.standard_normal((1000, 64))
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    found = neighbours.nearest_neighbours(spark.createDataFrame(rows, "vec_id bigint, embedding array<float>"), F.col("vec_id") % 50 == 0).collect()
+    unit = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    nearest = {q: set(np.argsort(-(unit @ unit[q]))[1:6].tolist()) for q in range(0, 1000, 50)}
+    assert sum(r.vec_id in nearest.get(r.query_id, ()) for r in found) >= 0.9 * 5 * len(nearest)
