@@ -104,9 +104,40 @@ def parse(html: str) -> Node:
         if tag not in _VOID and not match[3].endswith("/"):
             stack.append(node)
     stack[-1].parts.append(html[at:])
+    _free_wrappers(root)
     return root
 
 
+def _free_wrappers(root: Node) -> None:
+    """Take the names of parts beside the content from elements that hold the content.
+
+    These are articles themselves, what stands around the longest one, and what
+    holds over nine tenths of the page's text. Comments are often articles too, so
+    an article alone doesn't free the part around it.
+    """
+    sizes: dict[int, int] = {}
+    longest: tuple[int, list[Node]] = (0, [])
+
+    def weigh(node: Node, above: list[Node]) -> int:
+        nonlocal longest
+        way = [*above, node]
+        sizes[id(node)] = size = sum(len(p.strip()) if isinstance(p, str) else weigh(p, way) for p in node.parts)
+        if _is_declared(node) and size > longest[0]:
+            longest = size, way
+        return size
+
+    def free(node: Node) -> None:
+        if _is_declared(node) or id(node) in around or 10 * sizes[id(node)] > 9 * sizes[id(root)]:
+            node.names -= _BESIDE
+            node.tag = "div" if node.tag in _ASIDE else node.tag
+        for child in node.children:
+            free(child)
+
+    weigh(root, [])
+    around = set(map(id, longest[1]))
+    free(root)
+
+
 def blocks(node: Node) -> list[str]:
     """The blocks of text below a node, without the parts beside the content."""
     found, line = [], []

@@ -192,6 +192,13 @@ def test_main_text_of_pages_with_and_without_article(spark):
     assert found[7] == "T7\n\nOne & two 7\n\nThree7" and found[50] == "a b" and found[51] == "plain" and found[52] == found[53] == ""
 
 
+def test_wrappers_named_like_side_parts_keep_their_article():
+    side = "<div class=sidebar>Links</div><section class=comments><article class=comment>me too</article></section>"
+    for page in ("<div class='site has-sidebar'><article>{}</article>{}</div>", "<article class='post category-social'>{}</article>{}", "<form><main>{}</main>{}</form>"):
+        assert main_text.extract(page.format("<p>The whole article", side)) == "The whole article"
+    assert main_text.extract("<form><div class=text><p>No article element here</div></form>") == "No article element here"
+
+
 def test_neighbours_reach_high_recall(spark):
     vectors = np.random.default_rng(0).standard_normal((3000, 16)).astype(np.float32)
     vectors[100:140] = vectors[0]
