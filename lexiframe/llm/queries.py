@@ -3,11 +3,26 @@
 from __future__ import annotations
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexiframe.llm import decontamination, language_id, licenses, line_dedup, main_text, neighbours, ngram_join, pieces, pii, repeated_text
+from lexiframe.llm import (
+    decontamination,
+    exact_copies,
+    filter_audit,
+    language_id,
+    licenses,
+    line_dedup,
+    main_text,
+    neighbours,
+    ngram_join,
+    pieces,
+    pii,
+    ranked_search,
+    repeated_text,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -89,3 +104,22 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest vectors of every fiftieth embedding."""
     return neighbours.nearest_neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each quality filter removes from every source, at each step of every order."""
+    documents = _table(spark, folder, "documents").select("doc_id", "source", "text")
+    return filter_audit.audit_filters(documents, _table(spark, folder, "labels"))
+
+
+def exact_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the one that stands for all texts equal to its own but for A-Z or a-z."""
+    text = F.translate(F.coalesce("text", F.lit("")), ascii_uppercase, ascii_lowercase)
+    documents = _table(spark, folder, "documents").select("doc_id", text.alias("text"))
+    found = exact_copies.find_exact_copies(documents.withColumn("text_sha256", F.sha2("text", 256)))
+    return found.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.search_ranked(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
