@@ -4,8 +4,9 @@ Subpackages:
 
 * ``functions`` - column expressions: line layouts, tokenizers, renderers
 * ``sources``   - landed-line readers, field projection, stop list, saved
-  counts, text sinks and versioned result tables
-* ``operators`` - tokenize, count, index, rank, cogroup, sketches, reports
-* ``plans``     - the corpus queries, end-to-end jobs and incremental merges
+  counts, text sinks and results kept by batch
+* ``operators`` - tokenize, count, index and search, rank, cogroup, casts,
+  genres, topics, sketches, reports
+* ``plans``     - the corpus queries and analyses, end-to-end jobs and incremental merges
 * ``streaming`` - the same results kept current while files land
 """

@@ -123,8 +123,7 @@ def main(argv: list[str] | None = None) -> int:
             )
         query.awaitTermination()
     elif args.job == "merge-new-files":
-        version = incremental.merge_new_files(spark, args.landing, args.table, args.per_document)
-        print(version)
+        incremental.merge_new_files(spark, args.landing, args.table, args.per_document)
     return 0
 
 

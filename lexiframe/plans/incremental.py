@@ -1,124 +1,35 @@
-"""Incremental batch merges of newly landed plot summary files.
+"""Incremental merges of newly landed plot summary files.
 
-Each run lists the landing folder, reads only the Parquet files that no
-earlier run read, keeps the rows of files (by ``file_name``) not yet merged,
-counts them, and adds the counts to the stored table: existing keys get their
-counts added, new keys are inserted. The run's counts, its lists of read and
-merged files and its malformed lines are
-published together as one version of a :class:`VersionedTable`, so the
-record of merged files changes atomically with the data. A run that stops
-before publishing leaves the previous version in force, and running again
-merges the same files once. A redelivered copy has another file name and is
-merged like any other file.
-
-Most runs publish only their own counts, so a run costs as much as the new
-files; every few runs the table is compacted into one full version, so a
-reader adds up a bounded number of deltas.
+Each run is a stream that takes the files landed since the last run and ends. Spark
+records in the table's own ``_progress`` folder which files a run takes, before it counts
+them; a run that stops midway is repeated by the next one with the same files and
+replaces what it left. So every file is merged once. A redelivered copy has another name
+and is merged like any other file. A run costs as much as the new files.
 """
 
 from __future__ import annotations
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from lexiframe.functions import text as tx
-from lexiframe.operators import counting, tokenize
-from lexiframe.sources import documents
-from lexiframe.sources.lines import read_lines
-from lexiframe.sources.versioned import DELTA, FULL, VersionedTable
-
-WORD_KEYS, WORD_VALUE = ["word"], "n"
-TERM_KEYS, TERM_VALUE = ["word", "doc_id"], "tf"
-
-
-def _word_counts(lines: DataFrame) -> DataFrame:
-    docs = documents.read_documents(lines, tx.NORMALIZED, "drop", blank_text=False)
-    return counting.count_by_word(tokenize.tokenize_normalized(docs))
-
-
-def _term_frequencies(lines: DataFrame) -> DataFrame:
-    docs = documents.read_documents(lines, tx.NORMALIZED, "drop", blank_text=False)
-    return counting.term_frequency(tokenize.tokenize_normalized(docs)).select("word", "doc_id", "tf")
-
-
-# Every this many runs the merge writes the whole table (a compaction);
-# the runs between write only their own counts.
-COMPACT_EVERY = 8
-
-
-def fold_counts(keys: list[str], value: str):
-    """Fold for count tables: add ``value`` by ``keys``."""
-
-    def fold(df: DataFrame) -> DataFrame:
-        return counting.merge_counts(df, keys=keys, value=value)
-
-    return fold
-
 
-def landed_since(spark: SparkSession, landing: str, table_root: str) -> list[str]:
-    """The Parquet files of ``landing`` that no published run has read."""
-    paths = [unquote(uri) for uri in read_lines(spark, landing).inputFiles()]
-    landed = spark.createDataFrame([(p,) for p in paths], "path string")
-    known = VersionedTable(spark, table_root).read_parts("landed")
-    return [r["path"] for r in (landed if known is None else landed.join(known, "path", "left_anti")).collect()]
+from lexiframe.sources.batches import read_batches
+from lexiframe.streaming import jobs as streams
 
 
-def merge_new_files(
-    spark: SparkSession,
-    landing: str,
-    table_root: str,
-    per_document: bool,
-    compact_every: int = COMPACT_EVERY,
-) -> int:
-    """Merge the files landed in the folder ``landing`` since the last run into the table at ``table_root``.
+def merge_new_files(spark: SparkSession, landing: str, table_root: str, per_document: bool) -> None:
+    """Add the counts of the files landed in ``landing`` since the last run to a stored table.
 
-    ``per_document`` picks the stored table: ``(word, doc_id, tf)`` when
-    true, ``(word, n)`` otherwise. Most runs publish only their own counts
-    and list of files (a delta, as large as the new data); every
-    ``compact_every``-th run publishes the whole table. Returns the version
-    in force afterwards; it is unchanged when no new file was found.
+    ``per_document`` picks the table: ``(word, doc_id, tf)`` when true, ``(word, n)``
+    otherwise. Without new files nothing changes.
     """
-    table = VersionedTable(spark, table_root)
-    keys, value = (TERM_KEYS, TERM_VALUE) if per_document else (WORD_KEYS, WORD_VALUE)
-    fold = fold_counts(keys, value)
-    merged_files, known = table.read_parts("files"), table.read_parts("landed")
-    paths = landed_since(spark, landing, table_root)
-    if not paths:
-        return table.latest_version()
-    new_lines = read_lines(spark, *paths)
-    if merged_files is not None:
-        new_lines = new_lines.join(merged_files, "file_name", "left_anti")
-    landed = spark.createDataFrame([(p,) for p in paths], "path string")
-    new_files = new_lines.select("file_name").distinct()
-    delta = _term_frequencies(new_lines) if per_document else _word_counts(new_lines)
-    number = table.latest_version() + 1
-    quarantine = documents.malformed_document_lines(new_lines, (tx.NORMALIZED,))
-    if number == 1 or table.deltas_since_full() + 1 >= compact_every:
-        data = table.compacted(delta, fold)
-        files = new_files if merged_files is None else merged_files.unionByName(new_files)
-        landed = landed if known is None else known.unionByName(landed)
-        table.commit(number, {"data": data, "files": files, "landed": landed, "quarantine": quarantine}, FULL)
-    else:
-        table.commit(number, {"data": delta, "files": new_files, "landed": landed, "quarantine": quarantine}, DELTA)
-    return number
+    start = streams.start_term_frequency if per_document else streams.start_word_frequency
+    start(spark, landing, table_root, f"{table_root}/_progress", max_files=None).awaitTermination()
 
 
 def stored_table(spark: SparkSession, table_root: str, per_document: bool) -> DataFrame:
-    """The stored table as of its newest version; empty before the first merge."""
-    keys, value = (TERM_KEYS, TERM_VALUE) if per_document else (WORD_KEYS, WORD_VALUE)
-    current = VersionedTable(spark, table_root).snapshot(fold_counts(keys, value))
-    if current is not None:
-        return current.select(*keys, value)
-    schema = "word string, doc_id bigint, tf bigint" if per_document else "word string, n bigint"
-    return spark.createDataFrame([], schema)
+    """The counts of all merged files; empty before the first merge."""
+    return (streams.current_term_frequencies if per_document else streams.current_word_counts)(spark, table_root)
 
 
 def quarantined_lines(spark: SparkSession, table_root: str) -> DataFrame:
-    """Malformed lines set aside by all published runs."""
-    table = VersionedTable(spark, table_root)
-    bad = table.read_parts("quarantine", table.versions())
-    if bad is None:
-        return spark.createDataFrame([], "file_name string, byte_offset bigint, line string, mode string")
-    return bad.select(F.col("file_name"), "byte_offset", "line", "mode")
+    """Malformed lines that the merges set aside."""
+    return read_batches(spark, table_root, "quarantine", "file_name string, byte_offset bigint, line string, mode string")

@@ -39,24 +39,6 @@ def delete(spark: SparkSession, path: str) -> None:
     fs.delete(hpath, True)
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small ASCII file, failing if it already exists."""
-    fs, hpath = _path(spark, path)
-    stream = fs.create(hpath, False)
-    stream.writeBytes(text)
-    stream.close()
-
-
-def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a small text file."""
-    fs, hpath = _path(spark, path)
-    stream = fs.open(hpath)
-    try:
-        return str(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
-    finally:
-        stream.close()
-
-
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the direct children of a folder; empty when it is absent."""
     fs, hpath = _path(spark, path)

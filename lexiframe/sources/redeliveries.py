@@ -6,12 +6,17 @@ A redelivery is named like its original with ``-redelivered`` before the final
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _ENDING = "-redelivered\\.txt$"
 
 
+def original_name(file_name: Column | str) -> Column:
+    """The name of the file that a redelivery repeats; other names stay as they are."""
+    return F.regexp_replace(file_name, _ENDING, ".txt")
+
+
 def redelivered_files(lines: DataFrame) -> DataFrame:
     """``(file_name, original, n_rows)`` of the files that only repeat another's beginning.
 
@@ -21,7 +26,7 @@ def redelivered_files(lines: DataFrame) -> DataFrame:
     place = ["file_name", "byte_offset", "line"]
     copies = lines.where(F.col("file_name").rlike(_ENDING)).groupBy(*place).agg(F.count("*").alias("n"))
     files = copies.groupBy("file_name").agg(F.max("byte_offset").alias("last"), F.sum("n").alias("n_rows"))
-    files = files.withColumn("original", F.regexp_replace("file_name", _ENDING, ".txt"))
+    files = files.withColumn("original", original_name("file_name"))
 
     wanted = files.select(F.col("file_name").alias("copy"), "original", "last")
     matches = (F.col("file_name") == F.col("original")) & (F.col("byte_offset") <= F.col("last"))

@@ -5,15 +5,14 @@ folder; the file source picks them up oldest first, ``max_files`` per
 micro-batch. Each micro-batch is handled by ``foreachBatch``:
 
 1. its counts (or cogroup lists) are computed from the batch alone,
-2. they are published as version ``batch_id + 1`` of the stored result, a
-   :class:`VersionedTable`, together with the batch's malformed lines: as
-   a delta that readers fold into the table, or, every ``compact_every``
-   batches, as the whole table with all deltas folded in.
+2. they and the batch's malformed lines are written as the batch's own Parquet
+   folders, see :mod:`lexiframe.sources.batches`; readers add them up by key.
 
 Exactly once: Spark's checkpoint replays an unfinished batch with the same
-id and the same files after a restart, and a batch whose version is already
-published is skipped, so no row is lost or counted twice. The stored table
-is the only state; no streaming state store is used.
+number and the same files after a restart, and the replay replaces the batch's
+folders, so no row is lost or counted twice.
+
+:func:`start_drop_repeated_lines` keeps what it has seen in Spark's state store instead.
 """
 
 from __future__ import annotations
@@ -22,62 +21,45 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lexiframe.functions import text as tx
 from lexiframe.operators import cogroup as cg
 from lexiframe.operators import counting, tokenize
-from lexiframe.sources import documents, stopwords, tsv
+from lexiframe.sources import documents, redeliveries, stopwords, tsv
+from lexiframe.sources.batches import read_batches, write_batch
 from lexiframe.sources.lines import LINES_SCHEMA, read_lines
-from lexiframe.sources.versioned import DELTA, FULL, VersionedTable
-
-
-def landed_stream(spark: SparkSession, landing_dir: str, max_files: int = 1) -> DataFrame:
-    """Stream of landed lines from ``landing_dir``, oldest file first."""
-    return (
-        spark.readStream.schema(LINES_SCHEMA)
-        .option("maxFilesPerTrigger", max_files)
-        .parquet(landing_dir)
-    )
 
 
-# Every this many micro-batches the stored result is written whole (a
-# compaction); the batches between write only their own changes.
-COMPACT_EVERY = 8
+def landed_stream(spark: SparkSession, landing_dir: str, max_files: int | None = 1) -> DataFrame:
+    """Stream of landed lines from ``landing_dir``, oldest file first, ``max_files`` at a time."""
+    reader = spark.readStream.schema(LINES_SCHEMA)
+    return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(landing_dir)
 
 
 def _merger(
-    table_root: str,
-    delta: Callable[[DataFrame], DataFrame],
-    fold: Callable[[DataFrame], DataFrame],
-    quarantine: Callable[[DataFrame], DataFrame],
-    compact_every: int,
+    table_root: str, counts: Callable[[DataFrame], DataFrame], quarantine: Callable[[DataFrame], DataFrame]
 ) -> Callable[[DataFrame, int], None]:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        table = VersionedTable(spark, table_root)
-        number = batch_id + 1
-        stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId") or ""
-        if published := table.version(number):
-            if published.writer != stream:
-                raise RuntimeError(f"{table_root} holds results of another checkpoint; start a new table or use that checkpoint")
-            return
         batch.persist()
         try:
-            change = delta(batch)
-            parts = {"quarantine": quarantine(batch)}
-            if table.latest_version() == 0 or table.deltas_since_full() + 1 >= compact_every:
-                parts["data"] = table.compacted(change, fold)
-                table.commit(number, parts, FULL, stream)
-            else:
-                parts["data"] = change
-                table.commit(number, parts, DELTA, stream)
+            write_batch(counts(batch), table_root, "data", batch_id)
+            write_batch(quarantine(batch), table_root, "quarantine", batch_id)
         finally:
             batch.unpersist()
 
     return handle
 
 
+def _run(writer: DataStreamWriter, checkpoint_dir: str, available_now: bool, processing_time: str | None) -> StreamingQuery:
+    writer = writer.option("checkpointLocation", checkpoint_dir)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    return writer.start()
+
+
 def _start(
     stream: DataFrame,
     handler: Callable[[DataFrame, int], None],
@@ -85,12 +67,7 @@ def _start(
     available_now: bool,
     processing_time: str | None,
 ) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint_dir)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    return _run(stream.writeStream.foreachBatch(handler), checkpoint_dir, available_now, processing_time)
 
 
 def _normalized_tokens(batch: DataFrame) -> DataFrame:
@@ -107,23 +84,22 @@ def start_word_frequency(
     table_root: str,
     checkpoint_dir: str,
     stop_list: str | None = None,
-    max_files: int = 1,
+    max_files: int | None = 1,
     available_now: bool = True,
     processing_time: str | None = None,
-    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Keep ``(word, n)`` current; with ``stop_list`` its entries are left out."""
     stop = None
     if stop_list:
         stop = stopwords.read_stopwords(read_lines(spark, stop_list))
 
-    def delta(batch: DataFrame) -> DataFrame:
+    def counts(batch: DataFrame) -> DataFrame:
         tokens = _normalized_tokens(batch)
         if stop is not None:
             tokens = tokenize.remove_stopwords(tokens, stop)
         return counting.count_by_word(tokens)
 
-    handler = _merger(table_root, delta, fold_word_counts, _normalized_quarantine, compact_every)
+    handler = _merger(table_root, counts, _normalized_quarantine)
     return _start(landed_stream(spark, landing_dir, max_files), handler, checkpoint_dir, available_now, processing_time)
 
 
@@ -132,17 +108,16 @@ def start_term_frequency(
     landing_dir: str,
     table_root: str,
     checkpoint_dir: str,
-    max_files: int = 1,
+    max_files: int | None = 1,
     available_now: bool = True,
     processing_time: str | None = None,
-    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Keep ``(word, doc_id, tf)`` current; lines of one id in any batch are one document."""
 
-    def delta(batch: DataFrame) -> DataFrame:
+    def counts(batch: DataFrame) -> DataFrame:
         return counting.term_frequency(_normalized_tokens(batch)).select("word", "doc_id", "tf")
 
-    handler = _merger(table_root, delta, fold_term_frequencies, _normalized_quarantine, compact_every)
+    handler = _merger(table_root, counts, _normalized_quarantine)
     return _start(landed_stream(spark, landing_dir, max_files), handler, checkpoint_dir, available_now, processing_time)
 
 
@@ -151,60 +126,38 @@ def start_total_word_count(
     landing_dir: str,
     table_root: str,
     checkpoint_dir: str,
-    max_files: int = 1,
+    max_files: int | None = 1,
     available_now: bool = True,
     processing_time: str | None = None,
-    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Keep the raw token total current as a one-row ``(n_words)`` table."""
 
-    def delta(batch: DataFrame) -> DataFrame:
+    def counts(batch: DataFrame) -> DataFrame:
         return counting.total_word_count(documents.read_documents(batch, tx.RAW, "drop"))
 
     def quarantine(batch: DataFrame) -> DataFrame:
         return documents.malformed_document_lines(batch, (tx.RAW,))
 
-    handler = _merger(table_root, delta, fold_total, quarantine, compact_every)
+    handler = _merger(table_root, counts, quarantine)
     return _start(landed_stream(spark, landing_dir, max_files), handler, checkpoint_dir, available_now, processing_time)
 
 
-def fold_word_counts(df: DataFrame) -> DataFrame:
-    return counting.merge_counts(df, keys=["word"], value="n")
-
-
-def fold_term_frequencies(df: DataFrame) -> DataFrame:
-    return counting.merge_counts(df, keys=["word", "doc_id"], value="tf")
-
-
-def fold_total(df: DataFrame) -> DataFrame:
-    return counting.merge_counts(df, keys=[], value="n_words")
-
-
-def fold_cogroups(df: DataFrame) -> DataFrame:
-    """Combine the title and actor lists of each key into one sorted row."""
-    return df.groupBy("key").agg(
-        F.sort_array(F.flatten(F.collect_list("left"))).alias("left"),
-        F.sort_array(F.flatten(F.collect_list("right"))).alias("right"),
-    )
-
-
 def start_cogroup_join(
     spark: SparkSession,
     movie_landing: str,
     character_landing: str,
     table_root: str,
     checkpoint_dir: str,
-    max_files: int = 1,
+    max_files: int | None = 1,
     available_now: bool = True,
     processing_time: str | None = None,
-    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Keep ``(key, left, right)`` title and actor lists current from two landings."""
     movies = landed_stream(spark, movie_landing, max_files).withColumn("source", F.lit("movie"))
     characters = landed_stream(spark, character_landing, max_files).withColumn("source", F.lit("character"))
     both = movies.unionByName(characters)
 
-    def delta(batch: DataFrame) -> DataFrame:
+    def counts(batch: DataFrame) -> DataFrame:
         titles = tsv.read_movie_titles(batch.where(F.col("source") == "movie"), "drop")
         actors = tsv.read_character_actors(batch.where(F.col("source") == "character"), "drop")
         return cg.cogroup(titles, actors)
@@ -214,41 +167,57 @@ def start_cogroup_join(
         character_rows = batch.where(F.col("source") == "character").drop("source")
         return tsv.malformed_tsv_lines(movie_rows, character_rows)
 
-    handler = _merger(table_root, delta, fold_cogroups, quarantine, compact_every)
+    handler = _merger(table_root, counts, quarantine)
     return _start(both, handler, checkpoint_dir, available_now, processing_time)
 
 
-def _snapshot(spark: SparkSession, table_root: str, fold, schema: str) -> DataFrame:
-    current = VersionedTable(spark, table_root).snapshot(fold)
-    return current if current is not None else spark.createDataFrame([], schema)
-
-
 def current_word_counts(spark: SparkSession, table_root: str) -> DataFrame:
     """Stored ``(word, n)``; empty before the first batch."""
-    return _snapshot(spark, table_root, fold_word_counts, "word string, n bigint").select("word", "n")
+    return counting.merge_counts(read_batches(spark, table_root, "data", "word string, n bigint"), keys=["word"], value="n")
 
 
 def current_term_frequencies(spark: SparkSession, table_root: str) -> DataFrame:
     """Stored ``(word, doc_id, tf)``; empty before the first batch."""
-    schema = "word string, doc_id bigint, tf bigint"
-    return _snapshot(spark, table_root, fold_term_frequencies, schema).select("word", "doc_id", "tf")
+    batches = read_batches(spark, table_root, "data", "word string, doc_id bigint, tf bigint")
+    return counting.merge_counts(batches, keys=["word", "doc_id"], value="tf")
 
 
 def current_total(spark: SparkSession, table_root: str) -> DataFrame:
     """One row ``n_words``: the stored total, or 0 while nothing has arrived."""
-    current = VersionedTable(spark, table_root).snapshot(fold_total)
-    if current is None:
-        return spark.range(1).select(F.lit(0).cast("long").alias("n_words"))
-    return current.select(F.col("n_words").cast("long"))
+    return counting.merge_counts(read_batches(spark, table_root, "data", "n_words bigint"), keys=[], value="n_words")
 
 
 def current_cogroups(spark: SparkSession, table_root: str) -> DataFrame:
-    """Stored ``(key, left, right)`` lists; empty before the first batch."""
-    schema = "key string, left array<string>, right array<string>"
-    return _snapshot(spark, table_root, fold_cogroups, schema).select("key", "left", "right")
+    """Stored ``(key, left, right)`` lists of titles and actors, sorted; empty before the first batch."""
+    batches = read_batches(spark, table_root, "data", "key string, left array<string>, right array<string>")
+    merged = lambda side: F.sort_array(F.flatten(F.collect_list(side))).alias(side)
+    return batches.groupBy("key").agg(merged("left"), merged("right"))
 
 
 def current_cogroup_join(spark: SparkSession, table_root: str) -> DataFrame:
     """``(key, joined)`` from the stored lists, ordered by key."""
     lists = current_cogroups(spark, table_root)
     return lists.select("key", F.array_join(F.concat("left", "right"), ",").alias("joined")).orderBy("key")
+
+
+def start_drop_repeated_lines(
+    spark: SparkSession,
+    landing_dir: str,
+    output: str,
+    checkpoint_dir: str,
+    max_files: int | None = 1,
+    available_now: bool = True,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Append every landed line to the Parquet folder ``output`` once: ``(original, byte_offset, line)``.
+
+    ``original`` is the file's name without a redelivery's ending. A line repeats another if
+    it stands at the same place of the same original with the same text, however much later
+    it lands. So Spark's state store keeps a digest of every line for good; with much data,
+    let the session use the RocksDB state store, which holds it on disk.
+    """
+    lines = landed_stream(spark, landing_dir, max_files)
+    placed = lines.select(redeliveries.original_name("file_name").alias("original"), "byte_offset", "line", F.sha2("line", 256).alias("digest"))
+    kept = placed.dropDuplicates(["original", "byte_offset", "digest"]).drop("digest")
+    writer = kept.writeStream.format("parquet").option("path", output)
+    return _run(writer, checkpoint_dir, available_now, processing_time)

@@ -14,7 +14,6 @@ from lexiframe.operators import counting, tokenize
 from lexiframe.plans import incremental
 from lexiframe.sources import documents, fs, tsv
 from lexiframe.sources.lines import LINES_SCHEMA, read_lines
-from lexiframe.sources.versioned import VersionedTable
 from lexiframe.streaming import jobs as streams
 
 FILES = {
@@ -59,65 +58,88 @@ def test_incremental_merges_each_file_once(spark, workdir):
     landing, table = os.path.join(workdir, "landing"), os.path.join(workdir, "table")
     names = list(FILES)
     _land(spark, landing, names[0], 1)
-    assert incremental.merge_new_files(spark, landing, table, per_document=True) == 1
-    assert incremental.merge_new_files(spark, landing, table, per_document=True) == 1
+    incremental.merge_new_files(spark, landing, table, per_document=True)
+    incremental.merge_new_files(spark, landing, table, per_document=True)
     _land(spark, landing, names[1], 2)
     _land(spark, landing, names[2], 3)
-    assert incremental.merge_new_files(spark, landing, table, per_document=True) == 2
+    incremental.merge_new_files(spark, landing, table, per_document=True)
     got = sorted(tuple(r) for r in incremental.stored_table(spark, table, True).select("word", "doc_id", "tf").collect())
     assert got == _expected_tf(spark)
     bad = incremental.quarantined_lines(spark, table).collect()
     assert [(r["file_name"], r["byte_offset"], r["line"]) for r in bad] == [(names[0], 19, "bad head")]
 
 
-def test_deltas_and_compaction_give_the_same_table(spark, workdir):
+def test_each_merge_equals_counting_all_files(spark, workdir):
     landing, table = os.path.join(workdir, "landing"), os.path.join(workdir, "table")
     for i, name in enumerate(FILES):
         _land(spark, landing, name, i + 1)
-        incremental.merge_new_files(spark, landing, table, per_document=True, compact_every=2)
+        incremental.merge_new_files(spark, landing, table, per_document=True)
         got = sorted(tuple(r) for r in incremental.stored_table(spark, table, True).collect())
         docs = documents.read_documents(read_lines(spark, landing), tx.NORMALIZED, "drop")
         want = sorted(tuple(r) for r in counting.term_frequency(tokenize.tokenize_normalized(docs)).collect())
         assert got == want
-    kinds = [v.kind for v in VersionedTable(spark, table).versions()]
-    assert kinds == ["full", "delta", "full"]
 
 
-def test_incremental_run_stopped_before_publishing(spark, workdir, monkeypatch):
+def test_incremental_run_stopped_midway(spark, workdir, monkeypatch):
     landing, table = os.path.join(workdir, "landing"), os.path.join(workdir, "table")
     names = list(FILES)
     _land(spark, landing, names[0], 1)
     incremental.merge_new_files(spark, landing, table, per_document=False)
     _land(spark, landing, names[1], 2)
-    _land(spark, landing, names[2], 3)
 
     def stop(*args, **kwargs):
-        raise RuntimeError("stopped before the commit marker")
+        raise RuntimeError("stopped after the counts are written")
 
-    monkeypatch.setattr(fs, "create_text", stop)
-    with pytest.raises(RuntimeError):
+    monkeypatch.setattr(documents, "malformed_document_lines", stop)
+    with pytest.raises(Exception, match="stopped after the counts"):
         incremental.merge_new_files(spark, landing, table, per_document=False)
     monkeypatch.undo()
-    assert VersionedTable(spark, table).latest_version() == 1
-    assert incremental.merge_new_files(spark, landing, table, per_document=False) == 2
+    _land(spark, landing, names[2], 3)
+    incremental.merge_new_files(spark, landing, table, per_document=False)
     got = sorted(tuple(r) for r in incremental.stored_table(spark, table, False).select("word", "n").collect())
     assert got == _expected_wf(spark)
 
 
+def test_a_table_belongs_to_one_checkpoint(spark, workdir):
+    landing, table = os.path.join(workdir, "landing"), os.path.join(workdir, "table")
+    _land(spark, landing, next(iter(FILES)), 1)
+    streams.start_word_frequency(spark, landing, table, os.path.join(workdir, "one")).awaitTermination()
+    with pytest.raises(Exception, match="another checkpoint"):
+        streams.start_word_frequency(spark, landing, table, os.path.join(workdir, "two")).awaitTermination()
+
+
+def test_lines_that_land_again_are_dropped_after_a_restart(spark, workdir):
+    landing, output = os.path.join(workdir, "landing"), os.path.join(workdir, "lines")
+    run = lambda: streams.start_drop_repeated_lines(spark, landing, output, os.path.join(workdir, "checkpoint")).awaitTermination()
+    names = list(FILES)
+    _land(spark, landing, names[0], 1)
+    run()
+    _land(spark, landing, names[1], 2)
+    _land(spark, landing, names[2], 3)
+    run()
+    for day, name in enumerate((names[0], names[2]), 4):
+        _land(spark, landing, name, day)
+        run()
+    _frame(spark, names[0], ["1\tthe cat. The END"], 5).write.mode("append").parquet(landing)
+    run()
+    expected = {(r.file_name.replace("-redelivered", ""), r.byte_offset, r.line) for r in _all_lines(spark).collect()}
+    found = [tuple(r) for r in spark.read.parquet(output).select("original", "byte_offset", "line").collect()]
+    assert {*found} == expected | {(names[0], 0, "1\tthe cat. The END")} and len(found) == len(expected) + 1
+
+
 def test_stream_restart_neither_loses_nor_repeats(spark, workdir):
     landing = os.path.join(workdir, "landing")
     table, checkpoint = os.path.join(workdir, "table"), os.path.join(workdir, "checkpoint")
     names = list(FILES)
     assert streams.current_total(spark, os.path.join(workdir, "total")).first()["n_words"] == 0
     _land(spark, landing, names[0], 1)
-    streams.start_term_frequency(spark, landing, table, checkpoint, compact_every=2).awaitTermination()
+    streams.start_term_frequency(spark, landing, table, checkpoint).awaitTermination()
     _land(spark, landing, names[1], 2)
     _land(spark, landing, names[2], 3)
-    streams.start_term_frequency(spark, landing, table, checkpoint, compact_every=2).awaitTermination()
-    streams.start_term_frequency(spark, landing, table, checkpoint, compact_every=2).awaitTermination()
+    streams.start_term_frequency(spark, landing, table, checkpoint).awaitTermination()
+    streams.start_term_frequency(spark, landing, table, checkpoint).awaitTermination()
     got = streams.current_term_frequencies(spark, table)
     assert sorted(tuple(r) for r in got.select("word", "doc_id", "tf").collect()) == _expected_tf(spark)
-    assert [v.kind for v in VersionedTable(spark, table).versions()] == ["full", "delta", "full"]
 
 
 def test_replayed_batch_is_skipped(spark, workdir):

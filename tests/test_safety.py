@@ -7,7 +7,6 @@ from lexiframe.functions import text as tx
 from lexiframe.operators.counting import total_word_count
 from lexiframe.plans import jobs
 from lexiframe.sources import documents, sinks, tsv
-from lexiframe.sources.versioned import VersionedTable
 
 
 def test_fail_mode_raises_whatever_is_used(spark, make_lines):
@@ -36,15 +35,6 @@ def test_quarantine_and_output_stay_apart(spark, make_lines, workdir):
             run(spark, f"{workdir}/in", f"{workdir}/out", quarantine=f"{workdir}/out/bad")
 
 
-def test_second_writer_of_a_version_fails(spark, workdir, monkeypatch):
-    first, second = VersionedTable(spark, f"{workdir}/t"), VersionedTable(spark, f"{workdir}/t")
-    first.commit(1, {"data": spark.range(1)})
-    monkeypatch.setattr(second, "latest_version", lambda: 0)
-    with pytest.raises(Exception, match="already exists"):
-        second.commit(1, {"data": spark.range(2)})
-    assert first.read_parts("data").count() == 1
-
-
 def test_lower_case_ignores_the_locale_of_the_jvm(spark):
     locale = spark.sparkContext._jvm.java.util.Locale
     before = locale.getDefault()
