@@ -8,6 +8,11 @@ Examples::
     python -m lexiframe cogroup-join MOVIE_LINES CHARACTER_LINES OUTPUT [--quarantine DIR]
     python -m lexiframe resume-word-frequency SAVED_COUNTS OUTPUT
     python -m lexiframe resume-inverted-index SAVED_TERM_FREQUENCIES OUTPUT
+    python -m lexiframe document-keywords PLOT_LINES STOP_LIST OUTPUT [--stop-text] [--quarantine DIR]
+    python -m lexiframe clean-lines LANDED OUTPUT
+    python -m lexiframe build-index PLOT_LINES INDEX [--quarantine DIR]
+    python -m lexiframe search INDEX PHRASE [PHRASE ...] [--exact]
+    python -m lexiframe learn-genres PLOT_LINES MOVIE_LINES MODEL
     python -m lexiframe merge-new-files LANDING TABLE [--per-document]
     python -m lexiframe stream-word-frequency LANDING TABLE CHECKPOINT [--stop-list STOP] [--every 1 minute]
     python -m lexiframe stream-term-frequency LANDING TABLE CHECKPOINT [--every ...]
@@ -25,6 +30,7 @@ import argparse
 import sys
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -55,6 +61,26 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("output")
     s.add_argument("--quarantine")
     s.add_argument("--single-file", action="store_true", help="write one sorted file")
+    s = sub.add_parser("document-keywords", help="the ten most telling words of every document, as Parquet")
+    for name in ("plot_lines", "stop_list", "output"):
+        s.add_argument(name)
+    s.add_argument("--stop-text", action="store_true", help="the stop list is a raw text file, whatever the corpus is")
+    s.add_argument("--quarantine")
+    s = sub.add_parser("clean-lines", help="a landed table without repeated rows and redelivered files, as Parquet")
+    s.add_argument("landed")
+    s.add_argument("output")
+    s = sub.add_parser("build-index", help="save a word index with positions")
+    s.add_argument("plot_lines")
+    s.add_argument("index")
+    s.add_argument("--quarantine")
+    s = sub.add_parser("search", help="print the best documents for each phrase")
+    s.add_argument("index")
+    s.add_argument("phrases", nargs="+")
+    s.add_argument("--exact", action="store_true", help="only documents that hold a phrase word for word")
+    s.add_argument("--most", type=int, default=10, help="documents printed for each phrase")
+    s = sub.add_parser("learn-genres", help="save a genre model and print its log loss on every fifth document")
+    for name in ("plot_lines", "movie_lines", "model"):
+        s.add_argument(name)
     for name in ("resume-word-frequency", "resume-inverted-index"):
         s = sub.add_parser(name, help=helps[name])
         s.add_argument("saved")
@@ -82,6 +108,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
+    from lexiframe.operators import ranking, word_index
     from lexiframe.plans import incremental, jobs
 
     spark = SparkSession.builder.appName(f"lexiframe {args.job}").getOrCreate()
@@ -101,6 +128,19 @@ def main(argv: list[str] | None = None) -> int:
         jobs.run_cogroup_join(
             spark, args.movie_lines, args.character_lines, args.output, args.quarantine, fmt, args.single_file
         )
+    elif args.job == "document-keywords":
+        jobs.run_document_keywords(spark, args.plot_lines, args.stop_list, args.output, args.quarantine, fmt, stop_fmt)
+    elif args.job == "clean-lines":
+        jobs.run_clean_lines(spark, args.landed, args.output, fmt)
+    elif args.job == "build-index":
+        jobs.run_word_index(spark, args.plot_lines, args.index, args.quarantine, fmt)
+    elif args.job == "search":
+        find = word_index.find_phrases if args.exact else word_index.search_index
+        found = find(spark, args.index, args.phrases).toDF("phrase", "doc_id", "score")
+        for row in ranking.top_per_group(found, "phrase", [F.desc("score"), "doc_id"], args.most).orderBy("phrase", "rank").collect():
+            print(row.phrase, row.doc_id, row.score, sep="\t")
+    elif args.job == "learn-genres":
+        print(jobs.run_genre_model(spark, args.plot_lines, args.movie_lines, args.model, fmt))
     elif args.job == "resume-word-frequency":
         jobs.resume_word_frequency(spark, args.saved, args.output, single_file=args.single_file)
     elif args.job == "resume-inverted-index":

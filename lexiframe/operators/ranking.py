@@ -6,7 +6,7 @@ sorts before ``9`` and ``Z`` before ``a``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 TOP_K = 100
@@ -37,3 +37,9 @@ def top_k(counts: DataFrame, k: int = TOP_K, count_col: str = "n", word_col: str
 def sort_by_key(df: DataFrame, *keys: str) -> DataFrame:
     """Ascending total sort on ``keys``."""
     return df.orderBy(*[F.col(k).asc() for k in keys])
+
+
+def top_per_group(df: DataFrame, group: str, order: list, k: int) -> DataFrame:
+    """The first ``k`` rows of each group in the given order, with their ``rank`` from 1."""
+    ranked = df.withColumn("rank", F.row_number().over(Window.partitionBy(group).orderBy(*order)))
+    return ranked.where(F.col("rank") <= k)

@@ -84,10 +84,7 @@ def genre_rollup(spark: SparkSession, base: str) -> DataFrame:
 
 def documents_with_genres(spark: SparkSession, base: str) -> DataFrame:
     """``(doc_id, text, genres)`` of the plot summaries whose movie's genres can be read."""
-    known = movies.read_movies(catalog.movie_lines(spark, base), signed=True).where("genres is not null")
-    merged = known.groupBy("movie_id").agg(F.array_distinct(F.flatten(F.collect_list("genres"))).alias("genres"))
-    documents = catalog.read_documents(spark, base)
-    return documents.join(merged, documents["doc_id"] == merged["movie_id"]).select("doc_id", "text", "genres")
+    return movies.add_genres(catalog.read_documents(spark, base), catalog.movie_lines(spark, base))
 
 
 def genre_prediction(spark: SparkSession, base: str) -> DataFrame:

@@ -19,7 +19,7 @@ from lexiframe.operators import cogroup as cg
 from lexiframe.operators import counting, postings, quality, ranking, sketches, tokenize, weights
 from lexiframe.sources import counts as saved
 from lexiframe.sources import documents, fs, redeliveries, sinks, stopwords, tsv
-from lexiframe.sources.lines import read_lines
+from lexiframe.sources.lines import read_lines, read_text_lines
 
 PLOT_LINES = "plot_lines"
 MOVIE_LINES = "movie_lines"
@@ -287,7 +287,7 @@ def write_results(spark: SparkSession, base: str) -> DataFrame:
     out = fs.fresh_dir(spark, "word-frequency-lines")
     counts = counting.count_by_word(_norm_tokens(spark, base))
     sinks.write_results(counts, out, order_by=ranking.rank_order(), inputs=[base])
-    lines = spark.read.schema("value string").text(out).select(F.col("value").alias("line"))
+    lines = read_text_lines(spark, out).select("line")
     parts = F.split("line", "\t")
     return lines.orderBy(F.element_at(parts, -1).cast("long").desc(), F.element_at(parts, 1))
 
@@ -299,7 +299,7 @@ def word_frequency_resume(spark: SparkSession, base: str) -> DataFrame:
     out = fs.fresh_dir(spark, "word-frequency")
     saved_dir = jobs.save_word_counts(spark, table_path(base, PLOT_LINES))
     jobs.resume_word_frequency(spark, saved_dir, out, remove_saved=True)
-    return ranking.rank_by_count(saved.read_counts(spark, out))
+    return ranking.rank_by_count(saved.parse_counts(read_text_lines(spark, out).select(F.col("line").alias("value"))))
 
 
 def inverted_index_resume(spark: SparkSession, base: str) -> DataFrame:
@@ -309,8 +309,8 @@ def inverted_index_resume(spark: SparkSession, base: str) -> DataFrame:
     out = fs.fresh_dir(spark, "inverted-index")
     saved_dir = jobs.save_term_frequencies(spark, table_path(base, PLOT_LINES))
     jobs.resume_inverted_index(spark, saved_dir, out, remove_saved=True)
-    lines = spark.read.schema("value string").text(out)
-    parts = F.split(F.col("value"), "\t", 2)
+    lines = read_text_lines(spark, out)
+    parts = F.split("line", "\t", 2)
     return ranking.sort_by_key(
         lines.select(F.get(parts, 0).alias("word"), F.get(parts, 1).alias("postings")), "word"
     )

@@ -8,8 +8,8 @@ Every job
 * sets malformed lines aside, with file name and offset, in a quarantine
   location that must lie outside the inputs,
 * refuses an output location that is empty or equals or contains an input,
-* writes ``key TAB value`` text lines, replacing the output folder; with
-  ``single_file`` the sorted lines go to one file written by one task.
+* replaces the output folder; the classic results are ``key TAB value`` text lines,
+  which with ``single_file`` are sorted into one file written by one task.
 
 The two-stage jobs save their first stage as text lines in a fresh folder
 under ``spark.checkpoint.dir``. The saved stage cuts the lineage, so a lost
@@ -21,12 +21,13 @@ final stage can be resumed from it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lexiframe.functions import text as tx
 from lexiframe.operators import cogroup as cg
-from lexiframe.operators import counting, postings, ranking, tokenize
+from lexiframe.operators import counting, genres, postings, ranking, tokenize, weights, word_index
 from lexiframe.sources import counts as saved
-from lexiframe.sources import documents, fs, sinks, stopwords, tsv
+from lexiframe.sources import documents, fs, movies, redeliveries, sinks, stopwords, tsv
 from lexiframe.sources.lines import open_lines
 
 
@@ -201,3 +202,55 @@ def run_cogroup_join(
         sinks.write_results(joined, output, order_by=["key"], single_file=True, inputs=inputs)
     else:
         sinks.write_results(cg.cogroup_join(titles, actors, ordered=True), output, inputs=inputs)
+
+
+def run_document_keywords(
+    spark: SparkSession,
+    plot_lines: str,
+    stop_list: str,
+    output: str,
+    quarantine: str | None = None,
+    fmt: str = "parquet",
+    stop_fmt: str | None = None,
+    k: int = 10,
+) -> None:
+    """Write each document's ``k`` most telling words as a Parquet table ``(doc_id, rank, word, weight)``."""
+    lines, inputs = open_lines(spark, plot_lines, fmt), [plot_lines, stop_list]
+    sinks.check_output_location(lines, output, inputs)
+    _check_quarantine(spark, quarantine, [output])
+    kept = _tokens(spark, plot_lines, quarantine, stop_list, fmt, stop_fmt)
+    docs = documents.read_documents(lines, tx.NORMALIZED, "drop", blank_text=False)
+    weighted = weights.tf_idf(counting.term_frequency(kept), docs)
+    weights.keywords(weighted, k).write.mode("overwrite").parquet(output)
+
+
+def run_clean_lines(spark: SparkSession, landed: str, output: str, fmt: str = "parquet") -> None:
+    """Write a landed line table once more without redelivered files and rows stored twice.
+
+    The result is a Parquet line table that all jobs and queries take in place of the landed one.
+    """
+    lines = open_lines(spark, landed, fmt)
+    sinks.check_output_location(lines, output, [landed])
+    redeliveries.drop_redelivered_lines(lines).write.mode("overwrite").parquet(output)
+
+
+def run_word_index(spark: SparkSession, plot_lines: str, index: str, quarantine: str | None = None, fmt: str = "parquet") -> None:
+    """Save the index that :mod:`lexiframe.operators.word_index` searches."""
+    lines = open_lines(spark, plot_lines, fmt)
+    sinks.check_output_location(lines, index, [plot_lines])
+    _check_quarantine(spark, quarantine, [index])
+    write_quarantine(spark, documents.malformed_document_lines(lines, (tx.NORMALIZED,)), quarantine, [plot_lines])
+    word_index.save_index(documents.read_documents(lines, tx.NORMALIZED, "drop"), index, inputs=[plot_lines])
+
+
+def run_genre_model(spark: SparkSession, plot_lines: str, movie_lines: str, model: str, fmt: str = "parquet", held_out_part: int = 5) -> float | None:
+    """Save a genre model learned from plot summaries; return its log loss on those left out.
+
+    Documents whose id is divisible by ``held_out_part`` are left out.
+    """
+    plots, metadata = open_lines(spark, plot_lines, fmt), open_lines(spark, movie_lines, fmt)
+    labelled = movies.add_genres(documents.read_documents(plots, tx.RAW, "drop"), metadata)
+    left_out = F.col("doc_id") % held_out_part == 0
+    genres.save_genre_model(labelled.where(~left_out), model, inputs=[plot_lines, movie_lines])
+    new = labelled.where(left_out)
+    return genres.log_loss(genres.predict_genres(spark, model, new), new)

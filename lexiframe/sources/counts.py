@@ -4,7 +4,9 @@
 * term frequencies: ``word TAB doc_id TAB tf``
 
 Lines are read back with an explicit schema and split at their last tabs,
-so every part file of the folder is read and nothing is inferred.
+so every part file of the folder is read and nothing is inferred. Text readers take a
+byte-order mark at a file's start for a sign of its encoding, so a word that begins
+with one is saved with a tab before it.
 """
 
 from __future__ import annotations
@@ -16,8 +18,9 @@ from pyspark.sql import types as T
 from lexiframe.sources.sinks import as_lines, check_output_location
 
 _TEXT = T.StructType([T.StructField("value", T.StringType())])
-_WORD_COUNT = "(?s)^(.*)\\t([^\\t]*)$"
-_TERM_FREQUENCY = "(?s)^(.*)\\t([^\\t]*)\\t([^\\t]*)$"
+_MARK = "\ufeff"
+_WORD_COUNT = "(?s)^\\t?(.*)\\t([^\\t]*)$"
+_TERM_FREQUENCY = "(?s)^\\t?(.*)\\t([^\\t]*)\\t([^\\t]*)$"
 
 
 def save_counts(df: DataFrame, path: str) -> None:
@@ -26,7 +29,8 @@ def save_counts(df: DataFrame, path: str) -> None:
     Refuses a folder that equals or contains an input of ``df``.
     """
     check_output_location(df, path)
-    as_lines(df).write.mode("overwrite").text(path)
+    line = F.col("line")
+    as_lines(df).select(F.when(line.startswith(_MARK), F.concat(F.lit("\t"), line)).otherwise(line).alias("line")).write.mode("overwrite").text(path)
 
 
 def _number(text, what: str):
@@ -38,12 +42,16 @@ def _number(text, what: str):
 
 
 def read_counts(spark: SparkSession, path: str, per_document: bool = False) -> DataFrame:
-    """Read saved counts as ``(word, n)`` or, per document, ``(word, doc_id, tf)``.
+    """Read saved counts as ``(word, n)`` or, per document, ``(word, doc_id, tf)``."""
+    return parse_counts(spark.read.schema(_TEXT).text(path), per_document)
+
+
+def parse_counts(lines: DataFrame, per_document: bool = False) -> DataFrame:
+    """Counts from lines in a column ``value``.
 
     A line that does not split into the expected fields, or whose numbers do
     not parse, fails the read whatever the session's ANSI setting.
     """
-    lines = spark.read.schema(_TEXT).text(path)
     v = F.col("value")
     if per_document:
         return lines.select(

@@ -49,3 +49,13 @@ def read_cast(lines: DataFrame) -> DataFrame:
     fields = tx.tsv_fields("line")
     named = lines.where(tx.field_count("line") > _ACTOR_FIELD)
     return named.select(F.get(fields, 0).alias("movie"), F.get(fields, _ACTOR_FIELD).alias("actor"), year_of(F.get(fields, 2)).alias("year")).where("actor <> ''")
+
+
+def add_genres(docs: DataFrame, movie_lines: DataFrame) -> DataFrame:
+    """``(doc_id, text, genres)`` of the documents whose movie's genres can be read.
+
+    A movie with several lines has the genres of all of them.
+    """
+    known = read_movies(movie_lines, signed=True).where("genres is not null")
+    merged = known.groupBy("movie_id").agg(F.array_distinct(F.flatten(F.collect_list("genres"))).alias("genres"))
+    return docs.join(merged, docs["doc_id"] == merged["movie_id"]).select("doc_id", "text", "genres")

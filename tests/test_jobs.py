@@ -107,6 +107,15 @@ def test_saved_counts_round_trip(spark, workdir):
     assert sorted(tuple(r) for r in counts.read_counts(spark, path, per_document=True).collect()) == sorted(tf)
 
 
+def test_a_byte_order_mark_stays_part_of_its_word(spark, make_lines, workdir):
+    """Each saved file begins with the word that holds the mark."""
+    make_lines(["1\t\ufeffbom"]).write.parquet(f"{workdir}/plot_lines.parquet")
+    assert [tuple(r) for r in catalog.read_counts(spark, workdir).collect()] == [("\ufeffbom", 1, 1)]
+    assert [r.line for r in catalog.write_results(spark, workdir).collect()] == ["\ufeffbom\t1"]
+    assert [tuple(r) for r in catalog.word_frequency_resume(spark, workdir).collect()] == [("\ufeffbom", 1)]
+    assert [tuple(r) for r in catalog.inverted_index_resume(spark, workdir).collect()] == [("\ufeffbom", "1,1")]
+
+
 def test_saved_counts_reject_bad_lines(spark, workdir):
     path = os.path.join(workdir, "broken")
     spark.createDataFrame([("no tab here",), ("w\tx",)], "value string").write.text(path)
@@ -164,6 +173,48 @@ def test_command_line(spark, tables, workdir):
     assert read_part_lines(out)[0] == "007\tOrphan"
 
 
+def test_search_from_the_command_line(spark, tables, workdir, capsys):
+    index, bad = os.path.join(workdir, "index"), os.path.join(workdir, "bad")
+    assert main(["build-index", tables["plot_lines"], index, "--quarantine", bad]) == 0
+    assert main(["search", index, "the cat", "DOG", "--most", "1"]) == 0
+    assert [line.split("\t")[:2] for line in capsys.readouterr().out.splitlines()] == [["DOG", "9"], ["the cat", "10"]]
+    assert main(["search", index, "the cat", "cat the", "--exact"]) == 0
+    assert capsys.readouterr().out == "the cat\t10\t2\n"
+    assert spark.read.parquet(bad).count() == 1
+    with pytest.raises(ValueError, match="equals or contains"):
+        main(["build-index", tables["plot_lines"], os.path.join(workdir, "in")])
+
+
+def test_keywords_job_takes_a_plain_stop_list(spark, tables, workdir):
+    stop, out, bad = (os.path.join(workdir, name) for name in ("stop", "keywords", "bad"))
+    spark.createDataFrame([("dog",), ("the",)], "value string").write.text(stop)
+    assert main(["document-keywords", tables["plot_lines"], stop, out, "--stop-text", "--quarantine", bad]) == 0
+    found = spark.read.parquet(out)
+    assert found.columns == ["doc_id", "rank", "word", "weight"]
+    assert [tuple(r)[:3] for r in found.where("doc_id = 10").orderBy("rank").collect()] == [(10, 1, "cat"), (10, 2, "fast!"), (10, 3, "ran"), (10, 4, "sat")]
+    assert [r.line for r in spark.read.parquet(bad).collect()] == ["abc broken head"]
+    with pytest.raises(ValueError, match="equals or contains"):
+        main(["document-keywords", tables["plot_lines"], stop, workdir, "--stop-text"])
+
+
+def test_clean_lines_replace_the_landed_ones(spark, make_lines, workdir):
+    landed, clean = os.path.join(workdir, "landed"), os.path.join(workdir, "clean", "plot_lines.parquet")
+    lines = ["1\tthe cat", "2\tdog dog", "bad"]
+    make_lines(lines, "a.txt").union(make_lines(lines[:2], "a-redelivered.txt")).union(make_lines(lines[:1], "a.txt")).write.parquet(landed)
+    assert main(["clean-lines", landed, clean]) == 0
+    assert [tuple(r) for r in catalog.word_frequency(spark, os.path.dirname(clean)).collect()] == [("dog", 2), ("cat", 1), ("the", 1)]
+    assert spark.read.parquet(clean).schema == spark.read.parquet(landed).schema
+
+
+def test_genre_model_reports_its_log_loss(spark, make_lines, workdir, capsys):
+    """Invented movies: every third is a comedy with a wedding."""
+    plots, metadata = os.path.join(workdir, "plots"), os.path.join(workdir, "movies")
+    make_lines([f"{i}\t{'a ghost' if i % 3 else 'a wedding'} story" for i in range(100)]).write.parquet(plots)
+    make_lines(["\t".join([str(i), *[""] * 7, '{"1": "%s"}' % ("Horror" if i % 3 else "Comedy")]) for i in range(100)]).write.parquet(metadata)
+    assert main(["learn-genres", plots, metadata, os.path.join(workdir, "model")]) == 0
+    assert 0 < float(capsys.readouterr().out) < 0.3
+
+
 def test_ordered_outputs_span_part_files(spark, data_dir, workdir):
     base = f"{data_dir}/sf0.01"
     # Keep small partitions apart so each output spans several part files.
