@@ -2,20 +2,23 @@
 
 The words of a batch that weren't met before are put one after another and
 indexed by a suffix array. A binary search finds every piece's occurrences in
-it; these are the edges of a graph over character positions. Relaxing them in
-order of their scores merges neighbouring pieces until no edge spans two of
-them, which gives exactly the segmentation of the model's own library.
+it; these are the edges of a graph over character positions. They are sorted by
+position and relaxed in order of their scores: neighbouring pieces merge until no
+edge spans two of them, which gives exactly the segmentation of the model's own library.
 """
 
 from __future__ import annotations
 
+import pickle
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,16 +27,22 @@ _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 _INDEX_CHARS = 1 << 19
 _CACHED_WORDS = 400_000
 _ROWS = 1000
+_CODES = 0x110000
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """``pieces[id]`` as bytes; ``texts`` are the pieces that text can match, best score first."""
+    """``pieces[id]`` as bytes; ``texts`` are the pieces that text can match, best score first.
+
+    ``order`` ranks their scores. ``alone`` marks pieces that are part of a better one:
+    merging one of these can open a better merge beside it.
+    """
 
     pieces: list[bytes]
     texts: list[str]
     ids: np.ndarray
     order: np.ndarray
+    alone: np.ndarray
     byte_ids: np.ndarray
 
 
@@ -59,67 +68,92 @@ def load_vocabulary(model_file: str) -> Vocabulary:
             raise ValueError("pieces must not span two words")
     matched.sort()
     order = np.unique([score for score, _, _ in matched], return_inverse=True)[1]
-    return Vocabulary(pieces, [p for _, _, p in matched], np.array([i for _, i, _ in matched], np.int32), order, byte_ids)
-
-
-def suffix_array(codes: np.ndarray, depth: int) -> np.ndarray:
-    """Positions in the order of their suffixes, compared over ``depth`` characters at least."""
-    padded = np.concatenate((codes, np.zeros(2, codes.dtype))).astype(np.int64)
-    both, width = padded[:-2] << 42 | padded[1:-1] << 21 | padded[2:], 3
-    while True:
-        order = np.argsort(both)
-        if width >= depth:
-            return order
-        rank = np.empty_like(both)
-        rank[order] = np.cumsum(np.concatenate(([1], np.diff(both[order]) != 0)))
-        both = rank << 32
-        both[:-width] |= rank[width:]
-        width *= 2
-
-
-def occurrences(codes: np.ndarray, suffixes: np.ndarray, pieces: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each piece's range in the suffix array, by binary search for all pieces at once."""
-    columns = np.arange(pieces.shape[1])
-    counted = columns < lengths[:, None]
+    ranks = {piece: rank for (_, _, piece), rank in zip(matched, order.tolist(), strict=True)}
+    inner = {part for piece, rank in ranks.items() for i in range(1, len(piece)) for part in (piece[:i], piece[i:]) if ranks.get(part, -1) > rank}
+    alone = np.array([piece in inner for piece in ranks]) | (np.bincount(order)[order] > 1)
+    return Vocabulary(pieces, [*ranks], np.array([i for _, i, _ in matched], np.int32), order, alone, byte_ids)
+
+
+def _packed(codes: np.ndarray, bits: int, width: int) -> np.ndarray:
+    """The first ``width`` codes of every row as one number that sorts like them."""
+    packed = np.zeros(len(codes), np.uint64)
+    for column in range(width):
+        packed = packed << np.uint64(bits) | codes[:, column].astype(np.uint64)
+    return packed
+
+
+def occurrences(codes: np.ndarray, pieces: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``(start, piece)``: where each of the ``pieces`` stands in ``codes``.
+
+    Both hold code points, 0 for none. The suffixes of ``codes`` are sorted by as many of
+    their first characters as fit a number; the fewer different ones there are, the more.
+    Binary search finds each piece's range. What a longer piece has beyond that is compared
+    with the text in its range.
+    """
+    met = np.zeros(_CODES, bool)
+    met[codes] = True
+    met[0] = False
+    dense = np.where(met, np.cumsum(met), 0)
+    bits = int(dense.max()).bit_length()
+    width = min(64 // max(bits, 1), pieces.shape[1])
+    padded = np.concatenate((dense[codes], np.zeros(width, np.int64)))
+    keys = _packed(np.lib.stride_tricks.sliding_window_view(padded, width)[: len(codes)], bits, width)
+    suffixes = np.argsort(keys)
+    keys = keys[suffixes]
+
+    possible = np.flatnonzero((met[pieces] | (pieces == 0)).all(axis=1))
+    pieces, lengths = pieces[possible], lengths[possible]
+    first = _packed(dense[pieces], bits, width)
+    open_bits = np.uint64(bits) * (width - np.minimum(lengths, width)).astype(np.uint64)
+    low = np.searchsorted(keys, first)
+    high = np.searchsorted(keys, first | (np.uint64(1) << open_bits) - np.uint64(1), "right")
+    found = np.repeat(np.arange(len(low)), high - low)
+    start = suffixes[np.arange(len(found)) + np.repeat(low - np.cumsum(high - low) + (high - low), high - low)]
+
+    whole = lengths[found] <= width
+    longer = np.flatnonzero(~whole)
     padded = np.concatenate((codes, np.zeros(pieces.shape[1], codes.dtype)))
-    bounds = []
-    for after_equal in (False, True):
-        low, high = np.zeros(len(pieces), np.int64), np.full(len(pieces), len(suffixes))
-        while (open_ := low < high).any():
-            middle = np.minimum((low + high) // 2, len(suffixes) - 1)
-            difference = np.where(counted, padded[suffixes[middle][:, None] + columns] - pieces, 0)
-            first = difference[np.arange(len(pieces)), (difference != 0).argmax(axis=1)]
-            before = (first <= 0) if after_equal else (first < 0)
-            low, high = np.where(open_ & before, middle + 1, low), np.where(open_ & ~before, middle, high)
-        bounds.append(low)
-    return bounds[0], bounds[1]
-
-
-def _relax(n: int, start: np.ndarray, stop: np.ndarray, piece: np.ndarray, order: np.ndarray) -> np.ndarray:
-    """The piece that begins at each position, -1 for a character without one, -2 for none."""
+    columns = np.arange(width, pieces.shape[1])
+    rest = pieces[found[longer], width:]
+    whole[longer] = ((padded[start[longer][:, None] + columns] == rest) | (rest == 0)).all(axis=1)
+    return start[whole], possible[found[whole]]
+
+
+def _relax(n: int, start: np.ndarray, stop: np.ndarray, piece: np.ndarray, order: np.ndarray, alone: np.ndarray) -> np.ndarray:
+    """The piece that begins at each position, -1 for a character without one, -2 for none.
+
+    Each round takes the best edges over two present pieces, in every part of the text
+    that no edge leads out of. Of equal edges that overlap, the leftmost goes first and
+    every second one with it, unless merging one may open a better edge.
+    """
     chosen = np.full(n, -1)
     single = stop - start == 1
     chosen[start[single]] = piece[single]
-    start, stop, piece, order = (x[~single] for x in (start, stop, piece, order))
-    covered = np.zeros(n + 1, np.int64)
-    np.add.at(covered, start + 1, 1)
-    np.add.at(covered, stop, -1)
+    start, stop, piece, order, alone = (x[~single] for x in (start, stop, piece, order, alone))
+    covered = np.bincount(start + 1, minlength=n + 1) - np.bincount(stop, minlength=n + 1)
     part = np.cumsum(np.cumsum(covered) == 0)[start]
-    by_rank = np.lexsort((start, order, part))
-    start, stop, piece, part = (x[by_rank] for x in (start, stop, piece, part))
+    by_rank = np.lexsort((start, part << 20 | order))
+    start, stop, piece, part, order, alone = (x[by_rank] for x in (start, stop, piece, part, order, alone))
     begins = np.ones(n + 1, bool)
     while len(start):
         number = np.cumsum(begins)
-        ready = np.flatnonzero(number[stop] - number[start] == 2)
+        at = number[start]
+        ready = np.flatnonzero(number[stop] - at == 2)
         if not len(ready):
             break
-        best = ready[np.concatenate(([True], np.diff(part[ready]) != 0))]
-        middle = np.flatnonzero(begins)[number[start[best]]]
+        leads = np.diff(part[ready], prepend=-1) != 0
+        leader = np.maximum.accumulate(np.where(leads, np.arange(len(ready)), 0))
+        equal = leads | (order[ready] == order[ready[leader]]) & ~alone[ready]
+        best = ready[equal]
+        chained = (np.diff(at[best], prepend=-2) == 1) & ~leads[equal]
+        head = np.maximum.accumulate(np.where(chained, 0, np.arange(len(best))))
+        best = best[(np.arange(len(best)) - head) % 2 == 0]
+        middle = np.flatnonzero(begins)[at[best]]
         begins[middle], chosen[middle] = False, -2
         chosen[start[best]] = piece[best]
-        alive = begins[start] & begins[stop] & (number[stop] - number[start] > 1)
+        alive = begins[start] & begins[stop] & (number[stop] - at > 1)
         alive[best] = False
-        start, stop, piece, part = start[alive], stop[alive], piece[alive], part[alive]
+        start, stop, piece, part, order, alone = (x[alive] for x in (start, stop, piece, part, order, alone))
     return chosen
 
 
@@ -136,30 +170,25 @@ class Encoder:
     def _index(self, words: list[str]) -> None:
         joined = "\0".join(words) + "\0"
         codes = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.int32)
-        suffixes = suffix_array(codes, self.table.shape[1])
-        low, high = occurrences(codes, suffixes, self.table, self.lengths)
-        found = np.repeat(np.arange(len(low)), high - low)
-        within = np.arange(len(found)) - np.repeat(np.cumsum(high - low) - (high - low), high - low)
-        start = suffixes[low[found] + within]
-        by_position = np.argsort(start, kind="stable")
-        start, found = start[by_position], found[by_position]
-        chosen = _relax(len(codes), start, start + self.lengths[found], self.vocabulary.ids[found], self.vocabulary.order[found])
+        start, found = occurrences(codes, self.table, self.lengths)
+        chosen = _relax(len(codes), start, start + self.lengths[found], *(x[found] for x in (self.vocabulary.ids, self.vocabulary.order, self.vocabulary.alone)))
         stops = np.cumsum([len(w) + 1 for w in words]) - 1
         missing = np.diff(np.cumsum(chosen == -1)[stops], prepend=0) > 1
-        ids, ends = chosen[chosen >= 0].tolist(), np.cumsum(chosen >= 0)[stops].tolist()
+        ids, ends = chosen[chosen >= 0].astype(np.int32).tobytes(), (4 * np.cumsum(chosen >= 0)[stops]).tolist()
         self.known.update(zip(words, (ids[i:j] for i, j in zip([0, *ends], ends, strict=False)), strict=True))
         for k in np.flatnonzero(missing):
             self.known[words[k]] = self._with_bytes(words[k], chosen[stops[k] - len(words[k]) : stops[k]])
-    def _with_bytes(self, word: str, ids: np.ndarray) -> list[int]:
+
+    def _with_bytes(self, word: str, ids: np.ndarray) -> bytes:
         parts = [self.vocabulary.byte_ids[list(c.encode())] if i == -1 else [i] for c, i in zip(word, ids, strict=True) if i != -2]
-        return np.concatenate(parts).tolist()
+        return np.concatenate(parts).astype(np.int32).tobytes()
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         split = [_WORD.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
         new = dict.fromkeys(w for words in split for w in words if w not in self.known)
         if len(self.known) + len(new) > _CACHED_WORDS:
-            self.known.clear()
-            new = dict.fromkeys(chain.from_iterable(split))
+            # The words of this batch stay, and with them the frequent ones.
+            self.known = {w: self.known[w] for w in chain.from_iterable(split) if w in self.known}
         batch, size = [], 0
         for word in new:
             batch.append(word)
@@ -169,21 +198,30 @@ class Encoder:
                 batch, size = [], 0
         if batch:
             self._index(batch)
-        return [np.fromiter(chain.from_iterable(map(self.known.__getitem__, words)), np.int32) for words in split]
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32) for words in split]
+
+
+@lru_cache(maxsize=1)
+def _encoder(model: bytes) -> Encoder:
+    """One encoder for all tasks that a Python worker runs with the same vocabulary."""
+    return Encoder(pickle.loads(model))
 
 
 def encode_texts(documents: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
     """Replace the text by ``pieces``, the ids of its whole text, and add ``n_pieces``.
 
     Null and empty texts have no pieces. Characters outside the vocabulary become
-    the pieces of their bytes. The marker U+2581 counts as a space. All rows stay.
+    the pieces of their bytes. The marker U+2581 counts as a space. A text may be of any
+    length, also a single very long word. All rows stay.
     """
     documents = documents.drop("pieces", "n_pieces")
     rest = [f for f in documents.schema.fields if f.name != text]
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in rest), "pieces array<int>, n_pieces bigint"])
 
+    model = pickle.dumps(vocabulary)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(vocabulary)
+        encoder = _encoder(model)
         for whole in batches:
             for first in range(0, len(whole), _ROWS):
                 batch = whole.slice(first, _ROWS)
@@ -196,19 +234,34 @@ def encode_texts(documents: DataFrame, vocabulary: Vocabulary, text: str = "text
     return documents.mapInArrow(run, schema)
 
 
+def _texts(ids: pa.ListArray, table: pa.Array) -> pa.Array:
+    """The texts of lists of piece ids; ``table`` has the bytes of each piece."""
+    joined = table.take(ids.flatten())
+    ends = np.concatenate(([0], np.cumsum(pc.list_value_length(ids).fill_null(0).to_numpy(zero_copy_only=False))))
+    offsets = np.frombuffer(joined.buffers()[1], np.int64)[ends]
+    filled = np.diff(offsets) > 0
+    data = np.delete(np.frombuffer(joined.buffers()[2] or b"", np.uint8), offsets[:-1][filled])  # a text begins with a space of its own
+    offsets = offsets - np.concatenate(([0], np.cumsum(filled)))
+    texts = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+    try:
+        return texts.cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array([t.decode(errors="replace") for t in texts.to_pylist()], pa.string())
+
+
 def decode_pieces(encoded: DataFrame, vocabulary: Vocabulary, pieces: str = "pieces") -> DataFrame:
-    """Replace the ids by the ``text`` they stand for; the inverse of :func:`encode_texts`.
+    """Add the ``text`` that the ids stand for; the inverse of :func:`encode_texts`.
 
     No pieces, or null, give an empty text. Bytes that aren't UTF-8 become U+FFFD.
     """
-    rest = [f for f in encoded.schema.fields if f.name not in (pieces, "text")]
+    rest = [f for f in encoded.schema.fields if f.name != "text"]
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in rest), "text string"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.array(vocabulary.pieces, pa.large_binary())
         for whole in batches:
             for first in range(0, len(whole), _ROWS):
                 batch = whole.slice(first, _ROWS)
-                texts = [b"".join(map(vocabulary.pieces.__getitem__, x or ())).decode(errors="replace")[1:] for x in batch.column(pieces).to_pylist()]
-                yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in rest), pa.array(texts, pa.string())], names=[*(f.name for f in rest), "text"])
+                yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in rest), _texts(batch.column(pieces), table)], names=[*(f.name for f in rest), "text"])
 
     return encoded.mapInArrow(run, schema)

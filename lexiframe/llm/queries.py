@@ -59,9 +59,15 @@ def benchmark_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document as the ids of its pieces; the model lies in the folder TOKENIZER_DIR names."""
+    """Every document as the ids of its pieces, and whether they decode to the same text.
+
+    The model lies in the folder that TOKENIZER_DIR names.
+    """
     vocabulary = pieces.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    return pieces.encode_texts(_table(spark, folder, "documents").select("doc_id", "text"), vocabulary)
+    key = lambda text: F.xxhash64(F.coalesce(text, F.lit("")))
+    documents = _table(spark, folder, "documents").select("doc_id", key("text").alias("key"), "text")
+    decoded = pieces.decode_pieces(pieces.encode_texts(documents, vocabulary), vocabulary)
+    return decoded.select("doc_id", "pieces", "n_pieces", (F.col("key") == key("text")).alias("unchanged"))
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:

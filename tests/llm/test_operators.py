@@ -120,10 +120,12 @@ def test_pieces_equal_the_library_and_decode_again(spark, texts):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     library, vocabulary = SentencePieceProcessor(model_file=path), pieces.load_vocabulary(path)
-    texts = [*texts, "  two  spaces\tand\x00 梦 😀 <s> ", "hello" * 50]
+    texts = [*texts, "  two  spaces\tand\x00 梦 😀 <s> ", "hello" * 50, "=" * 100_000, "ab" * 5000 + "the" * 70]
     encoded = pieces.encode_texts(table(spark, texts), vocabulary)
     assert all(list(r.pieces) == library.encode(texts[r.doc_id] or "") for r in encoded.collect())
     assert all(r.text == (texts[r.doc_id] or "") for r in pieces.decode_pieces(encoded, vocabulary).collect())
+    broken = spark.createDataFrame([(1, [vocabulary.byte_ids[32].item(), vocabulary.byte_ids[255].item()]), (2, None), (3, [])], "doc_id bigint, pieces array<int>")
+    assert [r.text for r in pieces.decode_pieces(broken, vocabulary).collect()] == ["\ufffd", "", ""]
 
 
 def test_edited_benchmark_copies_are_found(spark):
