@@ -2,8 +2,9 @@
 
 Pages of one host are made from one template. Their DOM trees are aligned by
 simple tree matching: a node whose text is the same on the aligned pages is part
-of the template, one whose text differs is a slot for content. The host's content
-lies in the element below which nearly all of the varying text stands. Trees are
+of the template, one whose text differs is a slot for content. The host's content is the
+innermost element that holds all of the varying text, without the blocks that never
+vary. Where pages declare an article, it is taken whole. Trees are
 compared in small groups of a host's pages, dealt by a hash, and what the groups
 find is summed per host, so a host with very many pages needs no task of its own.
 
@@ -17,7 +18,8 @@ from __future__ import annotations
 import json
 import re
 import zlib
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Container, Iterator
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -45,18 +47,24 @@ _CONTAINERS = frozenset("html article main section div center td".split())
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _ENDS_P = frozenset("address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?][^>]*>", re.DOTALL)
+# A quote opens a value only after "="; a tag that never ends is text, and stops at the next "<".
+_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/<>]*)((?:[^<>\"'=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')|[\"'=])*+)>|<[!?][^<>]*>", re.DOTALL)
 _ATTRIBUTE = re.compile(r"\b(class|id|role|itemprop)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+_DEEPEST = 150  # elements nested deeper count as part of the one above them
 _HOST = r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)"
 
 
 @dataclass(slots=True)
 class Node:
-    """An element; ``parts`` are its texts and child elements in page order."""
+    """An element; ``parts`` are its texts and child elements in page order.
+
+    ``names`` are the words of its class, id and role, ``whole`` these names uncut.
+    """
 
     tag: str
     names: frozenset[str] = frozenset()
     parts: list = field(default_factory=list)
+    whole: frozenset[str] = frozenset()
 
     @property
     def children(self) -> list[Node]:
@@ -74,7 +82,14 @@ class Node:
 def parse(html: str) -> Node:
     """The DOM tree of a page, with missing end tags supplied where HTML implies them."""
     root = Node("html")
-    stack, at = [root], 0
+    stack, tags, at = [root], ["html"], 0
+
+    def close(depth: int) -> None:
+        deep = len(stack) > _DEEPEST
+        del stack[depth:], tags[depth:]
+        if deep:
+            stack[-1].parts.append(Node("div"))
+
     while match := _TOKEN.search(html, at):
         if match.start() > at:
             stack[-1].parts.append(html[at : match.start()])
@@ -83,9 +98,8 @@ def parse(html: str) -> Node:
             continue
         tag = match[2].lower()
         if match[1]:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
-            if depth:
-                del stack[depth:]
+            if depth := next((i for i in range(len(tags) - 1, 0, -1) if tags[i] == tag), 0):
+                close(depth)
             continue
         if tag in ("html", "body"):
             continue
@@ -94,15 +108,17 @@ def parse(html: str) -> Node:
             at = end.end() if end else len(html)
             continue
         closes = {"p"} if tag in _ENDS_P else _ENDS.get(tag, ())
-        depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag in closes or stack[i].tag not in _INLINE and stack[i].tag != "p"), 0)
-        while closes and depth and stack[depth].tag in closes:
-            del stack[depth:]
-            depth = len(stack) - 1
-        names = {w for m in _ATTRIBUTE.finditer(match[3]) for w in re.split(r"[\s_-]+", (m[2] or m[3] or m[4] or "").lower())} if match[3] else ()
-        node = Node(tag, frozenset(names) - {""})
+        while closes:
+            depth = next((i for i in range(len(tags) - 1, 0, -1) if tags[i] in closes or tags[i] not in _INLINE and tags[i] != "p"), 0)
+            if not depth or tags[depth] not in closes:
+                break
+            close(depth)
+        whole = {w for m in _ATTRIBUTE.finditer(match[3]) for w in (m[2] or m[3] or m[4] or "").lower().split()} if match[3] else set()
+        node = Node(tag, frozenset(w for name in whole for w in re.split("[_-]+", name) if w), whole=frozenset(whole))
         stack[-1].parts.append(node)
         if tag not in _VOID and not match[3].endswith("/"):
-            stack.append(node)
+            stack.append(node if len(stack) < _DEEPEST else stack[-1])
+            tags.append(tag)
     stack[-1].parts.append(html[at:])
     _free_wrappers(root)
     return root
@@ -113,7 +129,8 @@ def _free_wrappers(root: Node) -> None:
 
     These are articles themselves, what stands around the longest one, and what
     holds over nine tenths of the page's text. Comments are often articles too, so
-    an article alone doesn't free the part around it.
+    an article alone doesn't free the part around it. Within the longest article, only a
+    whole name marks a part beside the content: a notice board is no notice.
     """
     sizes: dict[int, int] = {}
     longest: tuple[int, list[Node]] = (0, [])
@@ -126,16 +143,19 @@ def _free_wrappers(root: Node) -> None:
             longest = size, way
         return size
 
-    def free(node: Node) -> None:
+    def free(node: Node, inside: bool) -> None:
         if _is_declared(node) or id(node) in around or 10 * sizes[id(node)] > 9 * sizes[id(root)]:
             node.names -= _BESIDE
             node.tag = "div" if node.tag in _ASIDE else node.tag
+        elif inside and node.whole.isdisjoint(_BESIDE):
+            node.names -= _BESIDE
+        inside = inside or bool(longest[1]) and node is longest[1][-1]
         for child in node.children:
-            free(child)
+            free(child, inside)
 
     weigh(root, [])
     around = set(map(id, longest[1]))
-    free(root)
+    free(root, False)
 
 
 def blocks(node: Node) -> list[str]:
@@ -167,7 +187,12 @@ def blocks(node: Node) -> list[str]:
 
 
 def _own_text(node: Node) -> str:
-    return " ".join("".join(p for p in node.parts if isinstance(p, str)).split())
+    return " ".join(unescape("".join(p for p in node.parts if isinstance(p, str))).split())
+
+
+def _mark(text: str) -> str:
+    """Length and checksum of a text."""
+    return f"{len(text)}:{zlib.crc32(text.encode(errors='replace'))}" if text else ""
 
 
 def match_trees(a: Node, b: Node, pairs: list[tuple[Node, Node]] | None = None) -> int:
@@ -225,8 +250,7 @@ def _is_declared(node: Node) -> bool:
 
 def outline(node: Node) -> list:
     """A tree as nested lists, its texts replaced by checksum and length."""
-    text = _own_text(node)
-    return [node.tag, sorted(node.names), f"{len(text)}:{zlib.crc32(text.encode(errors='replace'))}" if text else "", [outline(c) for c in node.children]]
+    return [node.tag, sorted(node.names), _mark(_own_text(node)), [outline(c) for c in node.children]]
 
 
 def _from_outline(parts: list) -> Node:
@@ -241,28 +265,39 @@ def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def compare_pages(pages: pd.DataFrame) -> pd.DataFrame:
-    """Align a group's pages with its first one; how much text varies below each container."""
-    trees = [_from_outline(json.loads(page)) for page in pages["outline"]]
+    """Align a group's pages with its first one; how much text varies below each container.
+
+    Texts that are the same on all of the group's different pages are returned as ``constant``.
+    """
+    trees = [_from_outline(json.loads(page)) for page in dict.fromkeys(pages["outline"])]
     nodes = list(_paths(trees[0]))
     varying = dict.fromkeys((id(node) for _, node in nodes), 0)
+    same = Counter()
     for other in trees[1:]:
         pairs: list[tuple[Node, Node]] = []
         match_trees(trees[0], other, pairs)
         for a, b in pairs:
             if (text := _own_text(a)) != (there := _own_text(b)):
                 varying[id(a)] += sum(int(t.partition(":")[0] or 0) for t in (text, there))
+            else:
+                same[id(a)] += 1
+    constant = sorted({_own_text(node) for _, node in nodes if same[id(node)] == len(trees) - 1 > 0} - {""})
     for _, node in reversed(nodes):
         varying[id(node)] += sum(varying.get(id(child), 0) for child in node.children)
-    rows = [(pages["host"].iloc[0], path, path.count("/"), _is_declared(node), varying[id(node)]) for path, node in nodes if node.tag in _CONTAINERS and varying[id(node)]]
-    return pd.DataFrame(rows, columns=["host", "path", "depth", "declared", "varying"])
+    rows = [(pages["host"].iloc[0], path, path.count("/"), _is_declared(node), varying[id(node)], constant if path.count("/") == 1 else None) for path, node in nodes if node.tag in _CONTAINERS and varying[id(node)]]
+    return pd.DataFrame(rows, columns=["host", "path", "depth", "declared", "varying", "constant"])
 
 
 def _weight(node: Node) -> int:
     return sum(map(len, blocks(node)))
 
 
-def extract(html: str, content: str | None = None) -> str:
-    """The main text of a page; ``content`` is the path of its host's content element."""
+def extract(html: str, content: str | None = None, constant: Container[str] = ()) -> str:
+    """The main text of a page.
+
+    ``content`` is the path of its host's content element and ``constant`` marks the blocks
+    that all of the host's pages have; those count only where no article is declared.
+    """
     nodes = list(_paths(parse(html)))
     found = [node for path, node in nodes if path == content]
     if not found and (declared := [path for path, node in nodes if _is_declared(node)]):
@@ -272,17 +307,19 @@ def extract(html: str, content: str | None = None) -> str:
         found = [nodes[0][1]]
         while heavy := [c for c in found[0].children if c.tag in _CONTAINERS and not c.is_beside and 10 * _weight(c) > 9 * _weight(found[0])]:
             found = heavy
-    return "\n\n".join(block for node in found for block in blocks(node))
+    template = () if any(map(_is_declared, found)) else constant
+    return "\n\n".join(block for node in found for block in blocks(node) if _mark(block) not in template)
 
 
-def extract_main_text(pages: DataFrame, html: str = "html", url: str = "url", group: int = 16, share: float = 0.9) -> DataFrame:
+def extract_main_text(pages: DataFrame, html: str = "html", url: str = "url", group: int = 16) -> DataFrame:
     """Replace the html of every page by ``text``, its main text.
 
     Character references are decoded, white space in a block becomes one space,
     and blocks are joined by an empty line. Groups hold about ``group`` pages of a
-    host. Its content element is the innermost container with ``share`` of the
-    varying text, or the outermost article or main element with that much. Null
-    and empty pages have an empty text. Repeated rows all stay.
+    host. Its content element is the innermost container with all of the
+    varying text, or the outermost article or main element with nine tenths of it. Null
+    and empty pages have an empty text. Pages may be broken, nested to any depth or very
+    long. Repeated rows all stay; copies of a page say nothing about its template.
     """
     host = F.lower(F.regexp_extract(url, _HOST, 1))
     hosts = pages.where(F.col(html).isNotNull() & (host != "")).select(host.alias("host"), F.xxhash64("*").alias("key"), F.col(html).alias("html"))
@@ -294,12 +331,17 @@ def extract_main_text(pages: DataFrame, html: str = "html", url: str = "url", gr
         .select("host", "part", "outline")
         .repartition("host", "part")
         .groupBy("host", "part")
-        .applyInPandas(compare_pages, "host string, path string, depth int, declared boolean, varying bigint")
+        .applyInPandas(compare_pages, "host string, path string, depth int, declared boolean, varying bigint, constant array<string>")
     )
-    paths = compared.groupBy("host", "path", "depth", "declared").agg(F.sum("varying").alias("varying")).checkpoint()
-    whole = paths.groupBy("host").agg(F.max("varying").alias("whole"))
+    compared = compared.checkpoint()
+    paths = compared.groupBy("host", "path", "depth", "declared").agg(F.sum("varying").alias("varying"))
+    whole = compared.where("constant is not null").groupBy("host").agg(F.sum("varying").alias("whole"), F.count("*").alias("groups"))
     inner = F.struct("declared", F.when(F.col("declared"), -F.col("depth")).otherwise(F.col("depth")), "path")
-    template = paths.join(whole, "host").where(F.col("varying") >= share * F.col("whole")).groupBy("host").agg(F.max(inner)["path"].alias("_content")).checkpoint()
+    holds = F.col("varying") >= F.when(F.col("declared"), 0.9 * F.col("whole")).otherwise(F.col("whole"))
+    content = paths.join(whole, "host").where(holds).groupBy("host").agg(F.max(inner)["path"].alias("_content"))
+    repeated = compared.select("host", F.explode("constant").alias("text")).groupBy("host", "text").agg(F.count("*").alias("n")).join(whole, "host").where("n = groups")
+    constant = repeated.groupBy("host").agg(F.collect_list("text").alias("_constant"))
+    template = content.join(constant, "host", "left").checkpoint()
 
     pages = pages.drop("text")
     rest = [f for f in pages.schema.fields if f.name != html]
@@ -307,8 +349,8 @@ def extract_main_text(pages: DataFrame, html: str = "html", url: str = "url", gr
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = zip(batch.column(html).to_pylist(), batch.column("_content").to_pylist(), strict=True)
-            texts = [extract(page, content) if page else "" for page, content in rows]
+            rows = zip(*(batch.column(k).to_pylist() for k in (html, "_content", "_constant")), strict=True)
+            texts = [extract(page, content, constant or ()) if page else "" for page, content, constant in rows]
             yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in rest), pa.array(texts, pa.string())], names=[*(f.name for f in rest), "text"])
 
     joined = pages.withColumn("_host", host).join(template.withColumnRenamed("host", "_host"), "_host", "left").drop("_host")

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 from collections import Counter
 from itertools import combinations
 
@@ -201,6 +202,24 @@ def test_wrappers_named_like_side_parts_keep_their_article():
     assert main_text.extract("<form><div class=text><p>No article element here</div></form>") == "No article element here"
 
 
+def test_broken_markup_loses_no_text():
+    """Invented pages with stray quotes, deep nesting and tags that never end."""
+    assert main_text.extract("<article><p title=it's>One <a href='x' title='John's house'>two</a><p class=notice-board>three</article>") == "One two\n\nthree"
+    deep = "<article>" + "<div>a" * 3000 + "</div>b" * 3000 + "</article><footer>c</footer>"
+    assert re.sub(r"\s", "", main_text.extract(deep)) == "a" * 3000 + "b" * 3000
+    started = time.process_time()
+    assert main_text.extract('<p>x' + '<a "' * 50_000).startswith("x")
+    assert time.process_time() - started < 5
+
+
+def test_varying_text_is_kept_and_constant_blocks_go(spark):
+    page = "<div class=site><div class=top>My site</div><div class=intro><h1>Title {0}</h1></div><div class=promise>We print daily</div><div class=body><p>First {0}<p>Second {0}</div></div>"
+    rows = [(i, "http://n.example/a", page.format(i // 2)) for i in range(80)]
+    found = main_text.extract_main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: "Title {0}\n\nFirst {0}\n\nSecond {0}".format(i // 2) for i in range(80)}
+    assert main_text.extract_main_text(spark.createDataFrame([], "page_id bigint, url string, html string")).count() == 0
+
+
 def test_neighbours_reach_high_recall(spark):
     vectors = np.random.default_rng(0).standard_normal((3000, 16)).astype(np.float32)
     vectors[100:140] = vectors[0]
