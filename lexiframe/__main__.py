@@ -10,6 +10,7 @@ Examples::
     python -m lexiframe resume-inverted-index SAVED_TERM_FREQUENCIES OUTPUT
     python -m lexiframe document-keywords PLOT_LINES STOP_LIST OUTPUT [--stop-text] [--quarantine DIR]
     python -m lexiframe clean-lines LANDED OUTPUT
+    python -m lexiframe movie-catalog MOVIE_LINES OUTPUT [--quarantine DIR]
     python -m lexiframe build-index PLOT_LINES INDEX [--quarantine DIR]
     python -m lexiframe search INDEX PHRASE [PHRASE ...] [--exact]
     python -m lexiframe learn-genres PLOT_LINES MOVIE_LINES MODEL
@@ -69,6 +70,10 @@ def _parser() -> argparse.ArgumentParser:
     s = sub.add_parser("clean-lines", help="a landed table without repeated rows and redelivered files, as Parquet")
     s.add_argument("landed")
     s.add_argument("output")
+    s = sub.add_parser("movie-catalog", help="one typed record per movie, as Parquet")
+    s.add_argument("movie_lines")
+    s.add_argument("output")
+    s.add_argument("--quarantine")
     s = sub.add_parser("build-index", help="save a word index with positions")
     s.add_argument("plot_lines")
     s.add_argument("index")
@@ -132,6 +137,8 @@ def main(argv: list[str] | None = None) -> int:
         jobs.run_document_keywords(spark, args.plot_lines, args.stop_list, args.output, args.quarantine, fmt, stop_fmt)
     elif args.job == "clean-lines":
         jobs.run_clean_lines(spark, args.landed, args.output, fmt)
+    elif args.job == "movie-catalog":
+        jobs.run_movie_catalog(spark, args.movie_lines, args.output, args.quarantine, fmt)
     elif args.job == "build-index":
         jobs.run_word_index(spark, args.plot_lines, args.index, args.quarantine, fmt)
     elif args.job == "search":

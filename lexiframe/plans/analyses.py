@@ -12,9 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexiframe.operators import associations, casts, genres, similarity, topics, word_index
+from lexiframe.operators import associations, casts, genres, profiles, similarity, topics, word_index
 from lexiframe.plans import catalog
-from lexiframe.sources import fs, movies
+from lexiframe.sources import fs, movies, tsv
 
 _log = logging.getLogger(__name__)
 
@@ -99,3 +99,19 @@ def genre_prediction(spark: SparkSession, base: str) -> DataFrame:
     predicted = genres.predict_genres(spark, path, documents.where(held_out)).checkpoint()
     _log.warning("log loss on held-out documents: %s", genres.log_loss(predicted, documents.where(held_out)))
     return predicted
+
+
+def movie_catalog(spark: SparkSession, base: str) -> DataFrame:
+    """One typed record per movie, the latest landed line winning."""
+    return movies.read_catalog(catalog.movie_lines(spark, base))
+
+
+def movie_profiles(spark: SparkSession, base: str) -> DataFrame:
+    """Titles, cast size and plot length of every movie in any of the tables."""
+    return profiles.movie_profiles(catalog.read_documents_normalized(spark, base), catalog.read_movie_titles(spark, base), catalog.read_character_actors(spark, base))
+
+
+def character_mentions(spark: SparkSession, base: str) -> DataFrame:
+    """How often each movie's summary names each of its characters."""
+    names = tsv.read_tsv_fields(catalog.character_lines(spark, base), 0, 3, on_malformed="drop")
+    return profiles.character_mentions(catalog.read_documents_normalized(spark, base), names)

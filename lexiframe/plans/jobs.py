@@ -234,6 +234,15 @@ def run_clean_lines(spark: SparkSession, landed: str, output: str, fmt: str = "p
     redeliveries.drop_redelivered_lines(lines).write.mode("overwrite").parquet(output)
 
 
+def run_movie_catalog(spark: SparkSession, movie_lines: str, output: str, quarantine: str | None = None, fmt: str = "parquet") -> None:
+    """Write one typed record per movie as a Parquet table for other jobs."""
+    lines = open_lines(spark, movie_lines, fmt)
+    sinks.check_output_location(lines, output, [movie_lines])
+    _check_quarantine(spark, quarantine, [output])
+    write_quarantine(spark, movies.malformed_movie_lines(lines), quarantine, [movie_lines])
+    movies.read_catalog(lines).write.mode("overwrite").parquet(output)
+
+
 def run_word_index(spark: SparkSession, plot_lines: str, index: str, quarantine: str | None = None, fmt: str = "parquet") -> None:
     """Save the index that :mod:`lexiframe.operators.word_index` searches."""
     lines = open_lines(spark, plot_lines, fmt)

@@ -59,3 +59,36 @@ def add_genres(docs: DataFrame, movie_lines: DataFrame) -> DataFrame:
     known = read_movies(movie_lines, signed=True).where("genres is not null")
     merged = known.groupBy("movie_id").agg(F.array_distinct(F.flatten(F.collect_list("genres"))).alias("genres"))
     return docs.join(merged, docs["doc_id"] == merged["movie_id"]).select("doc_id", "text", "genres")
+
+
+def read_catalog(lines: DataFrame) -> DataFrame:
+    """One typed record per movie, from its line that landed last.
+
+    Lines with fewer than nine fields or without a whole-number id are left out, see
+    :func:`malformed_movie_lines`. Of lines that landed together the last by file name and
+    offset counts. Fields that can't be read are null.
+    """
+    fields = tx.tsv_fields("line")
+    date, amount, minutes = (F.get(fields, i) for i in (3, 4, 5))
+    day = F.when(date.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), date.try_cast("date"))
+    record = F.struct(
+        F.get(fields, 2).alias("title"),
+        F.when(date.rlike("^[0-9]{4}$"), date.try_cast("int")).otherwise(F.year(day)).alias("release_year"),
+        day.alias("release_date"),
+        F.when(amount.rlike("^[0-9]+$"), amount.try_cast("long")).alias("box_office"),
+        F.when(minutes.rlike("^[0-9]+([.][0-9]+)?$"), minutes.try_cast("double")).alias("runtime"),
+        *[names_in(F.get(fields, i)).alias(name) for i, name in enumerate(("languages", "countries", "genres"), 6)],
+    )
+    landed = F.struct("loaded_at", "file_name", "byte_offset")
+    known = lines.where(_is_movie()).select(_number(F.get(fields, 0), "^[0-9]+$").alias("movie_id"), landed.alias("landed"), "line")
+    # Lines are typed after the choice, so only one per movie is parsed.
+    return known.groupBy("movie_id").agg(F.max_by("line", "landed").alias("line")).select("movie_id", record.alias("record")).select("movie_id", "record.*")
+
+
+def _is_movie() -> Column:
+    return (tx.field_count("line") >= _MOVIE_FIELDS) & _number(F.get(tx.tsv_fields("line"), 0), "^[0-9]+$").isNotNull()
+
+
+def malformed_movie_lines(lines: DataFrame) -> DataFrame:
+    """``(file_name, byte_offset, line)`` of the movie lines that have no record in the catalog."""
+    return lines.where(~_is_movie()).select("file_name", "byte_offset", "line")

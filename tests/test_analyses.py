@@ -1,5 +1,6 @@
 """Search, similarity, casts, genres and topics against plain readings of their rules, on whole tables."""
 
+import datetime as dt
 import json
 import math
 import random
@@ -248,6 +249,51 @@ def test_topics(spark, base, plots):
     assert {r.doc_id for r in sums} <= {doc for doc, _ in plots} and all(r.n == 10 and r["all"] == pytest.approx(1) for r in sums)
 
 
+def movie_id(field):
+    head = (re.findall(r"[^ \t\f,.\-]+", field) or [""])[0]
+    return int(head) if re.fullmatch(r"\+?[0-9]+", head) and int(head) < 2**63 else None
+
+
+def test_movie_catalog(spark, base):
+    latest = {}
+    for name, offset, line, loaded in duckdb.sql(f"SELECT file_name, byte_offset, line, loaded_at FROM '{base}/movie_lines.parquet'").fetchall():
+        f = line.split("\t")
+        if len(f) >= 9 and re.fullmatch("[0-9]+", f[0].strip(" ")):
+            latest[int(f[0])] = max(latest.get(int(f[0]), ()), (loaded, name, offset, f))
+
+    def read(*fields):
+        title, day, amount, minutes, *objects = fields
+        full = dt.date.fromisoformat(day) if len(day) == 10 else None
+        number = lambda x, kind: kind(x) if x else None
+        return title, int(day[:4]) if day else None, full, number(amount, int), number(minutes, float), *(sorted({*json.loads(x).values()}) for x in objects)
+
+    found = {r.movie_id: tuple(r)[1:] for r in analyses.movie_catalog(spark, base).collect()}
+    assert found == {i: read(*f[2:9]) for i, (*_, f) in latest.items()}
+
+
+def test_movie_profiles(spark, base, plots):
+    words, titles, actors = Counter(), defaultdict(set), defaultdict(set)
+    for doc, tokens in plots:
+        words[doc] += len(tokens)
+    for table, least, field, found in (("movie_lines", 3, 2, titles), ("character_lines", 9, 8, actors)):
+        for f in (line.split("\t") for line in lines(base, table)):
+            if len(f) >= least and movie_id(f[0]) is not None:
+                found[movie_id(f[0])].add(f[field])
+    expected = {i: (sorted(titles.get(i, ())), len(actors.get(i, set()) - {""}), words[i]) for i in {*words, *titles, *actors}}
+    assert {r.movie_id: tuple(r)[1:] for r in analyses.movie_profiles(spark, base).collect()} == expected
+
+
+def test_character_mentions(spark, base, plots):
+    texts, expected = defaultdict(list), {}
+    for doc, tokens in plots:
+        texts[doc].append(tokens)
+    for f in (line.split("\t") for line in lines(base, "character_lines")):
+        if len(f) >= 4 and (movie := movie_id(f[0])) in texts and (movie, f[3]) not in expected:
+            if name := [w.lower() for w in re.findall(r"[^ \t\f,.\-]+", f[3])]:
+                expected[movie, f[3]] = sum(t[i : i + len(name)] == name for t in texts[movie] for i in range(len(t)))
+    assert {(r.movie_id, r.character): r.n_mentions for r in analyses.character_mentions(spark, base).collect()} == expected and any(expected.values())
+
+
 def test_movie_fields(spark, make_lines):
     """Invented metadata lines."""
     fields = ["x", "t", "1999-01-02", "", "", "{}", '{"/m/1": "B", "/m/2": "A", "/m/3": "A"}']
