@@ -106,8 +106,10 @@ def find_benchmark_copies(
     seeds of 3 words, a copy of 11 words or more that reaches a score of 0.6 by
     replaced words alone always keeps a seed; one with a word added after every
     second word keeps none and is missed. Null and empty texts and items match
-    nothing. Repeated rows of documents count once.
+    nothing. Repeated rows of documents count once. Columns of documents named ``item_id``
+    or ``score`` are replaced.
     """
+    documents = documents.select([F.col(f"`{k}`") for k in documents.columns if k == text or k not in ("item_id", "score")])
     rest = [k for k in documents.columns if k != text]
     packed = documents.select(F.struct(F.lit(True).alias("_row"), *[F.col(f"`{k}`") for k in rest]).alias("rest"), F.col(text).alias("text"))
     items = benchmark.select("item_id", "text").mapInArrow(_items(seed_words), f"item_id {benchmark.schema['item_id'].dataType.simpleString()}, item binary, n_words bigint, grams array<bigint>")

@@ -139,7 +139,9 @@ def test_edited_benchmark_copies_are_found(spark):
     rows = spark.createDataFrame(list(enumerate(documents)), "doc_id bigint, text string")
     assert sorted((r.doc_id, r.item_id) for r in decontamination.find_benchmark_copies(rows, benchmark).collect()) == [(0, 0), (1, 1)]
     assert decontamination.drop_benchmark_copies(rows, benchmark).count() == 4
-    assert decontamination.find_benchmark_copies(rows, benchmark.limit(0)).count() == 0
+    assert decontamination.find_benchmark_copies(rows, benchmark.limit(0)).count() == decontamination.find_benchmark_copies(rows.limit(0), benchmark).count() == 0
+    clashing = decontamination.find_benchmark_copies(rows.withColumn("score", F.lit("x")).withColumn("item_id", F.lit(0)), benchmark)
+    assert clashing.columns == ["doc_id", "item_id", "score"] and {r.item_id for r in clashing.collect()} == {0, 1}
 
 
 def test_an_edited_copy_is_found_however_often_it_stands(spark):
