@@ -72,11 +72,10 @@ def test_text_files_read_in_splits(spark, workdir, split):
 def test_second_merge_reads_only_new_files(spark, make_lines, workdir):
     landing, table = f"{workdir}/landing here", f"{workdir}/table"
     make_lines(["1\ta"], "a.txt").coalesce(1).write.parquet(landing)
-    first = incremental.landed_since(spark, landing, table)
-    assert len(first) == 1 and incremental.merge_new_files(spark, landing, table, per_document=False) == 1
+    incremental.merge_new_files(spark, landing, table, per_document=False)
     make_lines(["1\ta b"], "b.txt").coalesce(1).write.mode("append").parquet(landing)
-    second = incremental.landed_since(spark, landing, table)
-    assert len(second) == 1 and not set(first) & set(second)
-    assert incremental.merge_new_files(spark, landing, table, per_document=False) == 2
-    assert incremental.landed_since(spark, landing, table) == []
+    incremental.merge_new_files(spark, landing, table, per_document=False)
+    incremental.merge_new_files(spark, landing, table, per_document=False)
+    runs = {tuple(r) for r in spark.read.parquet(f"{table}/data").select("batch", "word", "n").collect()}
+    assert runs == {(0, "a", 1), (1, "a", 1), (1, "b", 1)}
     assert {tuple(r) for r in incremental.stored_table(spark, table, False).collect()} == {("a", 2), ("b", 1)}
