@@ -17,30 +17,36 @@ from lexiframe.sources.fs import fresh_dir
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents whose language is clear; drop those without letters and ambiguous ones."""
+    """Keep documents whose language is clear; drop those without letters, null texts included, and ambiguous ones."""
     model = language_id.train(docs.where(language_id.learning_fold(F.col("doc_id"))).select("doc_id", "text", "lang"))
     found = language_id.identify_languages(docs, model)
     return found.where((F.col("lang_pred") != language_id.UNKNOWN) & ~F.col("ambiguous")).select(docs.columns)
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out the lines that a source repeats on many pages; every document stays."""
+    """Take out the lines that a source repeats on many pages.
+
+    Every document stays, also one that has no text or loses all of it.
+    """
     cleaned = line_dedup.drop_boilerplate_lines(docs)
     return cleaned.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies, and all that have no words."""
     return ngram_join.keep_one_per_group(docs)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold an item of the benchmark, edited or not."""
+    """Drop documents that hold an item of the benchmark, edited or not; those without text stay."""
     return decontamination.drop_benchmark_copies(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn each text into piece ids; the model lies in the folder that TOKENIZER_DIR names."""
+    """Turn each text into piece ids, none for a missing or empty one.
+
+    The model lies in the folder that TOKENIZER_DIR names.
+    """
     vocabulary = pieces.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     return pieces.encode_texts(docs, vocabulary)
 

@@ -40,11 +40,15 @@ def drop_boilerplate_lines(
     boilerplate = frequent.join(pages, "_site").where(F.col("_pages") > max_share * F.col("count")).select("_site", "_line")
     marked = on_pages.join(boilerplate, ["_site", "_line"]).groupBy("_site", "_page").agg(F.collect_list("_line").alias("_drop"))
 
+    # Names that no column of the documents has.
+    begin = "_" * (1 + max(len(c) - len(c.lstrip("_")) for c in documents.columns))
+    at_site, at_page, drop = (begin + name for name in ("site", "page", "drop"))
+    marked = marked.toDF(at_site, at_page, drop)
     split = F.split(text, "\n")
-    kept = F.filter(split, lambda line: ~F.array_contains("_drop", _line_key(line)))
-    joined = documents.join(marked, (F.col(site) == F.col("_site")) & (own == F.col("_page")), "left")
-    dropped = F.when(F.col("_drop").isNull(), 0).otherwise(F.size(split) - F.size(kept)).cast("long")
+    kept = F.filter(split, lambda line: ~F.array_contains(drop, _line_key(line)))
+    joined = documents.join(marked, (F.col(site) == F.col(at_site)) & (own == F.col(at_page)), "left")
+    dropped = F.when(F.col(drop).isNull(), 0).otherwise(F.size(split) - F.size(kept)).cast("long")
     return joined.select(
-        *[F.when(F.col("_drop").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n")).alias(c) if c == text else F.col(c) for c in documents.columns],
+        *[F.when(F.col(drop).isNull(), F.col(text)).otherwise(F.array_join(kept, "\n")).alias(c) if c == text else F.col(c) for c in documents.columns],
         dropped.alias("n_lines_dropped"),
     )

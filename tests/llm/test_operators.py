@@ -75,6 +75,27 @@ def test_boilerplate_is_relative_to_the_site(spark):
     assert result[11].text == "menu\nown 11" and result[20].text == "menu" and result[21].text is None
 
 
+def test_boilerplate_lines_equal_counting_pages(spark, texts):
+    """Sites of random size whose pages share random lines; columns are named like the operator's own."""
+    rng, rows = random.Random(8), []
+    for site in ("a", "b", "c", None):
+        shared = [invented(rng, 4) for _ in range(12)]
+        for _ in range(rng.randint(30, 120)):
+            own = [invented(rng, 5) for _ in range(3)] + [s for k, s in enumerate(shared) if rng.random() < k / 60]
+            rng.shuffle(own)
+            rows += [(len(rows), "\n".join(own), site)] * rng.choice((1, 1, 3))
+    rows = [(i, text, site, "x", "y", "z") for i, (_, text, site) in enumerate(rows)]
+    found = {r.doc_id: r for r in line_dedup.drop_boilerplate_lines(spark.createDataFrame(rows, "doc_id bigint, text string, source string, _site string, _page string, __drop string")).collect()}
+    dropped = 0
+    for i, text, site, *_ in rows:
+        pages = {t for _, t, s, *_ in rows if s == site}
+        on = lambda line: sum(line in p.split("\n") for p in pages)
+        kept = [line for line in text.split("\n") if site is None or on(line) < 5 or on(line) <= 0.05 * len(pages)]
+        assert found[i].text == "\n".join(kept) and found[i]._site == "x"
+        dropped += found[i].n_lines_dropped
+    assert dropped > 50
+
+
 def test_boilerplate_on_a_twelfth_of_the_pages_is_dropped(spark):
     rows = [(i, f"footer 0\nown {i}\nquoted {i % 50}" if i % 25 == 0 else f"own {i}\nquoted {i % 50}", "a") for i in range(100)]
     rows += [(i, f"own {i}\nfooter 0", "a") for i in range(100, 104)]
