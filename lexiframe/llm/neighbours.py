@@ -104,45 +104,51 @@ def _first_graph(nodes: DataFrame, k: int, splits: int) -> DataFrame:
 
 
 def _around(links: DataFrame, k: int) -> DataFrame:
-    """Each node's links and the best ones that lead to it."""
-    back = _best(links, k, "near", "node").select(F.col("near").alias("node"), F.col("node").alias("near"), "sim")
-    return links.union(back).distinct()
+    """``(node, near, is_new)``: each node's links and the best ones that lead to it."""
+    back = _best(links, k, "near", "node").select(F.col("near").alias("node"), F.col("node").alias("near"), "is_new")
+    return links.select("node", "near", "is_new").union(back).groupBy("node", "near").agg(F.max("is_new").alias("is_new"))
 
 
 def _compare_surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Better links between the nodes around each node."""
+    """Better links between the nodes around each node; two that both were there before have been compared."""
     for whole in batches:
         for first in range(0, len(whole), 500):
             around = whole.column("around").slice(first, 500)
             size = np.diff(around.offsets.to_numpy())
             members = around.flatten()
-            node, worst = (members.field(k).to_numpy(zero_copy_only=False) for k in ("near", "worst"))
+            node, worst, is_new = (members.field(k).to_numpy(zero_copy_only=False) for k in ("near", "worst", "is_new"))
             unit = _stacked(members.field("unit").to_pylist())
             at = np.minimum(np.cumsum(size)[:, None] - size[:, None] + np.arange(size.max()), len(node) - 1)
             real = np.arange(size.max()) < size[:, None]
             sims = unit[at] @ unit[at].transpose(0, 2, 1)
             better = (sims > worst[at][:, :, None]) & real[:, :, None] & real[:, None, :] & (node[at][:, :, None] != node[at][:, None, :])
+            better &= is_new[at][:, :, None] | is_new[at][:, None, :]
             row, i, j = np.nonzero(better)
             found = np.unique(np.rec.fromarrays((node[at[row, i]], node[at[row, j]], sims[row, i, j]), names="node,near,sim"))
             yield pa.RecordBatch.from_arrays([pa.array(found[k]) for k in ("node", "near", "sim")], names=["node", "near", "sim"])
 
 
 def neighbour_graph(nodes: DataFrame, k: int = 24, splits: int = 16, rounds: int = 8, settled: float = 0.02) -> DataFrame:
-    """``(node, near, sim)``: about the ``k`` nearest nodes of each node, by NN-descent.
+    """``(node, near, sim, is_new)``: about the ``k`` nearest nodes of each node, by NN-descent.
 
-    Ends after ``rounds``, or when a round changes less than the share ``settled``
-    of the links.
+    A round compares the nodes around each node, but only pairs of which one was
+    linked there in the round before (``is_new``). Ends after ``rounds``, or when a
+    round changes at most the share ``settled`` of the links. ``splits`` is 2 or more:
+    the groups of a single one have no links between them that a round could follow.
     """
-    graph = _first_graph(nodes, k, splits)
+    graph = _first_graph(nodes, k, splits).withColumn("is_new", F.lit(True))
     for _ in range(rounds):
         worst = graph.groupBy("node").agg(F.when(F.count("*") >= k, F.min("sim")).otherwise(F.lit(-2.0)).cast("float").alias("worst"))
         known = nodes.select(F.col("node").alias("near"), "unit").join(worst.withColumnRenamed("node", "near"), "near")
-        around = _around(graph, k).select("node", "near").join(known, "near").groupBy("node").agg(F.collect_list(F.struct("near", "worst", "unit")).alias("around"))
-        found = around.select("around").mapInArrow(_compare_surroundings, _LINKS)
-        better = _best(graph.union(found).groupBy("node", "near").agg(F.max("sim").alias("sim")), k).checkpoint()
-        changed = better.join(graph, ["node", "near"], "left_anti").count()
-        graph = better
-        if changed <= settled * graph.count():
+        changed = F.max("is_new").over(Window.partitionBy("node"))
+        ways = _around(graph, k).withColumn("changed", changed).where("changed")
+        around = ways.join(known, "near").groupBy("node").agg(F.collect_list(F.struct("near", "worst", "unit", "is_new")).alias("around"))
+        found = around.select("around").mapInArrow(_compare_surroundings, _LINKS).withColumn("is_new", F.lit(True))
+        # A link found again is no new one.
+        both = graph.withColumn("is_new", F.lit(False)).union(found).groupBy("node", "near").agg(F.max("sim").alias("sim"), F.min("is_new").alias("is_new"))
+        graph = _best(both, k).checkpoint()
+        new, links = graph.agg(F.count_if("is_new"), F.count("*")).first()
+        if new <= settled * links:
             break
     return graph
 

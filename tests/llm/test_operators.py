@@ -257,6 +257,17 @@ def test_neighbours_reach_high_recall(spark):
     assert hits >= 0.9 * 5 * 60 and set(Counter(r.query_id for r in found).values()) == {5} and max(r.query_id for r in found) < 3000
 
 
+def test_rounds_improve_a_poor_first_graph(spark, monkeypatch):
+    """Groups are kept small, so that the first splits find less than half of the nearest vectors."""
+    monkeypatch.setattr(neighbours, "_GROUP", 64)
+    vectors = np.random.default_rng(2).standard_normal((2500, 16))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    nodes = neighbours.distinct_vectors(table, "vec_id", "embedding", 1).checkpoint()
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    nearest = {(q, int(i)) for q in range(0, 2500, 25) for i in np.argsort(-(unit @ unit[q]))[1:6]}
+    recall = lambda graph: len(nearest & {(r.node, r.near) for r in graph.where("node % 25 = 0").collect()}) / len(nearest)
+    first, improved = (recall(neighbours.neighbour_graph(nodes, splits=2, rounds=n)) for n in (0, 8))
+    assert first < 0.5 and improved >= 0.9
 
 
 def test_neighbours_among_near_copies_reach_high_recall(spark):
