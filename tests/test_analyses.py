@@ -6,6 +6,7 @@ import math
 import random
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import duckdb
 import pytest
@@ -115,6 +116,20 @@ def test_similar_documents_with_few_words(spark):
     assert similarity.most_similar(spark.createDataFrame([], "word string, doc_id bigint, tf_idf double")).count() == 0
 
 
+def test_similar_documents_are_found_across_blocks_without_storing_pairs(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "_DOCUMENTS", 100)
+    rng = random.Random(5)
+    weights = {doc: {word: rng.random() for word in (f"half{doc % 2}", *rng.sample("abcdefghijklmnopqrst", 4))} for doc in range(600)}
+    stored = lambda: sum(f.stat().st_size for f in Path(spark.sparkContext.getCheckpointDir().removeprefix("file:")).rglob("part-*"))
+    before = stored()
+    rows = [(word, doc, weight) for doc, words in weights.items() for word, weight in words.items()]
+    found = defaultdict(list)
+    for row in similarity.most_similar(spark.createDataFrame(rows, "word string, doc_id bigint, tf_idf double")).collect():
+        found[row.doc_id].append(row.similarity)
+    assert all(sorted(found[doc], reverse=True) == pytest.approx(best) for doc, best, _ in nearest(weights, 10))
+    assert stored() - before < 1_000_000
+
+
 def test_word_associations(spark, base, plots):
     pairs = Counter(pair for _, words in plots for pair in zip(words, words[1:]))
     total, firsts, seconds = sum(pairs.values()), Counter(), Counter()
