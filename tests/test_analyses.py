@@ -12,7 +12,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from lexiframe.operators import associations, casts, genres, similarity, word_index
+from lexiframe.operators import associations, casts, genres, similarity, topics, word_index
 from lexiframe.plans import analyses
 from lexiframe.sources import movies
 
@@ -264,6 +264,16 @@ def test_topics(spark, base, plots):
     assert {r.doc_id for r in sums} <= {doc for doc, _ in plots} and all(r.n == 10 and r["all"] == pytest.approx(1) for r in sums)
 
 
+def test_topic_words_are_counted_without_holding_the_texts(spark, monkeypatch):
+    """Only shares make the vectorizer keep its input."""
+    used, vectorizer = [], topics.CountVectorizer
+    monkeypatch.setattr(topics, "CountVectorizer", lambda **params: used.append(params) or vectorizer(**params))
+    docs = spark.createDataFrame([(i, f"all {'even' if i % 2 == 0 else 'odd'} w{i % 5}") for i in range(20)], "doc_id bigint, text string")
+    found = topics.document_topics(docs, n_topics=2, max_share=0.3, passes=2)
+    assert {word for row in found.collect() for word in row.words} == {f"w{i}" for i in range(5)}
+    assert used[0]["minDF"] >= 1 and used[0]["maxDF"] == 6
+
+
 def movie_id(field):
     head = (re.findall(r"[^ \t\f,.\-]+", field) or [""])[0]
     return int(head) if re.fullmatch(r"\+?[0-9]+", head) and int(head) < 2**63 else None
