@@ -150,6 +150,7 @@ def search_ranked(documents: DataFrame, queries: DataFrame, k: int = 10, doc_id:
     whole = uses.join(weights, "term").groupBy("query_id").agg(terms.alias("terms")).checkpoint()
     n_blocks = -(-whole.count() // _QUERY_BLOCK)
     blocks = whole.groupBy(F.pmod(F.xxhash64("query_id"), F.lit(max(1, n_blocks)))).agg(F.collect_list(F.struct("query_id", "terms")).alias("queries")).select("queries")
+    blocks = blocks.coalesce(max(1, n_blocks))  # every segment meets every partition, so none may be empty
 
     found = segments.crossJoin(blocks).mapInArrow(_search(k, n_documents, n_terms), "query_id bigint, doc_id bigint, score bigint")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lexiframe.llm import decontamination, language_id, licenses, line_dedup, main_text, neighbours, ngram_join, pieces, pii, repeated_text
+from lexiframe.llm import decontamination, language_id, licenses, line_dedup, main_text, neighbours, ngram_join, pieces, pii, ranked_search, repeated_text
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, rank int, start int, size int, grams string, node bigint"
 
@@ -279,3 +279,25 @@ def test_neighbours_among_near_copies_reach_high_recall(spark):
     unit = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
     nearest = {q: set(np.argsort(-(unit @ unit[q]))[1:6].tolist()) for q in range(0, 1000, 50)}
     assert sum(r.vec_id in nearest.get(r.query_id, ()) for r in found) >= 0.9 * 5 * len(nearest)
+
+
+def test_ranked_search_meets_no_empty_blocks_of_queries(spark):
+    """Every segment is joined with every partition of the queries; few queries fill one."""
+    settings = {"spark.sql.shuffle.partitions": "50", "spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    documents = spark.range(40).selectExpr("id as doc_id", "concat('word', id % 7) as text").repartition(4)
+    queries = spark.createDataFrame([(1, "word3"), (2, "none")], "item_id bigint, text string")
+    context = spark.sparkContext
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        context.setJobGroup("ranked search", "")
+        found = ranked_search.search_ranked(documents, queries).collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert {(r.item_id, r.doc_id) for r in found} == {(1, i) for i in range(3, 40, 7)}
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("ranked search") for s in tracker.getJobInfo(job).stageIds]
+    assert max(s.numTasks for s in stages if s) == 50
