@@ -9,11 +9,9 @@ edge spans two of them, which gives exactly the segmentation of the model's own
 
 from __future__ import annotations
 
-import pickle
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -201,12 +199,6 @@ class Encoder:
         return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32) for words in split]
 
 
-@lru_cache(maxsize=1)
-def _encoder(model: bytes) -> Encoder:
-    """One encoder for all tasks that a Python worker runs with the same vocabulary."""
-    return Encoder(pickle.loads(model))
-
-
 def encode_texts(documents: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
     """Replace the text by ``pieces``, the ids of its whole text, and add ``n_pieces``.
 
@@ -218,10 +210,8 @@ def encode_texts(documents: DataFrame, vocabulary: Vocabulary, text: str = "text
     rest = [f for f in documents.schema.fields if f.name != text]
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in rest), "pieces array<int>, n_pieces bigint"])
 
-    model = pickle.dumps(vocabulary)
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(model)
+        encoder = Encoder(vocabulary)  # for this task alone, so that an idle worker holds no words
         for whole in batches:
             for first in range(0, len(whole), _ROWS):
                 batch = whole.slice(first, _ROWS)

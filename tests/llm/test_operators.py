@@ -8,6 +8,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -301,3 +302,15 @@ def test_ranked_search_meets_no_empty_blocks_of_queries(spark):
     tracker = context.statusTracker()
     stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("ranked search") for s in tracker.getJobInfo(job).stageIds]
     assert max(s.numTasks for s in stages if s) == 50
+
+
+def test_encoding_leaves_no_words_in_idle_workers(spark, texts):
+    def encoders(batches):
+        import gc
+
+        for _ in batches:
+            yield pa.RecordBatch.from_pydict({"n": [sum(type(x).__name__ == "Encoder" for x in gc.get_objects())]})
+
+    vocabulary = pieces.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    pieces.encode_texts(table(spark, texts), vocabulary).collect()
+    assert {r.n for r in spark.range(8).mapInArrow(encoders, "n bigint").collect()} == {0}
