@@ -20,10 +20,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexiframe.llm.arrow_text import byte_slices
+
 SPACE = "▁"
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-_INDEX_CHARS = 1 << 19
-_CACHED_WORDS = 400_000
+_INDEX_CHARS = 1 << 17
+_CACHED_CHARS = 1 << 20
+_SLICE_BYTES = 1 << 19
 _ROWS = 1000
 _CODES = 0x110000
 
@@ -184,7 +187,7 @@ class Encoder:
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         split = [_WORD.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
         new = dict.fromkeys(w for words in split for w in words if w not in self.known)
-        if len(self.known) + len(new) > _CACHED_WORDS:
+        if sum(map(len, chain(self.known, new))) > _CACHED_CHARS:
             # The words of this batch stay, and with them the frequent ones.
             self.known = {w: self.known[w] for w in chain.from_iterable(split) if w in self.known}
         batch, size = [], 0
@@ -213,8 +216,8 @@ def encode_texts(documents: DataFrame, vocabulary: Vocabulary, text: str = "text
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(vocabulary)  # for this task alone, so that an idle worker holds no words
         for whole in batches:
-            for first in range(0, len(whole), _ROWS):
-                batch = whole.slice(first, _ROWS)
+            for first, _, ends in byte_slices(whole.column(text), _SLICE_BYTES):
+                batch = whole.slice(first, len(ends) - 1)
                 ids = encoder.encode(batch.column(text).to_pylist())
                 ends = np.concatenate(([0], np.cumsum([len(x) for x in ids])))
                 lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids)))

@@ -314,3 +314,12 @@ def test_encoding_leaves_no_words_in_idle_workers(spark, texts):
     vocabulary = pieces.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     pieces.encode_texts(table(spark, texts), vocabulary).collect()
     assert {r.n for r in spark.range(8).mapInArrow(encoders, "n bigint").collect()} == {0}
+
+
+def test_encoder_keeps_few_long_words():
+    encoder = pieces.Encoder(pieces.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")))
+    letters = random.Random(0)
+    for _ in range(15):
+        # Texts without spaces, made up for this test.
+        assert all(map(len, encoder.encode(["".join(letters.choices("abcdefgh", k=20_000)) for _ in range(10)])))
+    assert sum(map(len, encoder.known)) < 2_000_000
